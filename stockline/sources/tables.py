@@ -153,3 +153,19 @@ def latest_day(movements: DataFrame) -> dt.date:
     if row is None or row["d"] is None:
         return dt.datetime.now(dt.timezone.utc).date()
     return row["d"]
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    Jobs that cut lineage or keep streaming state write there; the folder is
+    set by whoever runs the cluster, never chosen by this library.
+    """
+    d = spark.sparkContext.getCheckpointDir()
+    if d:
+        return d
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        spark.sparkContext.setCheckpointDir(conf)
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder of the cluster")
