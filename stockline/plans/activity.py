@@ -111,3 +111,42 @@ def recent_activity_job(spark: SparkSession, path: str) -> DataFrame:
 def activity_count_job(spark: SparkSession, path: str) -> DataFrame:
     a = Tables(spark, path).audit_log
     return activity_count(a, latest_event(a))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+ACTIVITY_COUNT_SQL = """
+WITH a AS (SELECT max(created_at) AS t FROM audit_log)
+SELECT count(DISTINCT id) AS events FROM audit_log, a
+WHERE created_at >= t - INTERVAL 24 HOUR AND created_at <= t
+"""
+
+RECENT_ACTIVITY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM audit_log),
+t AS (SELECT *, row_number() OVER (ORDER BY created_at DESC, id DESC) AS position FROM e)
+SELECT t.id, CAST(t.position AS INTEGER) AS position, t.action, t.target_type, t.target_id, t.detail,
+       t.created_at, u.username
+FROM t LEFT JOIN app_users u ON u.id = t.user_id WHERE t.position <= 50
+"""
+
+_SESSIONS = """
+WITH a AS (SELECT max(created_at) AS as_of FROM audit_log),
+e AS (SELECT DISTINCT id, user_id, action, created_at FROM audit_log, a
+      WHERE user_id IS NOT NULL AND created_at <= as_of),
+f AS (SELECT *, lag(created_at) OVER w AS prev_ts, lag(action) OVER w AS prev_action
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY created_at, id)),
+g AS (SELECT *, sum(CASE WHEN prev_ts IS NULL OR created_at - prev_ts > INTERVAL 24 HOUR OR prev_action = 'logout'
+                         THEN 1 ELSE 0 END) OVER (PARTITION BY user_id ORDER BY created_at, id) AS sid FROM f),
+s AS (SELECT user_id, sid, min(created_at) AS login_at, max(created_at) AS last_activity, count(*) AS events,
+             arg_max(action, (created_at, id)) AS last_action FROM g GROUP BY user_id, sid)
+"""
+
+ACTIVE_SESSIONS_SQL = _SESSIONS + """
+SELECT user_id, login_at, last_activity, events FROM s, a
+WHERE last_action <> 'logout' AND last_activity >= as_of - INTERVAL 24 HOUR
+"""
+
+CLOSE_STALE_SESSIONS_SQL = _SESSIONS + """
+SELECT user_id, login_at, last_activity, as_of AS logout_at FROM s, a
+WHERE last_action <> 'logout' AND last_activity < as_of - INTERVAL 24 HOUR
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockline.functions import core as fn
 from stockline.operators.relational import attach_row, day_spine, once, ranked_running_sum, top_k
+from stockline.plans.sqlparts import AS_OF, MOVES
 from stockline.sources.tables import Tables
 
 # ----------------------------------------------------------------- headline
@@ -412,3 +413,171 @@ def filter_options_job(spark: SparkSession, path: str) -> DataFrame:
 def dashboard_bundle_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return bundle_as_rows(dashboard_bundle(spark, t.products, t.suppliers, t.movements, t.as_of))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+
+DASHBOARD_KPIS_SQL = f"""
+WITH {AS_OF}, {MOVES},
+pr AS (
+  SELECT count(*) AS total_skus,
+         CAST(coalesce(sum(current_stock * unit_price), 0) AS DECIMAL(18,2)) AS inventory_value,
+         count(*) FILTER (WHERE current_stock <= reorder_point AND on_order <= 0) AS reorder_count,
+         count(*) FILTER (WHERE current_stock <= reorder_point AND on_order <= 0
+                          AND (current_stock <= reorder_point * 10 / 100.0 OR current_stock <= 0)) AS critical
+  FROM products),
+u AS (SELECT coalesce(sum(quantity), 0) AS units_today FROM mv, params WHERE CAST(ts AS DATE) = as_of)
+SELECT total_skus, inventory_value, reorder_count, critical, reorder_count - critical AS warning,
+       CAST(units_today AS BIGINT) AS units_today,
+       CAST(least(100, round_even(greatest(total_skus - reorder_count, 0) * 100.0 / greatest(total_skus, 1), 0))
+            AS INTEGER) AS health_pct
+FROM pr, u
+"""
+
+LIVE_DASHBOARD_SQL = f"""
+WITH {AS_OF}, {MOVES},
+pr AS (
+  SELECT count(*) AS total_skus,
+         CAST(round_even(coalesce(sum(current_stock * unit_price), 0), 0) AS BIGINT) AS inventory_value,
+         count(*) FILTER (WHERE current_stock <= reorder_point AND on_order <= 0) AS reorder_count,
+         count(*) FILTER (WHERE current_stock <= reorder_point * 10 / 100.0 OR current_stock <= 0) AS critical,
+         count(*) FILTER (WHERE reorder_point * 10 / 100.0 < current_stock AND current_stock <= reorder_point
+                          AND on_order <= 0) AS warning
+  FROM products),
+u AS (SELECT coalesce(sum(quantity), 0) AS units_today FROM mv, params WHERE CAST(ts AS DATE) = as_of)
+SELECT inventory_value, reorder_count, critical, warning, CAST(units_today AS BIGINT) AS units_today,
+       CAST(least(100, round_even(greatest(total_skus - reorder_count, 0) * 100.0 / greatest(total_skus, 1), 0))
+            AS INTEGER) AS health_pct
+FROM pr, u
+"""
+
+DAILY_TOTALS_SQL = f"""
+WITH {AS_OF}, {MOVES},
+days AS (SELECT CAST(unnest(generate_series(as_of - 13, as_of, INTERVAL 1 DAY)) AS DATE) AS day FROM params)
+SELECT d.day, CAST(coalesce(sum(m.quantity), 0) AS BIGINT) AS total
+FROM days d LEFT JOIN mv m ON CAST(m.ts AS DATE) = d.day
+GROUP BY d.day
+"""
+
+CATEGORY_MIX_SQL = """
+SELECT category, count(*) AS count,
+       CAST(round_even(count(*) * 100.0 / greatest((SELECT count(*) FROM products), 1), 0) AS INTEGER) AS pct
+FROM products WHERE category IS NOT NULL GROUP BY category
+"""
+
+REORDER_QUEUE_SQL = """
+SELECT sku,
+       CAST(row_number() OVER (ORDER BY reorder_point - current_stock DESC, sku) AS INTEGER) AS rank,
+       CAST(reorder_point - current_stock AS BIGINT) AS deficit,
+       CASE WHEN current_stock <= 0 THEN 'critical'
+            WHEN reorder_point <= 0 THEN 'good'
+            WHEN current_stock <= reorder_point * 10 / 100.0 THEN 'critical'
+            ELSE 'warning' END AS status,
+       CASE WHEN demand_rate > 0 AND ordering_cost > 0 AND holding_cost > 0
+            THEN CAST(round_even(sqrt(2 * CAST(demand_rate AS DOUBLE) * CAST(ordering_cost AS DOUBLE)
+                                      / CAST(holding_cost AS DOUBLE)), 0) AS BIGINT) END AS eoq
+FROM products WHERE current_stock <= reorder_point AND on_order <= 0
+"""
+
+MOST_MOVED_SQL = f"""
+WITH {AS_OF}, {MOVES},
+u AS (SELECT product_id, sum(quantity) AS units FROM mv, params
+      WHERE ts >= CAST(as_of - 30 AS TIMESTAMP) GROUP BY product_id)
+SELECT p.id, p.sku, p.name, CAST(coalesce(u.units, 0) AS BIGINT) AS units
+FROM products p LEFT JOIN u ON u.product_id = p.id
+ORDER BY units DESC, p.id LIMIT 1
+"""
+
+SLOW_MOVERS_SQL = f"""
+WITH {AS_OF},
+lo AS (SELECT product_id, max(created_at) AS last_ts FROM movements WHERE type = 'OUT' GROUP BY product_id),
+x AS (SELECT p.id, p.sku, CAST(timezone('UTC', coalesce(lo.last_ts, p.created_at)) AS DATE) AS last_out
+      FROM products p LEFT JOIN lo ON lo.product_id = p.id)
+SELECT id, sku, last_out, CAST(greatest(as_of - last_out, 0) AS INTEGER) AS days_idle
+FROM x, params ORDER BY last_out, id LIMIT 6
+"""
+
+_OUT_WINDOW = f"""
+WITH {AS_OF}, {MOVES},
+w AS (SELECT m.product_id, coalesce(sum(CASE WHEN m.type = 'OUT' THEN m.quantity ELSE 0 END), 0) AS units
+      FROM mv m, params WHERE m.ts >= CAST(as_of - 90 AS TIMESTAMP) GROUP BY m.product_id),
+r AS (SELECT p.sku, p.name, p.category, CAST(w.units AS BIGINT) AS units,
+             CAST(coalesce(w.units * p.unit_price, 0) AS DECIMAL(18,2)) AS value
+      FROM w JOIN products p ON p.id = w.product_id)
+"""
+
+TOP_DEMAND_SQL = _OUT_WINDOW + "SELECT * FROM r ORDER BY units DESC, sku LIMIT 10"
+TOP_SALES_SQL = _OUT_WINDOW + "SELECT * FROM r ORDER BY value DESC, sku LIMIT 10"
+
+TOP_SUPPLIERS_YTD_SQL = f"""
+WITH {AS_OF}, {MOVES},
+pin AS (SELECT product_id, sum(quantity) AS q FROM mv, params
+        WHERE type = 'IN' AND ts >= CAST(make_date(year(as_of), 1, 1) AS TIMESTAMP) GROUP BY product_id),
+ps AS (SELECT p.supplier_id, count(*) AS skus, coalesce(sum(pin.q), 0) AS units_in,
+              coalesce(sum(pin.q * p.unit_price), 0) AS spend
+       FROM products p LEFT JOIN pin ON pin.product_id = p.id WHERE p.supplier_id IS NOT NULL GROUP BY p.supplier_id)
+SELECT s.id, s.name, s.location, CAST(units_in AS BIGINT) AS units_in, CAST(spend AS DECIMAL(18,2)) AS spend,
+       CAST(skus AS BIGINT) AS skus
+FROM suppliers s JOIN ps ON ps.supplier_id = s.id
+ORDER BY spend DESC, units_in DESC, s.id LIMIT 5
+"""
+
+WAREHOUSE_PROFILE_SQL = """
+SELECT warehouse, count(*) AS sku_count, CAST(coalesce(sum(current_stock), 0) AS BIGINT) AS total_units,
+       coalesce(avg(CAST(unit_price AS DOUBLE)), 0) AS avg_price,
+       CAST(coalesce(sum(current_stock * unit_price), 0) AS DECIMAL(18,2)) AS total_value
+FROM products WHERE warehouse IS NOT NULL GROUP BY warehouse
+"""
+
+TURNOVER_BY_CATEGORY_SQL = f"""
+WITH {AS_OF}, {MOVES},
+o AS (SELECT mv.* FROM mv, params WHERE type = 'OUT' AND ts >= CAST(as_of - 365 AS TIMESTAMP)),
+j AS (SELECT p.category, p.current_stock, p.unit_price, o.quantity
+      FROM products p LEFT JOIN o ON o.product_id = p.id
+      WHERE p.category IS NOT NULL AND p.unit_price IS NOT NULL),
+g AS (SELECT category, CAST(coalesce(sum(quantity * unit_price), 0) AS DECIMAL(18,2)) AS cogs,
+             avg(CAST(current_stock * unit_price AS DOUBLE)) AS avg_inv_value, count(*) AS sku_count
+      FROM j GROUP BY category)
+SELECT category, cogs, avg_inv_value, sku_count,
+       CASE WHEN avg_inv_value = 0 THEN 0.0 ELSE round_even(CAST(cogs AS DOUBLE) / avg_inv_value, 2) END AS turnover_rate
+FROM g
+"""
+
+ABC_CLASSES_SQL = """
+WITH v AS (SELECT sku, current_stock * unit_price AS value FROM products
+           WHERE unit_price IS NOT NULL AND current_stock > 0),
+r AS (SELECT sku, value, row_number() OVER (ORDER BY value DESC, sku) AS rank,
+             sum(value) OVER (ORDER BY value DESC, sku ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             sum(value) OVER () AS total FROM v),
+c AS (SELECT sku, rank, value,
+             CASE WHEN total = 0 THEN 0.0 ELSE CAST(round_even(CAST(cum AS DECIMAL(38,2)) * 100 / total, 1) AS DOUBLE) END
+               AS cum_pct FROM r)
+SELECT sku, CAST(rank AS INTEGER) AS rank, CAST(value AS DECIMAL(18,2)) AS value, cum_pct,
+       CASE WHEN cum_pct <= 80 THEN 'A' WHEN cum_pct <= 95 THEN 'B' ELSE 'C' END AS class
+FROM c
+"""
+
+SUPPLIER_LIST_SQL = """
+SELECT s.id, s.name, CAST(count(p.id) AS BIGINT) AS active_skus,
+       CAST(coalesce(s.lead_days, 0) AS VARCHAR) || ' days' AS lead_text
+FROM suppliers s LEFT JOIN products p ON p.supplier_id = s.id
+GROUP BY s.id, s.name, s.lead_days
+"""
+
+SUPPLIER_SPEND_SQL = """
+SELECT s.id, CAST(coalesce(sum(po.quantity * po.unit_cost), 0) AS DECIMAL(18,2)) AS spend_amount
+FROM suppliers s LEFT JOIN purchase_orders po ON po.supplier_id = s.id GROUP BY s.id
+"""
+
+ON_ORDER_FROM_POS_SQL = """
+SELECT p.id, CAST(coalesce(sum(po.quantity), 0) AS BIGINT) AS on_order
+FROM products p LEFT JOIN purchase_orders po ON po.product_id = p.id AND po.status IN ('approved', 'in_transit')
+GROUP BY p.id
+"""
+
+FILTER_OPTIONS_SQL = """
+WITH o AS (SELECT DISTINCT 'category' AS kind, category AS value FROM products WHERE category IS NOT NULL
+           UNION SELECT DISTINCT 'warehouse', warehouse FROM products WHERE warehouse IS NOT NULL)
+SELECT kind, value, CAST(row_number() OVER (PARTITION BY kind ORDER BY value) AS INTEGER) AS position FROM o
+"""
