@@ -23,6 +23,7 @@ from stockline.operators.relational import (
     attach_row, day_spine, month_spine, once, top_k, top_n_per_group,
 )
 from stockline.plans.scope import Period, has_filter, in_scope, period_movements, scoped
+from stockline.plans.sqlparts import AS_OF, MOVES
 from stockline.sources.tables import Tables
 
 IS_IN = F.col("type") == "IN"
@@ -807,3 +808,323 @@ def report_bundle_job(spark, path):
 
     t = _t(spark, path)
     return bundle_as_rows(report_bundle(spark, t.products, t.suppliers, t.movements, t.purchase_orders, t.as_of))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Default parameters: no warehouse or category filter, no period.
+
+CATEGORY_BREAKDOWN_SQL = """
+WITH g AS (SELECT category, coalesce(sum(current_stock * unit_price), 0) AS v,
+                  CAST(coalesce(sum(current_stock), 0) AS BIGINT) AS units
+           FROM products WHERE category IS NOT NULL AND unit_price IS NOT NULL GROUP BY category),
+t AS (SELECT sum(v) AS total FROM g)
+SELECT category, CAST(v AS DECIMAL(18,2)) AS value, units,
+       CAST(round_even(CAST(v AS DOUBLE) * 100 / CASE WHEN total = 0 THEN 1 ELSE CAST(total AS DOUBLE) END, 0)
+            AS INTEGER) AS pct
+FROM g, t
+"""
+
+REPORT_KPIS_SQL = """
+SELECT count(*) AS sku_count, CAST(coalesce(sum(current_stock), 0) AS BIGINT) AS total_units,
+       CAST(coalesce(sum(current_stock * unit_price), 0) AS DECIMAL(18,2)) AS value,
+       count(*) FILTER (WHERE current_stock <= 0) AS out_of_stock,
+       count(*) FILTER (WHERE current_stock <= reorder_point AND on_order <= 0) AS below_rop
+FROM products
+"""
+
+STATUS_DISTRIBUTION_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE current_stock <= 0) AS out_count,
+         count(*) FILTER (WHERE current_stock > 0 AND reorder_point > 0
+                          AND current_stock <= reorder_point * 10 / 100.0) AS critical_count,
+         count(*) FILTER (WHERE current_stock > 0 AND reorder_point > 0
+                          AND reorder_point * 10 / 100.0 < current_stock AND current_stock <= reorder_point)
+           AS warning_count,
+         count(*) AS total_count
+  FROM products)
+SELECT out_count, critical_count, warning_count,
+       CAST(greatest(0, total_count - out_count - critical_count - warning_count) AS BIGINT) AS healthy_count,
+       total_count
+FROM c
+"""
+
+WAREHOUSE_BREAKDOWN_SQL = """
+SELECT coalesce(warehouse, 'Unassigned') AS warehouse, count(*) AS sku_count,
+       CAST(coalesce(sum(current_stock), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(current_stock * unit_price), 0) AS DECIMAL(18,2)) AS value
+FROM products GROUP BY coalesce(warehouse, 'Unassigned')
+"""
+
+MOVEMENT_SERIES_SQL = f"""
+WITH {AS_OF}, {MOVES},
+days AS (SELECT CAST(unnest(generate_series(as_of - 29, as_of, INTERVAL 1 DAY)) AS DATE) AS day FROM params)
+SELECT d.day, strftime(d.day, '%d %b') AS label,
+       CAST(coalesce(sum(m.quantity) FILTER (WHERE m.type = 'IN'), 0) AS BIGINT) AS qty_in,
+       CAST(coalesce(sum(m.quantity) FILTER (WHERE m.type = 'OUT'), 0) AS BIGINT) AS qty_out
+FROM days d LEFT JOIN mv m ON CAST(m.ts AS DATE) = d.day
+GROUP BY d.day
+"""
+
+TOP_SKUS_BY_VALUE_SQL = """
+SELECT sku, name, unit_price, CAST(current_stock AS BIGINT) AS units,
+       CAST(current_stock * unit_price AS DECIMAL(18,2)) AS value
+FROM products WHERE unit_price IS NOT NULL ORDER BY value DESC, sku LIMIT 8
+"""
+
+SUPPLIER_STATS_SQL = """
+SELECT s.id, s.name, s.location, s.reliability, s.lead_days, s.spend_amount, CAST(count(p.id) AS BIGINT) AS product_count
+FROM suppliers s LEFT JOIN products p ON p.supplier_id = s.id
+GROUP BY s.id, s.name, s.location, s.reliability, s.lead_days, s.spend_amount
+"""
+
+REORDER_PRESSURE_SQL = """
+WITH c AS (SELECT sku, name, warehouse, current_stock, reorder_point, on_order,
+                  CAST(round(CAST(current_stock AS DECIMAL(18,6)) / reorder_point, 2) AS DECIMAL(10,2)) AS coverage
+           FROM products WHERE reorder_point > 0 AND current_stock <= reorder_point)
+SELECT sku, name, warehouse, current_stock, reorder_point, on_order, coverage,
+       CAST(round(coverage * 100, 0) AS INTEGER) AS coverage_pct
+FROM c ORDER BY coverage, sku LIMIT 12
+"""
+
+REORDER_BY_SUPPLIER_SQL = """
+SELECT s.name AS supplier, count(*) AS skus_below_rop
+FROM products p JOIN suppliers s ON s.id = p.supplier_id
+WHERE p.reorder_point > 0 AND p.current_stock <= p.reorder_point
+GROUP BY s.name ORDER BY skus_below_rop DESC, supplier LIMIT 10
+"""
+
+REPORT_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM purchase_orders WHERE status NOT IN ('received', 'cancelled')) AS open_pos,
+       (SELECT count(*) FROM suppliers) AS supplier_count,
+       (SELECT count(*) FROM products WHERE current_stock <= reorder_point AND on_order <= 0) AS under_rop,
+       (SELECT sku FROM products WHERE reorder_point > 0
+        ORDER BY CAST(current_stock AS DECIMAL(38,18)) / reorder_point, sku LIMIT 1) AS thinnest_sku
+"""
+
+_PERIODS = f"""
+{AS_OF}, {MOVES},
+b AS (SELECT as_of, date_trunc('month', as_of)::DATE AS m1,
+             make_date(year(as_of), 1, 1) AS y1,
+             (date_trunc('month', as_of) - INTERVAL 1 MONTH)::DATE AS pm1,
+             make_date(year(as_of) - 1, 1, 1) AS py1,
+             CASE WHEN month(as_of) = 2 AND day(as_of) = 29 THEN make_date(year(as_of) - 1, 2, 28)
+                  ELSE make_date(year(as_of) - 1, month(as_of), day(as_of)) END AS pday
+      FROM params),
+periods AS (
+  SELECT 'mtd' AS period, m1 AS lo, as_of + 1 AS hi FROM b
+  UNION ALL SELECT 'ytd', y1, as_of + 1 FROM b
+  UNION ALL SELECT 'prev_mtd', pm1, m1 FROM b
+  UNION ALL SELECT 'prev_ytd', py1, pday + 1 FROM b)
+"""
+
+PERIOD_SCORECARD_SQL = f"""
+WITH {_PERIODS},
+j AS (SELECT m.*, p.unit_price FROM mv m JOIN products p ON p.id = m.product_id),
+r AS (SELECT pe.period,
+             coalesce(sum(j.quantity) FILTER (WHERE j.type = 'IN'), 0) AS units_in,
+             coalesce(sum(j.quantity) FILTER (WHERE j.type = 'OUT'), 0) AS units_out,
+             coalesce(sum(j.quantity * j.unit_price) FILTER (WHERE j.type = 'IN'), 0) AS value_in,
+             coalesce(sum(j.quantity * j.unit_price) FILTER (WHERE j.type = 'OUT'), 0) AS value_out,
+             count(DISTINCT j.product_id) AS skus
+      FROM periods pe LEFT JOIN j ON j.ts >= CAST(pe.lo AS TIMESTAMP) AND j.ts < CAST(pe.hi AS TIMESTAMP)
+      GROUP BY pe.period)
+SELECT period, CAST(units_in AS BIGINT) AS units_in, CAST(units_out AS BIGINT) AS units_out,
+       CAST(value_in AS DECIMAL(18,2)) AS value_in, CAST(value_out AS DECIMAL(18,2)) AS value_out,
+       CAST(skus AS BIGINT) AS skus, CAST(units_in - units_out AS BIGINT) AS net
+FROM r
+"""
+
+PO_SCORECARD_SQL = f"""
+WITH {_PERIODS}
+SELECT pe.period, CAST(coalesce(sum(po.quantity * po.unit_cost), 0) AS DECIMAL(18,2)) AS po_value,
+       CAST(count(po.id) AS BIGINT) AS po_count
+FROM periods pe LEFT JOIN purchase_orders po
+  ON timezone('UTC', po.created_at) >= CAST(pe.lo AS TIMESTAMP) AND timezone('UTC', po.created_at) < CAST(pe.hi AS TIMESTAMP)
+GROUP BY pe.period
+"""
+
+SALES_SCORECARD_SQL = f"""
+WITH {_PERIODS},
+j AS (SELECT m.*, p.unit_price FROM mv m JOIN products p ON p.id = m.product_id WHERE m.type = 'OUT')
+SELECT pe.period, CAST(coalesce(sum(j.quantity * j.unit_price), 0) AS DECIMAL(18,2)) AS revenue,
+       CAST(coalesce(sum(j.quantity), 0) AS BIGINT) AS units, CAST(count(j.id) AS BIGINT) AS orders
+FROM periods pe LEFT JOIN j ON j.ts >= CAST(pe.lo AS TIMESTAMP) AND j.ts < CAST(pe.hi AS TIMESTAMP)
+GROUP BY pe.period
+"""
+
+YEARLY_MOVEMENT_SQL = f"""
+WITH {MOVES}
+SELECT CAST(year(m.ts) AS INTEGER) AS year,
+       CAST(coalesce(sum(m.quantity) FILTER (WHERE m.type = 'IN'), 0) AS BIGINT) AS in_qty,
+       CAST(coalesce(sum(m.quantity) FILTER (WHERE m.type = 'OUT'), 0) AS BIGINT) AS out_qty,
+       CAST(coalesce(sum(m.quantity * p.unit_price) FILTER (WHERE m.type = 'IN'), 0) AS DECIMAL(18,2)) AS in_value,
+       CAST(coalesce(sum(m.quantity * p.unit_price) FILTER (WHERE m.type = 'OUT'), 0) AS DECIMAL(18,2)) AS out_value
+FROM mv m JOIN products p ON p.id = m.product_id WHERE p.unit_price IS NOT NULL
+GROUP BY year(m.ts)
+"""
+
+YTD_VALUE_COMPARE_SQL = f"""
+WITH {AS_OF}, {MOVES},
+v AS (SELECT year(m.ts) AS y, month(m.ts) AS mo, sum(m.quantity * p.unit_price) AS val
+      FROM mv m JOIN products p ON p.id = m.product_id, params
+      WHERE p.unit_price IS NOT NULL AND m.type IN ('IN', 'OUT') AND m.ts < CAST(as_of + 1 AS TIMESTAMP)
+      GROUP BY 1, 2),
+months AS (SELECT unnest(range(1, month(as_of) + 1)) AS mo, year(as_of) AS y FROM params)
+SELECT CAST(ms.mo AS INTEGER) AS month, strftime(make_date(2000, ms.mo, 1), '%b') AS label,
+       CAST(coalesce((SELECT sum(val) FROM v WHERE v.y = ms.y AND v.mo <= ms.mo), 0) AS DECIMAL(18,2)) AS current,
+       CAST(coalesce((SELECT sum(val) FROM v WHERE v.y = ms.y - 1 AND v.mo <= ms.mo), 0) AS DECIMAL(18,2)) AS previous
+FROM months ms
+"""
+
+_CATEGORY_COMPARE = f"""
+WITH {AS_OF}, {MOVES},
+b AS (SELECT date_trunc('month', as_of)::DATE AS m1, as_of + 1 AS hi,
+             (date_trunc('month', as_of) - INTERVAL 1 MONTH)::DATE AS pm1 FROM params),
+j AS (SELECT p.category, m.ts, m.quantity * p.unit_price AS v, m.type
+      FROM mv m JOIN products p ON p.id = m.product_id
+      WHERE p.category IS NOT NULL AND p.unit_price IS NOT NULL __TYPES__)
+SELECT category,
+       CAST(coalesce(sum(v) FILTER (WHERE ts >= CAST(m1 AS TIMESTAMP) AND ts < CAST(hi AS TIMESTAMP)), 0) AS DECIMAL(18,2)) AS cur,
+       CAST(coalesce(sum(v) FILTER (WHERE ts >= CAST(pm1 AS TIMESTAMP) AND ts < CAST(m1 AS TIMESTAMP)), 0) AS DECIMAL(18,2)) AS prev
+FROM j, b GROUP BY category
+"""
+
+MONTH_CATEGORY_COMPARE_SQL = _CATEGORY_COMPARE.replace("__TYPES__", "")
+SALES_MONTH_COMPARE_SQL = _CATEGORY_COMPARE.replace("__TYPES__", "AND m.type = 'OUT'")
+
+SALES_QUARTER_COMPARE_SQL = f"""
+WITH {AS_OF}, {MOVES},
+b AS (SELECT date_trunc('quarter', as_of)::DATE AS q1, as_of + 1 AS hi,
+             (date_trunc('quarter', as_of) - INTERVAL 3 MONTH)::DATE AS pq1 FROM params),
+j AS (SELECT p.category, m.ts, m.quantity * p.unit_price AS v
+      FROM mv m JOIN products p ON p.id = m.product_id
+      WHERE p.category IS NOT NULL AND p.unit_price IS NOT NULL AND m.type = 'OUT')
+SELECT category,
+       CAST(coalesce(sum(v) FILTER (WHERE ts >= CAST(q1 AS TIMESTAMP) AND ts < CAST(hi AS TIMESTAMP)), 0) AS DECIMAL(18,2)) AS cur,
+       CAST(coalesce(sum(v) FILTER (WHERE ts >= CAST(pq1 AS TIMESTAMP) AND ts < CAST(q1 AS TIMESTAMP)), 0) AS DECIMAL(18,2)) AS prev
+FROM j, b GROUP BY category
+"""
+
+CATEGORY_SKU_COUNT_SQL = "SELECT category, count(*) AS c FROM products WHERE category IS NOT NULL GROUP BY category"
+
+TOP_STOCK_VALUE_SQL = """
+SELECT sku, name, category, warehouse, current_stock, reorder_point, unit_price,
+       CAST(current_stock * unit_price AS DECIMAL(18,2)) AS value
+FROM products WHERE unit_price IS NOT NULL ORDER BY value DESC, sku LIMIT 12
+"""
+
+PO_STATUS_SUMMARY_SQL = """
+WITH g AS (SELECT status, count(*) AS c, coalesce(sum(quantity * unit_cost), 0) AS v FROM purchase_orders GROUP BY status)
+SELECT status, c, CAST(v AS DECIMAL(18,2)) AS value,
+       CAST(coalesce((SELECT sum(v) FROM g WHERE status NOT IN ('received', 'cancelled')), 0) AS DECIMAL(18,2)) AS open_value
+FROM g
+"""
+
+OPEN_PO_BOARD_SQL = """
+WITH po AS (SELECT po.*, CAST(po.quantity * po.unit_cost AS DECIMAL(18,2)) AS value FROM purchase_orders po),
+due AS (SELECT 'due' AS kind, *, row_number() OVER (ORDER BY eta_date ASC NULLS LAST, po_number) AS position
+        FROM po WHERE status NOT IN ('received', 'cancelled')),
+board AS (SELECT 'board' AS kind, *, row_number() OVER (PARTITION BY status ORDER BY created_at DESC, id DESC) AS position
+          FROM po),
+r AS (SELECT * FROM due WHERE position <= 12 UNION ALL SELECT * FROM board WHERE position <= 50)
+SELECT r.kind, r.po_number, r.status, CAST(r.position AS INTEGER) AS position, r.eta_date,
+       s.name AS supplier_name, p.name AS product_name, p.sku, r.value
+FROM r LEFT JOIN suppliers s ON s.id = r.supplier_id LEFT JOIN products p ON p.id = r.product_id
+"""
+
+REORDER_BY_CATEGORY_SQL = """
+SELECT category, count(*) FILTER (WHERE reorder_point > 0 AND current_stock <= reorder_point) AS below, count(*) AS total
+FROM products WHERE category IS NOT NULL GROUP BY category
+"""
+
+_TWELVE_MONTHS = f"""
+{AS_OF}, {MOVES},
+months AS (SELECT CAST(unnest(generate_series(date_trunc('month', as_of) - INTERVAL 11 MONTH,
+                                              date_trunc('month', as_of), INTERVAL 1 MONTH)) AS DATE) AS month
+           FROM params)
+"""
+
+MONTHLY_MOVEMENT_SQL = f"""
+WITH {_TWELVE_MONTHS},
+j AS (SELECT date_trunc('month', m.ts)::DATE AS month, m.type, m.quantity
+      FROM mv m JOIN products p ON p.id = m.product_id, params WHERE m.ts < CAST(as_of + 1 AS TIMESTAMP))
+SELECT ms.month, strftime(ms.month, '%b %y') AS label,
+       CAST(coalesce(sum(j.quantity) FILTER (WHERE j.type = 'IN'), 0) AS BIGINT) AS in_qty,
+       CAST(coalesce(sum(j.quantity) FILTER (WHERE j.type = 'OUT'), 0) AS BIGINT) AS out_qty
+FROM months ms LEFT JOIN j ON j.month = ms.month GROUP BY ms.month
+"""
+
+SALES_TREND_SQL = f"""
+WITH {_TWELVE_MONTHS},
+j AS (SELECT date_trunc('month', m.ts)::DATE AS month, m.quantity, m.quantity * p.unit_price AS v
+      FROM mv m JOIN products p ON p.id = m.product_id, params
+      WHERE m.type = 'OUT' AND p.unit_price IS NOT NULL AND m.ts < CAST(as_of + 1 AS TIMESTAMP))
+SELECT ms.month, strftime(ms.month, '%b %y') AS label, CAST(coalesce(sum(j.quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(j.v), 0) AS DECIMAL(18,2)) AS value
+FROM months ms LEFT JOIN j ON j.month = ms.month GROUP BY ms.month
+"""
+
+WAREHOUSE_ROLLUP_SQL = """
+WITH p AS (SELECT CASE WHEN warehouse IS NULL OR trim(warehouse) = '' THEN 'Unassigned' ELSE trim(warehouse) END AS wh,
+                  current_stock, reorder_point, unit_price,
+                  (current_stock <= 0 OR current_stock <= reorder_point * 10 / 100.0) AS crit
+           FROM products)
+SELECT wh AS warehouse, count(*) AS skus, CAST(coalesce(sum(current_stock), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(current_stock * unit_price), 0) AS DECIMAL(18,2)) AS value,
+       count(*) FILTER (WHERE NOT crit AND current_stock <= reorder_point) AS low,
+       count(*) FILTER (WHERE crit) AS critical,
+       count(*) - count(*) FILTER (WHERE NOT crit AND current_stock <= reorder_point) - count(*) FILTER (WHERE crit)
+         AS in_stock
+FROM p GROUP BY wh
+"""
+
+SALES_ROLLUP_SQL = f"""
+WITH {MOVES},
+s AS (SELECT CAST(year(m.ts) AS INTEGER) AS y, CAST((month(m.ts) - 1) // 3 + 1 AS INTEGER) AS q,
+             CAST(month(m.ts) AS INTEGER) AS mo, m.quantity, m.quantity * p.unit_price AS v
+      FROM mv m JOIN products p ON p.id = m.product_id
+      WHERE m.type = 'OUT' AND p.unit_price IS NOT NULL AND m.ts >= TIMESTAMP '2024-01-01 00:00:00')
+SELECT 'month' AS level, y AS year, q AS quarter, mo AS month, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(v), 0) AS DECIMAL(18,2)) AS value FROM s GROUP BY y, q, mo
+UNION ALL
+SELECT 'quarter', y, q, NULL, CAST(coalesce(sum(quantity), 0) AS BIGINT), CAST(coalesce(sum(v), 0) AS DECIMAL(18,2))
+FROM s GROUP BY y, q
+UNION ALL
+SELECT 'year', y, NULL, NULL, CAST(coalesce(sum(quantity), 0) AS BIGINT), CAST(coalesce(sum(v), 0) AS DECIMAL(18,2))
+FROM s GROUP BY y
+"""
+
+SALES_CUMULATIVE_COMPARE_SQL = f"""
+WITH {AS_OF}, {MOVES},
+v AS (SELECT year(m.ts) AS y, month(m.ts) AS mo, sum(m.quantity * p.unit_price) AS val
+      FROM mv m JOIN products p ON p.id = m.product_id, params
+      WHERE m.type = 'OUT' AND p.unit_price IS NOT NULL AND m.ts < CAST(as_of + 1 AS TIMESTAMP)
+      GROUP BY 1, 2),
+yrs AS (SELECT unnest(range(year(as_of) - 2, year(as_of) + 1)) AS y FROM params),
+spine AS (SELECT 'month' AS grain, y, s AS step, s AS last_month
+          FROM yrs, (SELECT unnest(range(1, month(as_of) + 1)) AS s FROM params)
+          UNION ALL
+          SELECT 'quarter', y, s, 3 * s FROM yrs, (SELECT unnest(range(1, (month(as_of) - 1) // 3 + 2)) AS s FROM params))
+SELECT grain, CAST(sp.y AS INTEGER) AS year, CAST(step AS INTEGER) AS step,
+       CAST(coalesce(sum(v.val), 0) AS DECIMAL(18,2)) AS cum
+FROM spine sp LEFT JOIN v ON v.y = sp.y AND v.mo <= sp.last_month
+GROUP BY grain, sp.y, step
+"""
+
+SALES_BY_WAREHOUSE_SQL = f"""
+WITH {MOVES}
+SELECT p.warehouse, CAST(coalesce(sum(m.quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(m.quantity * p.unit_price), 0) AS DECIMAL(18,2)) AS value
+FROM mv m JOIN products p ON p.id = m.product_id
+WHERE m.type = 'OUT' AND p.warehouse IS NOT NULL AND p.unit_price IS NOT NULL
+GROUP BY p.warehouse
+"""
+
+TOP_SELLERS_SQL = f"""
+WITH {MOVES}
+SELECT p.sku, p.name, p.category, CAST(coalesce(sum(m.quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(m.quantity * p.unit_price), 0) AS DECIMAL(18,2)) AS value
+FROM mv m JOIN products p ON p.id = m.product_id
+WHERE m.type = 'OUT' AND p.unit_price IS NOT NULL
+GROUP BY p.sku, p.name, p.category ORDER BY value DESC, sku LIMIT 12
+"""
