@@ -199,3 +199,102 @@ def user_contact_checks_job(spark: SparkSession, path: str) -> DataFrame:
 
 def table_reconcile_counts_job(spark: SparkSession, path: str) -> DataFrame:
     return table_reconcile_counts(Tables(spark, path))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+VALIDATE_MOVEMENTS_SQL = """
+WITH m AS (SELECT DISTINCT id, product_id, type, quantity FROM movements),
+k AS (SELECT DISTINCT id AS pid FROM products),
+r AS (SELECT m.id, list_filter([
+        CASE WHEN m.product_id IS NULL THEN 'product_missing' END,
+        CASE WHEN m.product_id IS NOT NULL AND k.pid IS NULL THEN 'product_unknown' END,
+        CASE WHEN m.type IS NULL OR m.type NOT IN ('IN', 'OUT', 'ADJUSTMENT', 'RETURN') THEN 'type_invalid' END,
+        CASE WHEN m.quantity IS NULL OR m.quantity <= 0 THEN 'quantity_invalid' END], lambda x: x IS NOT NULL) AS reasons
+      FROM m LEFT JOIN k ON k.pid = m.product_id)
+SELECT id, len(reasons) = 0 AS accepted, reasons FROM r
+"""
+
+VALIDATE_PRODUCTS_SQL = """
+WITH p AS (SELECT *, upper(trim(sku)) AS nsku, trim(name) AS nname FROM products),
+d AS (SELECT *, min(id) OVER (PARTITION BY nsku) AS first_id FROM p),
+r AS (SELECT id, nsku AS sku, nname AS name,
+             CASE WHEN trim(category) <> '' THEN trim(category) END AS category,
+             CASE WHEN warehouse IS NULL OR trim(warehouse) = '' THEN 'WH-Pune' ELSE trim(warehouse) END AS warehouse,
+             CAST(unit_price AS DECIMAL(16,4)) AS unit_price,
+             list_filter([
+               CASE WHEN nname IS NULL OR length(nname) < 2 OR length(nname) > 150 THEN 'name_length' END,
+               CASE WHEN unit_price IS NULL THEN 'price_missing' END,
+               CASE WHEN unit_price < 0 THEN 'price_negative' END,
+               CASE WHEN coalesce(current_stock, 0) < 0 THEN 'stock_negative' END,
+               CASE WHEN coalesce(reorder_point, 0) < 0 THEN 'rop_negative' END,
+               CASE WHEN demand_rate < 0 OR ordering_cost < 0 OR holding_cost < 0 THEN 'cost_negative' END,
+               CASE WHEN id > first_id THEN 'duplicate_sku' END], lambda x: x IS NOT NULL) AS reasons
+      FROM d)
+SELECT id, sku, name, category, warehouse, unit_price, len(reasons) = 0 AS accepted, reasons FROM r
+"""
+
+VALIDATE_SUPPLIERS_SQL = """
+WITH r AS (SELECT id, trim(name) AS name, CASE WHEN trim(location) <> '' THEN trim(location) END AS location,
+                  CAST(coalesce(lead_days, 0) AS INTEGER) AS lead_days,
+                  CAST(CASE WHEN reliability IS NULL OR reliability = 0 THEN 90 ELSE reliability END AS DECIMAL(5,2))
+                    AS reliability,
+                  CASE WHEN tone IS NULL OR tone = '' THEN 'amber' ELSE tone END AS tone,
+                  list_filter([
+                    CASE WHEN name IS NULL OR length(trim(name)) < 2 OR length(trim(name)) > 150 THEN 'name_length' END,
+                    CASE WHEN lead_days < 0 THEN 'lead_negative' END,
+                    CASE WHEN spend_amount IS NULL THEN 'spend_missing' END,
+                    CASE WHEN spend_amount < 0 THEN 'spend_negative' END,
+                    CASE WHEN reliability < 0 THEN 'reliability_negative' END], lambda x: x IS NOT NULL) AS reasons
+           FROM suppliers)
+SELECT id, name, location, lead_days, reliability, tone, len(reasons) = 0 AS accepted, reasons FROM r
+"""
+
+CONSTRAINT_AUDIT_SQL = """
+SELECT 'movements' AS table_name, 'id_unique' AS rule, count(*) - count(DISTINCT id) AS violations FROM movements
+UNION ALL SELECT 'audit_log', 'id_unique', count(*) - count(DISTINCT id) FROM audit_log
+UNION ALL SELECT 'products', 'sku_unique', count(*) - count(DISTINCT sku) FROM products
+UNION ALL SELECT 'purchase_orders', 'po_number_unique', count(*) - count(DISTINCT po_number) FROM purchase_orders
+UNION ALL SELECT 'app_users', 'username_unique', count(*) - count(DISTINCT username) FROM app_users
+UNION ALL SELECT 'app_users', 'email_unique', count(*) - count(DISTINCT email) FROM app_users
+UNION ALL SELECT 'movements', 'type_check', count(*) FROM movements
+          WHERE type IS NULL OR type NOT IN ('IN', 'OUT', 'ADJUSTMENT', 'RETURN')
+UNION ALL SELECT 'movements', 'quantity_check', count(*) FROM movements WHERE quantity IS NULL
+UNION ALL SELECT 'purchase_orders', 'status_check', count(*) FROM purchase_orders
+          WHERE status IS NULL OR status NOT IN ('draft', 'approved', 'in_transit', 'received', 'cancelled')
+UNION ALL SELECT 'app_users', 'role_check', count(*) FROM app_users
+          WHERE role IS NULL OR role NOT IN ('admin', 'manager', 'viewer')
+UNION ALL SELECT 'products', 'supplier_id_fk', count(*) FROM products
+          WHERE supplier_id IS NOT NULL AND supplier_id NOT IN (SELECT id FROM suppliers)
+UNION ALL SELECT 'purchase_orders', 'supplier_id_fk', count(*) FROM purchase_orders
+          WHERE supplier_id IS NOT NULL AND supplier_id NOT IN (SELECT id FROM suppliers)
+UNION ALL SELECT 'purchase_orders', 'product_id_fk', count(*) FROM purchase_orders
+          WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM products)
+UNION ALL SELECT 'movements', 'product_id_fk', count(*) FROM movements
+          WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM products)
+UNION ALL SELECT 'movements', 'user_id_fk', count(*) FROM movements
+          WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM app_users)
+UNION ALL SELECT 'po_status_updates', 'po_id_fk', count(*) FROM po_status_updates
+          WHERE po_id IS NOT NULL AND po_id NOT IN (SELECT id FROM purchase_orders)
+UNION ALL SELECT 'audit_log', 'user_id_fk', count(*) FROM audit_log
+          WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM app_users)
+"""
+
+TABLE_RECONCILE_COUNTS_SQL = """
+SELECT 'suppliers' AS name, count(*) AS count FROM suppliers
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'movements', count(*) FROM movements
+UNION ALL SELECT 'purchase_orders', count(*) FROM purchase_orders
+UNION ALL SELECT 'audit_log', count(*) FROM audit_log
+UNION ALL SELECT 'warehouses', count(DISTINCT warehouse) FROM products
+"""
+
+USER_CONTACT_CHECKS_SQL = """
+WITH u AS (SELECT id, regexp_replace(username, '^\\s+|\\s+$', '', 'g') AS un,
+                  regexp_replace(email, '^\\s+|\\s+$', '', 'g') AS em FROM app_users),
+c AS (SELECT id, un, em, coalesce(regexp_full_match(un, '[A-Za-z0-9._-]{3,60}'), false) AS username_ok,
+             coalesce(regexp_full_match(em, '[^@\\s]+@[^@\\s]+\\.[^@\\s]+'), false) AS email_ok FROM u)
+SELECT id, username_ok, email_ok, CASE WHEN username_ok THEN lower(un) END AS username_norm,
+       CASE WHEN email_ok THEN lower(em) END AS email_norm
+FROM c
+"""
