@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stockline.operators import models
 from stockline.operators.relational import top_n_per_group
-from stockline.plans.forecast import append_once, daily_history
+from stockline.plans.forecast import _history_sql, append_once, daily_history
 from stockline.sources.tables import Tables
 
 KEEP = 25
@@ -211,3 +211,42 @@ def anomaly_run_job(spark: SparkSession, path: str) -> DataFrame:
 def anomaly_portfolio_job(spark: SparkSession, path: str) -> DataFrame:
     t, h = _hist(spark, path)
     return anomaly_portfolio(t.products, h)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_STATS = _history_sql(120) + """,
+st AS (SELECT product_id, count(*) AS n, sum(y) AS s1, avg(y) AS mu, stddev_pop(y) AS sd FROM h GROUP BY product_id),
+zz AS (SELECT h.*, n, mu, CASE WHEN n < 2 THEN 1.0 ELSE greatest(sd, 0.5) END AS sigma,
+              (y - mu) / CASE WHEN n < 2 THEN 1.0 ELSE greatest(sd, 0.5) END AS z
+       FROM h JOIN st USING (product_id))
+"""
+
+_ZSCORE = _STATS + """,
+fl AS (SELECT *, round_even(z, 2) AS z_score, count(*) OVER (PARTITION BY product_id) AS cnt FROM zz WHERE abs(z) >= 3),
+kept AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY abs(z_score) DESC, day) AS rank FROM fl),
+zs AS (SELECT product_id, day, CAST(rank AS INTEGER) AS rank, CAST(y AS DOUBLE) AS value, z_score,
+              least(95, abs(z) * 30 + 55) AS confidence, CASE WHEN z > 0 THEN 'spike' ELSE 'drop' END AS type,
+              cnt AS count
+       FROM kept WHERE rank <= 25)
+"""
+
+ANOMALY_ZSCORE_SQL = "WITH " + _ZSCORE + " SELECT * FROM zs"
+
+SPC_LIMITS_SQL = "WITH " + _STATS + """,
+q AS (SELECT product_id, n, s1, mu, CASE WHEN n < 2 THEN 1.0 ELSE greatest(sd, 0.5) END AS sigma,
+             CAST(floor(100.0 * s1 / n) AS BIGINT) AS q0 FROM st),
+r AS (SELECT *, 100 * s1 - q0 * n AS rem FROM q)
+SELECT product_id,
+       CAST(CASE WHEN 2 * rem > n THEN q0 + 1 WHEN 2 * rem = n AND q0 % 2 <> 0 THEN q0 + 1 ELSE q0 END AS DOUBLE) / 100
+         AS mean,
+       round_even(sigma, 2) AS sigma, round_even(mu + 3 * sigma, 2) AS ucl, round_even(greatest(0, mu - 3 * sigma), 2) AS lcl
+FROM r
+"""
+
+ANOMALY_PORTFOLIO_SQL = "WITH " + _ZSCORE + """
+SELECT zs.product_id, p.sku, count(*) AS anomaly_count, max(abs(z_score)) AS max_z,
+       arg_min(day, rank) AS top_day, arg_min(z_score, rank) AS top_z
+FROM zs JOIN products p ON p.id = zs.product_id
+GROUP BY zs.product_id, p.sku
+"""

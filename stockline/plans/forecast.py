@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stockline.functions import core as fn
 from stockline.operators import models
 from stockline.operators.relational import once, top_n_per_group
+from stockline.plans.sqlparts import AS_OF, MOVES
 from stockline.sources.tables import Tables
 
 FORECAST_COLUMNS = ["product_id", "step", "ds", "yhat", "lower", "upper", "baseline", "accuracy"]
@@ -183,8 +184,9 @@ def forecast_portfolio(products: DataFrame, forecast: DataFrame, horizon: int) -
     return per.join(products.select(F.col("id").alias("product_id"), "sku"), "product_id").select(
         "product_id", "sku",
         F.floor("_sum").cast("long").alias("predicted_units"),
-        F.bround("_b", 1).alias("baseline_r"),
-        F.bround((F.col("_sum") / horizon / b - 1) * 100, 1).alias("delta_pct"),
+        F.bround(F.round("_b", 9), 1).alias("baseline_r"),
+        # rounding to 9 places first removes summation noise, so a true tie rounds to even
+        F.bround(F.round((F.col("_sum") / horizon / b - 1) * 100, 9), 1).alias("delta_pct"),
         "accuracy",
     )
 
@@ -238,3 +240,58 @@ def forecast_portfolio_job(spark: SparkSession, path: str) -> DataFrame:
 def forecast_headline_job(spark: SparkSession, path: str) -> DataFrame:
     t, h = _hist(spark, path)
     return forecast_headline(forecast_portfolio(t.products, moving_average(h, 30), 30))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+def _history_sql(days: int) -> str:
+    return f"""
+{AS_OF}, {MOVES},
+h AS (SELECT product_id, CAST(ts AS DATE) AS day, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS y
+      FROM mv, params
+      WHERE product_id IS NOT NULL AND ts >= CAST(as_of - {days - 1} AS TIMESTAMP) AND ts < CAST(as_of + 1 AS TIMESTAMP)
+      GROUP BY 1, 2)
+"""
+
+
+def _moving_average_sql(horizon: int) -> str:
+    return _history_sql(180) + f""",
+r AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS n,
+             row_number() OVER (PARTITION BY product_id ORDER BY day DESC) AS rd FROM h),
+w AS (SELECT *, least(14, greatest(3, n // 4)) AS win FROM r),
+s AS (SELECT product_id, any_value(n) AS n, max(day) AS last_day,
+             avg(y) FILTER (WHERE rd <= win) AS baseline, stddev_pop(y) FILTER (WHERE rd <= win) AS sd,
+             avg(y) FILTER (WHERE rd <= win + 1) AS s_last, arg_min(y, day) AS v1
+      FROM w GROUP BY product_id),
+k AS (SELECT *, CASE WHEN n = 1 THEN greatest(baseline * 0.1, 1.0) ELSE sd END AS sigma, (s_last - v1) / n AS slope
+      FROM s),
+steps AS (SELECT k.*, unnest(range(1, {horizon + 1})) AS step FROM k),
+ma AS (SELECT product_id, CAST(step AS INTEGER) AS step, last_day + CAST(step AS INTEGER) AS ds,
+              greatest(0, baseline + slope * step) AS yhat,
+              greatest(0, greatest(0, baseline + slope * step) - 1.96 * sigma) AS lower,
+              greatest(0, baseline + slope * step) + 1.96 * sigma AS upper,
+              baseline, 78.0 AS accuracy
+       FROM steps)
+"""
+
+
+DAILY_SKU_HISTORY_SQL = "WITH " + _history_sql(180) + " SELECT * FROM h"
+
+FORECAST_MOVING_AVERAGE_SQL = "WITH " + _moving_average_sql(90) + " SELECT * FROM ma"
+
+_PORTFOLIO = _moving_average_sql(30) + """,
+g AS (SELECT product_id, sum(yhat) AS s, any_value(baseline) AS b, any_value(accuracy) AS accuracy
+      FROM ma GROUP BY product_id),
+pf AS (SELECT g.product_id, p.sku, CAST(floor(s) AS BIGINT) AS predicted_units, round_even(round(b, 9), 1) AS baseline_r,
+              round_even(round((s / 30 / CASE WHEN b = 0 THEN 1 ELSE b END - 1) * 100, 9), 1) AS delta_pct, accuracy
+       FROM g JOIN products p ON p.id = g.product_id)
+"""
+
+FORECAST_PORTFOLIO_SQL = "WITH " + _PORTFOLIO + " SELECT * FROM pf"
+
+FORECAST_HEADLINE_SQL = "WITH " + _PORTFOLIO + """
+SELECT CAST(coalesce(sum(predicted_units), 0) AS BIGINT) AS total_units,
+       (SELECT sku FROM pf WHERE delta_pct > 8 ORDER BY product_id LIMIT 1) AS recommended_sku,
+       (SELECT delta_pct FROM pf WHERE delta_pct > 8 ORDER BY product_id LIMIT 1) AS recommended_delta
+FROM pf
+"""

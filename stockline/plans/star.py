@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stockline.functions import core as fn
 from stockline.operators.relational import once
+from stockline.plans.sqlparts import AS_OF, MOVES
 from stockline.sources.tables import Tables, latest_day
 
 FACT_COLUMNS = ["date_key", "warehouse_code", "sku", "in_qty", "out_qty", "net_qty", "in_value", "out_value"]
@@ -401,6 +402,97 @@ def warehouse_movement_job(spark: SparkSession, path: str) -> DataFrame:
     return warehouse_movement(t.products, movement_fact(t.products, t.movements, start, t.as_of), t.as_of)
 
 
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_WAREHOUSES = """
+wn AS (SELECT DISTINCT trim(warehouse) AS n FROM products WHERE warehouse IS NOT NULL AND trim(warehouse) <> ''),
+wp AS (SELECT n, CASE WHEN strpos(n, ' - ') > 0 THEN trim(substr(n, strpos(n, ' - ') + 3)) ELSE n END AS body FROM wn),
+wc AS (SELECT n, CASE WHEN starts_with(body, 'WH-') THEN trim(substr(body, 4)) ELSE body END AS c0,
+              regexp_replace(n, '[^0-9]', '', 'g') AS digits FROM wp),
+wd AS (SELECT n, CASE WHEN c0 IS NULL OR c0 = '' THEN 'Unknown' ELSE c0 END AS city, digits FROM wc),
+wb AS (SELECT n, city,
+              CASE WHEN starts_with(n, 'WH-') THEN 'WH-' || upper(substr(city, 1, 3))
+                   ELSE 'WH' || CASE WHEN digits = '' THEN '00' ELSE lpad(substr(digits, 1, 2), 2, '0') END END AS base,
+              CASE city WHEN 'Pune' THEN 'Central' WHEN 'Mumbai' THEN 'West' WHEN 'Delhi' THEN 'North'
+                        WHEN 'Bengaluru' THEN 'South' WHEN 'Chennai' THEN 'South' ELSE 'General' END AS region
+       FROM wd),
+wh AS (SELECT n AS warehouse_name, CASE WHEN rn = 1 THEN base ELSE base || '-' || CAST(rn AS VARCHAR) END AS warehouse_code,
+              city, region
+       FROM (SELECT *, row_number() OVER (PARTITION BY base ORDER BY n) AS rn FROM wb)),
+lp AS (SELECT p.sku, p.unit_price, p.current_stock, p.reorder_point, wh.warehouse_code
+       FROM products p JOIN wh ON wh.warehouse_name = trim(p.warehouse))
+"""
+
+WAREHOUSE_DIMENSION_SQL = f"WITH {_WAREHOUSES} SELECT warehouse_name, warehouse_code, city, region FROM wh"
+
+DATE_DIMENSION_SQL = f"""
+WITH {AS_OF},
+s AS (SELECT CAST(min(timezone('UTC', created_at)) AS DATE) AS d0 FROM movements),
+d AS (SELECT CAST(unnest(generate_series(d0, as_of, INTERVAL 1 DAY)) AS DATE) AS date_key FROM s, params)
+SELECT date_key, CAST(year(date_key) AS INTEGER) AS year, CAST(quarter(date_key) AS INTEGER) AS quarter,
+       CAST(month(date_key) AS INTEGER) AS month, strftime(date_key, '%b') AS month_name,
+       CAST(day(date_key) AS INTEGER) AS day_of_month, CAST(isodow(date_key) AS INTEGER) AS day_of_week,
+       CAST(strftime(date_key, '%U') AS INTEGER) AS week, isodow(date_key) IN (6, 7) AS is_weekend
+FROM d
+"""
+
+_FACT = f"""
+{AS_OF}, {MOVES}, {_WAREHOUSES},
+f AS (SELECT CAST(m.ts AS DATE) AS date_key, lp.warehouse_code, lp.sku,
+             coalesce(sum(coalesce(m.quantity, 0)) FILTER (WHERE m.type = 'IN'), 0) AS in_qty,
+             coalesce(sum(coalesce(m.quantity, 0)) FILTER (WHERE m.type = 'OUT'), 0) AS out_qty,
+             any_value(lp.unit_price) AS price
+      FROM mv m JOIN lp ON lp.sku = m.sku, params WHERE m.ts < CAST(as_of + 1 AS TIMESTAMP)
+      GROUP BY 1, 2, 3),
+fact AS (SELECT date_key, warehouse_code, sku, CAST(in_qty AS BIGINT) AS in_qty, CAST(out_qty AS BIGINT) AS out_qty,
+                CAST(in_qty - out_qty AS BIGINT) AS net_qty,
+                CAST(in_qty * coalesce(price, 0) AS DECIMAL(18,2)) AS in_value,
+                CAST(out_qty * coalesce(price, 0) AS DECIMAL(18,2)) AS out_value
+         FROM f)
+"""
+
+STAR_FULL_BUILD_SQL = f"WITH {_FACT} SELECT * FROM fact"
+
+WAREHOUSE_MOVEMENT_SQL = f"""
+WITH {_FACT}
+SELECT fact.warehouse_code, any_value(wh.warehouse_name) AS warehouse_name,
+       CAST(sum(in_qty) AS BIGINT) AS in_qty, CAST(sum(out_qty) AS BIGINT) AS out_qty, CAST(sum(net_qty) AS BIGINT) AS net_qty,
+       CAST(sum(in_value) AS DECIMAL(18,2)) AS in_value, CAST(sum(out_value) AS DECIMAL(18,2)) AS out_value
+FROM fact JOIN wh ON wh.warehouse_code = fact.warehouse_code, params
+WHERE date_key >= as_of - 29 AND date_key <= as_of
+GROUP BY fact.warehouse_code
+"""
+
+INVENTORY_DAILY_FACTS_SQL = f"""
+WITH {AS_OF}, {MOVES}, {_WAREHOUSES},
+days AS (SELECT CAST(unnest(generate_series(as_of - 29, as_of, INTERVAL 1 DAY)) AS DATE) AS d FROM params),
+net AS (SELECT m.sku, CAST(m.ts AS DATE) AS d,
+               sum(CASE WHEN m.type = 'IN' THEN coalesce(m.quantity, 0)
+                        WHEN m.type = 'OUT' THEN -coalesce(m.quantity, 0) ELSE 0 END) AS n
+        FROM mv m, params WHERE m.ts < CAST(as_of + 1 AS TIMESTAMP) GROUP BY 1, 2),
+w AS (SELECT days.d AS date_key, lp.warehouse_code, lp.sku, lp.reorder_point, lp.unit_price,
+             coalesce(lp.current_stock, 0)
+               - coalesce((SELECT sum(n) FROM net WHERE net.sku = lp.sku AND net.d > days.d), 0) AS soh
+      FROM lp, days)
+SELECT date_key, warehouse_code, sku, CAST(soh AS BIGINT) AS stock_on_hand, reorder_point,
+       CAST(soh * coalesce(unit_price, 0) AS DECIMAL(18,2)) AS inventory_value
+FROM w
+"""
+
+WAREHOUSE_ANALYTICS_SQL = f"""
+WITH {_WAREHOUSES},
+x AS (SELECT *, (current_stock <= 0 OR current_stock <= reorder_point * 10 / 100.0) AS crit FROM lp),
+g AS (SELECT warehouse_code, count(*) AS skus, CAST(coalesce(sum(current_stock), 0) AS BIGINT) AS units,
+             CAST(coalesce(sum(current_stock * coalesce(unit_price, 0)), 0) AS DECIMAL(18,2)) AS value,
+             count(*) FILTER (WHERE NOT crit AND current_stock <= reorder_point) AS low,
+             count(*) FILTER (WHERE crit) AS critical
+      FROM x GROUP BY warehouse_code)
+SELECT g.warehouse_code, wh.warehouse_name, wh.city, wh.region, skus, units, value, low, critical,
+       skus - low - critical AS in_stock
+FROM g JOIN wh ON wh.warehouse_code = g.warehouse_code
+"""
+
+
 __all__ = [
     "StarStore", "build_star", "update_star", "movement_fact", "inventory_fact", "date_dimension",
     "warehouse_dimension", "extend_dimensions", "latest_day",

@@ -75,3 +75,21 @@ def movement_ingest_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     accepted, _ = ingest_movements(read_movement_files(spark, f"{path}/movements.parquet"), t.products)
     return accepted.select(*INGEST_COLUMNS)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_WS = "'^[\\s\\pZ\\x{85}]+|[\\s\\pZ\\x{85}]+$'"
+
+MOVEMENT_INGEST_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM movements),
+p AS (SELECT DISTINCT id, sku FROM products),
+c AS (SELECT m.*, p.sku AS psku, regexp_replace(m.reference, {_WS}, '', 'g') AS ref,
+             regexp_replace(m.notes, {_WS}, '', 'g') AS nts
+      FROM m JOIN p ON p.id = m.product_id
+      WHERE m.type IN ('IN', 'OUT', 'ADJUSTMENT', 'RETURN') AND m.quantity > 0)
+SELECT id, product_id, psku AS sku, type, quantity, CASE WHEN ref <> '' THEN ref END AS reference,
+       CASE WHEN nts <> '' THEN nts END AS notes, user_id, created_at,
+       CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month
+FROM c
+"""

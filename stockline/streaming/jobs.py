@@ -344,3 +344,36 @@ def star_stream_job(spark: SparkSession, base: str) -> DataFrame:
     run_available_now(stream, f"{work}/checkpoint",
                       sink=star_sink(_products(spark, base), f"{work}/raw", f"{work}/fact_movement_daily"))
     return spark.read.parquet(f"{work}/fact_movement_daily").select(*FACT_COLUMNS)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Final results after a whole stream equal these batch statements.
+
+LIVE_KPIS_STREAM_SQL = """
+WITH m AS (SELECT DISTINCT id, product_id, type, quantity, timezone('UTC', created_at) AS ts FROM movements)
+SELECT CAST(ts AS DATE) AS day, count(*) AS movements, CAST(coalesce(sum(coalesce(quantity, 0)), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(coalesce(quantity, 0)) FILTER (WHERE type = 'IN'), 0) AS BIGINT) AS in_units,
+       CAST(coalesce(sum(coalesce(quantity, 0)) FILTER (WHERE type = 'OUT'), 0) AS BIGINT) AS out_units,
+       CAST(coalesce(sum(coalesce(quantity, 0) * p.unit_price) FILTER (WHERE type = 'OUT'), 0) AS DECIMAL(18,2))
+         AS out_value
+FROM m LEFT JOIN products p ON p.id = m.product_id
+GROUP BY CAST(ts AS DATE)
+"""
+
+DEDUPE_EVENTS_STREAM_SQL = "SELECT DISTINCT * FROM audit_log"
+
+ACTIVITY_WINDOW_STREAM_SQL = """
+WITH e AS (SELECT DISTINCT id, timezone('UTC', created_at) AS ts FROM audit_log),
+w AS (SELECT id, date_trunc('hour', ts) - to_hours(k) AS ws FROM e, range(0, 24) t(k))
+SELECT ws AS window_start, ws + INTERVAL 24 HOUR AS window_end, count(*) AS events FROM w GROUP BY ws
+"""
+
+SESSION_STREAM_SQL = """
+WITH e AS (SELECT DISTINCT id, user_id, created_at FROM audit_log WHERE user_id IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(created_at) OVER w IS NULL OR created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE
+                     THEN 1 ELSE 0 END AS st
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY created_at, id)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY created_at, id) AS sid FROM f)
+SELECT user_id, min(created_at) AS session_start, max(created_at) + INTERVAL 30 MINUTE AS session_end, count(*) AS events
+FROM g GROUP BY user_id, sid
+"""
