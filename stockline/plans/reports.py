@@ -26,8 +26,10 @@ from stockline.plans.scope import Period, has_filter, in_scope, period_movements
 from stockline.plans.sqlparts import AS_OF, MOVES
 from stockline.sources.tables import Tables
 
-IS_IN = F.col("type") == "IN"
-IS_OUT = F.col("type") == "OUT"
+
+
+def _type_is(t: str) -> Column:
+    return F.col("type") == t
 
 
 def _per_product_day(movements: DataFrame, cond: Column | None = None, types: Sequence[str] | None = None) -> DataFrame:
@@ -153,7 +155,7 @@ def movement_series(spark: SparkSession, products: DataFrame, movements: DataFra
     if warehouses or categories:
         per = per.join(in_scope(products, warehouses, categories).select(F.col("id").alias("product_id")), "product_id", "left_semi")
     daily = per.groupBy("day").agg(
-        fn.sum_long(F.when(IS_IN, F.col("qty"))).alias("qty_in"), fn.sum_long(F.when(IS_OUT, F.col("qty"))).alias("qty_out")
+        fn.sum_long(F.when(_type_is("IN"), F.col("qty"))).alias("qty_in"), fn.sum_long(F.when(_type_is("OUT"), F.col("qty"))).alias("qty_out")
     )
     return day_spine(spark, start, end).join(F.broadcast(daily), "day", "left").select(
         "day", fn.day_label("day").alias("label"),
@@ -324,8 +326,8 @@ def period_scorecard(spark: SparkSession, products: DataFrame, movements: DataFr
     per = m.select("product_id", "type", "quantity", F.explode(_tag_periods("created_at", periods)).alias("period")).groupBy(
         "period", "product_id"
     ).agg(
-        fn.sum_long(F.when(IS_IN, F.col("quantity"))).alias("qin"),
-        fn.sum_long(F.when(IS_OUT, F.col("quantity"))).alias("qout"),
+        fn.sum_long(F.when(_type_is("IN"), F.col("quantity"))).alias("qin"),
+        fn.sum_long(F.when(_type_is("OUT"), F.col("quantity"))).alias("qout"),
     )
     rows = _priced(per, in_scope(products, warehouses, categories)).groupBy("period").agg(
         fn.sum_long("qin").alias("units_in"),
@@ -363,7 +365,7 @@ def sales_scorecard(spark: SparkSession, products: DataFrame, movements: DataFra
                     warehouses: Sequence[str] = (), categories: Sequence[str] = ()) -> DataFrame:
     """Revenue, units and outbound movement count for the four periods."""
     periods = four_periods(as_of)
-    m = once(_in_periods(movements.filter(IS_OUT), "created_at", periods).select("id", "product_id", "quantity", "created_at"))
+    m = once(_in_periods(movements.filter(_type_is("OUT")), "created_at", periods).select("id", "product_id", "quantity", "created_at"))
     per = m.select("product_id", "quantity", F.explode(_tag_periods("created_at", periods)).alias("period")).groupBy(
         "period", "product_id"
     ).agg(fn.sum_long("quantity").alias("qty"), F.count(F.lit(1)).alias("rows"))
@@ -399,10 +401,10 @@ def yearly_movement(products: DataFrame, movements: DataFrame, warehouses: Seque
     """In/out quantity and value per UTC year."""
     rows = _priced_months(products, movements, None, None, warehouses, categories, True)
     return rows.groupBy(F.year("month").alias("year")).agg(
-        fn.sum_long(F.when(IS_IN, F.col("qty"))).alias("in_qty"),
-        fn.sum_long(F.when(IS_OUT, F.col("qty"))).alias("out_qty"),
-        fn.sum_money(F.when(IS_IN, _value())).alias("in_value"),
-        fn.sum_money(F.when(IS_OUT, _value())).alias("out_value"),
+        fn.sum_long(F.when(_type_is("IN"), F.col("qty"))).alias("in_qty"),
+        fn.sum_long(F.when(_type_is("OUT"), F.col("qty"))).alias("out_qty"),
+        fn.sum_money(F.when(_type_is("IN"), _value())).alias("in_value"),
+        fn.sum_money(F.when(_type_is("OUT"), _value())).alias("out_value"),
     )
 
 
@@ -418,7 +420,7 @@ def monthly_movement(spark: SparkSession, products: DataFrame, movements: DataFr
     rows = _priced_months(products, movements, fn.day_range("created_at", first, as_of), ["IN", "OUT"],
                           warehouses, categories, False)
     per = rows.groupBy("month").agg(
-        fn.sum_long(F.when(IS_IN, F.col("qty"))).alias("in_qty"), fn.sum_long(F.when(IS_OUT, F.col("qty"))).alias("out_qty")
+        fn.sum_long(F.when(_type_is("IN"), F.col("qty"))).alias("in_qty"), fn.sum_long(F.when(_type_is("OUT"), F.col("qty"))).alias("out_qty")
     )
     return month_spine(spark, first, last).join(F.broadcast(per), "month", "left").select(
         "month", fn.month_label("month").alias("label"),
