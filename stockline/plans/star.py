@@ -218,6 +218,22 @@ def warehouse_movement(products: DataFrame, fact: DataFrame, as_of: dt.date, day
 
 # ----------------------------------------------------------------- storage
 
+def write_by_day(df: DataFrame, path: str, files_per_day: int = 1, dynamic: bool = False) -> None:
+    """Write a fact partitioned by ``date_key`` with ``files_per_day`` files per day.
+
+    Rows are clustered by (day, sku bucket) over the session's shuffle
+    partitions, so the writer tasks run in parallel and each day's rows land
+    in a fixed number of files instead of one file per task per day.
+    With ``dynamic`` only the days present in ``df`` are replaced.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("sku"), F.lit(max(1, files_per_day)))
+    w = df.repartition(n, "date_key", bucket).write.mode("overwrite")
+    if dynamic:
+        w = w.option("partitionOverwriteMode", "dynamic")
+    w.partitionBy("date_key").parquet(path)
+
+
 class StarStore:
     """Versioned star schema under one root folder.
 
@@ -229,9 +245,10 @@ class StarStore:
     TABLES = ["dim_date", "dim_warehouse", "dim_product", "dim_supplier",
               "fact_movement_daily", "fact_inventory_daily", "etl_state"]
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, files_per_day: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.files_per_day = files_per_day
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -268,17 +285,16 @@ class StarStore:
     def write_full(self, tables: dict[str, DataFrame]) -> str:
         version = "v-" + uuid.uuid4().hex
         for name, df in tables.items():
-            w = df.write.mode("overwrite")
             if name.startswith("fact_"):
-                w = w.partitionBy("date_key")
-            w.parquet(self.path(name, version))
+                write_by_day(df, self.path(name, version), self.files_per_day, dynamic=False)
+            else:
+                df.write.mode("overwrite").parquet(self.path(name, version))
         self._flip(version)
         return version
 
     def overwrite_days(self, table: str, df: DataFrame) -> None:
         """Replace only the ``date_key`` partitions present in ``df``."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date_key").parquet(self.path(table)))
+        write_by_day(df, self.path(table), self.files_per_day, dynamic=True)
 
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table))

@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stockline.functions import core as fn
 from stockline.operators.ledger_fold import fold_arrays
-from stockline.plans.star import movement_fact
+from stockline.plans.star import movement_fact, write_by_day
 from stockline.sources.ingest import append_movements, ingest_movements
 from stockline.sources.tables import SCHEMAS
 
@@ -255,8 +255,7 @@ def star_sink(products: DataFrame, raw_store: str, fact_path: str) -> Callable[[
             fn.utc_date("created_at").isin(days)
         )
         facts = movement_fact(products, stored, None, max(days))
-        (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date_key").parquet(fact_path))
+        write_by_day(facts, fact_path, dynamic=True)
         rows.unpersist()
     return write
 
