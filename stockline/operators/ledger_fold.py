@@ -1,12 +1,17 @@
 """Ordered stock-balance fold with rejection of overselling.
 
 The balance of a product after a movement depends on which earlier
-movements were accepted, so it is not a prefix sum.  ``fold_group`` folds one
-product's rows (sorted by id) with numpy: while no outbound movement would
-drive the balance negative, a whole run of rows is one vectorised cumulative
-sum; at the first movement that would, that row is rejected and the fold
-resumes after it.  After many rejections in one group it finishes with a
-plain loop, which is linear.
+movements were accepted, so it is not a prefix sum.  ``fold_arrays`` folds
+one product's rows (sorted by id) with numpy: while no outbound movement
+would drive the balance negative, a whole run of rows is one vectorised
+cumulative sum; at the first movement that would, that row is rejected and
+the fold resumes after it.  After many rejections in one product it
+finishes with a plain loop, which is linear.
+
+``fold_bucket`` handles many products per call (one Spark group per hash
+bucket of products): all products are folded at once with a grouped
+cumulative sum, and only products that actually reject something are
+re-folded one by one.
 """
 
 from __future__ import annotations
@@ -57,20 +62,37 @@ def fold_arrays(opening: int, signed: np.ndarray, is_out: np.ndarray, valid: np.
     return accepted, balance
 
 
-def fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """applyInPandas kernel: one product's rows with its opening balance."""
-    pdf = pdf.sort_values("id", kind="stable")
+def fold_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+    """applyInPandas kernel: the rows of one bucket of products, each with its opening balance."""
+    pdf = pdf.sort_values(["product_id", "id"], kind="stable").reset_index(drop=True)
+    pid = pdf["product_id"].to_numpy(dtype=np.int64)
     valid = pdf["valid"].to_numpy(dtype=bool)
     qty = pdf["quantity"].fillna(0).to_numpy(dtype=np.int64)
-    is_out = (pdf["type"].to_numpy(dtype=object) == "OUT")
+    is_out = pdf["type"].to_numpy(dtype=object) == "OUT"
     signed = np.where(valid, np.where(is_out, -qty, qty), 0).astype(np.int64)
-    opening = int(pdf["opening"].iloc[0]) if len(pdf) else 0
-    accepted, balance = fold_arrays(opening, signed, is_out, valid)
+    opening = pdf["opening"].to_numpy(dtype=np.int64)
+
+    balance = pd.Series(signed).groupby(pid).cumsum().to_numpy(dtype=np.int64) + opening
+    accepted = valid.copy()
+    bad = is_out & valid & (balance < 0)
+    if bad.any():
+        starts = np.flatnonzero(np.r_[True, pid[1:] != pid[:-1]])
+        ends = np.r_[starts[1:], len(pid)]
+        group_bad = np.add.reduceat(bad.astype(np.int64), starts) > 0
+        for a, b in zip(starts[group_bad], ends[group_bad]):
+            acc, bal = fold_arrays(int(opening[a]), signed[a:b], is_out[a:b], valid[a:b])
+            accepted[a:b] = acc
+            balance[a:b] = bal
     reason = np.where(~valid, "invalid", np.where(accepted, None, "negative_balance"))
     return pd.DataFrame({
         "id": pdf["id"].to_numpy(dtype=np.int64),
-        "product_id": pdf["product_id"].to_numpy(dtype=np.int64),
+        "product_id": pid,
         "accepted": accepted & valid,
         "reason": reason,
         "balance_after": balance,
     })
+
+
+def fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """applyInPandas kernel for a single product (same rules as ``fold_bucket``)."""
+    return fold_bucket(pdf)

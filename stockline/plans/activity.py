@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockline.operators.relational import once, top_k
+from stockline.operators.sessions import sessionize
 from stockline.sources.tables import Tables
 
 
@@ -39,20 +40,13 @@ def sessions(audit_log: DataFrame, as_of: dt.datetime, idle_hours: float = 24, u
     ))
     if user_id is not None:
         ev = ev.filter(F.col("user_id") == user_id)
-    w = Window.partitionBy("user_id").orderBy("created_at", "id")
-    prev_ts = F.lag("created_at").over(w)
-    prev_action = F.lag("action").over(w)
-    gap = F.unix_micros(F.col("created_at")) - F.unix_micros(prev_ts)
-    starts = prev_ts.isNull() | (gap > F.lit(int(idle_hours * 3600 * 1_000_000))) | (prev_action == "logout")
-    ev = ev.withColumn("_start", starts.cast("int")).withColumn(
-        "_sid", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    return ev.groupBy("user_id", "_sid").agg(
+    ev = sessionize(ev, "user_id", "created_at", "id", idle_hours * 3600, F.col("action") == "logout")
+    return ev.groupBy("user_id", "session").agg(
         F.min("created_at").alias("login_at"),
         F.max("created_at").alias("last_activity"),
         F.count(F.lit(1)).alias("events"),
         F.max_by("action", F.struct("created_at", "id")).alias("_last_action"),
-    ).drop("_sid")
+    ).drop("session")
 
 
 def active_sessions(audit_log: DataFrame, as_of: dt.datetime, idle_hours: float = 24,
@@ -113,7 +107,7 @@ def activity_count_job(spark: SparkSession, path: str) -> DataFrame:
     return activity_count(a, latest_event(a))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- results stated in DuckDB SQL
 
 ACTIVITY_COUNT_SQL = """
 WITH a AS (SELECT max(created_at) AS t FROM audit_log)

@@ -213,7 +213,7 @@ def anomaly_portfolio_job(spark: SparkSession, path: str) -> DataFrame:
     return anomaly_portfolio(t.products, h)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- results stated in DuckDB SQL
 
 _STATS = _history_sql(120) + """,
 st AS (SELECT product_id, count(*) AS n, sum(y) AS s1, avg(y) AS mu, stddev_pop(y) AS sd FROM h GROUP BY product_id),

@@ -415,7 +415,7 @@ def dashboard_bundle_job(spark: SparkSession, path: str) -> DataFrame:
     return bundle_as_rows(dashboard_bundle(spark, t.products, t.suppliers, t.movements, t.as_of))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- results stated in DuckDB SQL
 
 
 DASHBOARD_KPIS_SQL = f"""

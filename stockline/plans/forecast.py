@@ -39,8 +39,8 @@ def _history_sizes(history: DataFrame) -> DataFrame:
     return history.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def moving_average(history: DataFrame, horizon: int = 90) -> DataFrame:
-    """Moving-average forecast with a 95 % band for every product with history."""
+def moving_average_stats(history: DataFrame) -> DataFrame:
+    """Per product: last day, baseline, band sigma and slope of the moving-average model."""
     w_all = Window.partitionBy("product_id")
     h = history.withColumn("n", F.count(F.lit(1)).over(w_all)).withColumn(
         "rd", F.row_number().over(Window.partitionBy("product_id").orderBy(F.col("day").desc()))
@@ -57,23 +57,47 @@ def moving_average(history: DataFrame, horizon: int = 90) -> DataFrame:
     )
     sigma = F.when(F.col("n") == 1, F.greatest(F.col("baseline") * 0.1, F.lit(1.0))).otherwise(F.col("_sd"))
     slope = (F.col("_s_last") - F.col("_v1")) / F.col("n")
-    rows = stats.select(
-        "product_id", "last_day", "baseline", sigma.alias("_sigma"), slope.alias("_slope"),
-        F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("step"),
-    )
-    yhat = F.greatest(F.lit(0.0), F.col("baseline") + F.col("_slope") * F.col("step"))
+    return stats.select("product_id", "last_day", "baseline", sigma.alias("sigma"), slope.alias("slope"))
+
+
+def moving_average(history: DataFrame, horizon: int = 90) -> DataFrame:
+    """Moving-average forecast with a 95 % band for every product with history."""
+    rows = moving_average_stats(history).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))))
+    yhat = F.greatest(F.lit(0.0), F.col("baseline") + F.col("slope") * F.col("step"))
     return rows.select(
         "product_id",
         F.col("step").cast("int"),
         F.date_add("last_day", F.col("step")).alias("ds"),
         yhat.alias("yhat"),
-        F.greatest(F.lit(0.0), yhat - 1.96 * F.col("_sigma")).alias("lower"),
-        (yhat + 1.96 * F.col("_sigma")).alias("upper"),
+        F.greatest(F.lit(0.0), yhat - 1.96 * F.col("sigma")).alias("lower"),
+        (yhat + 1.96 * F.col("sigma")).alias("upper"),
         "baseline",
         F.lit(78.0).alias("accuracy"),
     )
 
 
+def moving_average_cache_rows(history: DataFrame, run_id: str, generated_at: dt.datetime, horizon: int) -> DataFrame:
+    """Forecast-cache rows of a moving-average run, built per product without
+    exploding the horizon: the points are generated inside the row."""
+    st = moving_average_stats(history)
+
+    def point(k):
+        yhat = F.greatest(F.lit(0.0), st["baseline"] + st["slope"] * k)
+        return F.struct(
+            k.cast("int").alias("step"), F.date_add(st["last_day"], k.cast("int")).cast("string").alias("ds"),
+            yhat.alias("yhat"), F.greatest(F.lit(0.0), yhat - 1.96 * st["sigma"]).alias("lower"),
+            (yhat + 1.96 * st["sigma"]).alias("upper"),
+        )
+
+    points = F.transform(F.sequence(F.lit(1), F.lit(int(horizon))), point)
+    return st.select(
+        F.lit(run_id).alias("run_id"), "product_id", F.lit("moving_average").alias("model"),
+        F.lit(int(horizon)).alias("horizon"), F.lit(78.0).alias("accuracy"),
+        F.to_json(F.struct(F.col("baseline"), F.lit(78.0).alias("accuracy"), points.alias("points"))).alias("payload"),
+        F.lit(generated_at).alias("generated_at"),
+    )
+
+
 def _model_or_average(history: DataFrame, horizon: int, min_points: int, kernel) -> DataFrame:
     sizes = _history_sizes(history)
     short = history.join(sizes.filter(F.col("n") < min_points).select("product_id"), "product_id", "left_semi")
@@ -200,6 +224,31 @@ def forecast_headline(portfolio: DataFrame, surge_pct: float = 8) -> DataFrame:
     ).select("total_units", F.col("_r.sku").alias("recommended_sku"), F.col("_r.delta_pct").alias("recommended_delta"))
 
 
+def forecast_backtest(history: DataFrame, as_of: dt.date, holdout_days: int = 14, model: str = "moving_average",
+                      horizon: int = 90) -> DataFrame:
+    """Held-out accuracy per product: fit on the history before the last
+    ``holdout_days`` days, forecast, and compare with the days actually moved.
+
+    Only days with movements are compared (the history has no zero rows).
+    accuracy = clamp(100 - 100 x MAE / max(mean actual, 1), 0, 100).
+    """
+    cut = as_of - dt.timedelta(days=holdout_days - 1)
+    train = history.filter(F.col("day") < F.lit(cut))
+    test = history.filter(F.col("day") >= F.lit(cut)).select("product_id", F.col("day").alias("ds"), "y")
+    pred = MODELS[model](train, horizon).select("product_id", "ds", "yhat")
+    j = test.join(pred, ["product_id", "ds"])
+    per = j.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("mae"),
+        F.avg(F.col("y").cast("double")).alias("_mean"),
+    )
+    acc = 100 - 100 * F.col("mae") / F.greatest(F.col("_mean"), F.lit(1.0))
+    return per.select(
+        "product_id", F.lit(model).alias("model"), F.col("days").cast("long"), "mae",
+        F.bround(F.least(F.lit(100.0), F.greatest(F.lit(0.0), acc)), 2).alias("accuracy"),
+    )
+
+
 # ------------------------------------------------------------------- jobs
 
 def _hist(spark, path, days=180):
@@ -237,12 +286,17 @@ def forecast_portfolio_job(spark: SparkSession, path: str) -> DataFrame:
     return forecast_portfolio(t.products, moving_average(h, 30), 30)
 
 
+def forecast_backtest_job(spark: SparkSession, path: str) -> DataFrame:
+    t, h = _hist(spark, path)
+    return forecast_backtest(h, t.as_of)
+
+
 def forecast_headline_job(spark: SparkSession, path: str) -> DataFrame:
     t, h = _hist(spark, path)
     return forecast_headline(forecast_portfolio(t.products, moving_average(h, 30), 30))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- results stated in DuckDB SQL
 
 def _history_sql(days: int) -> str:
     return f"""

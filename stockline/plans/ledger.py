@@ -2,7 +2,8 @@
 rejecting invalid rows and any outbound movement that would oversell.
 
 Row checks are native Spark (``movement_checks``).  The ordered fold runs
-per product in ``applyInPandas`` (see ``operators.ledger_fold``).  To keep a
+in ``applyInPandas`` over hash buckets of products (see
+``operators.ledger_fold``).  To keep a
 product with a huge history from landing whole in one Python worker, the id
 range can be cut into ``slices``: each slice is folded for all products in
 parallel, starting from the balances the previous slice ended with, so a
@@ -12,10 +13,12 @@ are checkpointed, which also cuts the lineage.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockline.operators.ledger_fold import FOLD_SCHEMA, fold_group
+from stockline.operators.ledger_fold import FOLD_SCHEMA, fold_bucket
 from stockline.plans.quality import movement_checks
 from stockline.sources.tables import Tables, require_checkpoint_dir
 
@@ -27,8 +30,11 @@ def _opening(products: DataFrame) -> DataFrame:
 
 
 def _fold(rows: DataFrame, balances: DataFrame) -> DataFrame:
-    r = rows.join(balances, "product_id")
-    return r.groupBy("product_id").applyInPandas(fold_group, FOLD_SCHEMA)
+    """Fold every product's rows; products are grouped into hash buckets so one
+    Python call folds many products with a grouped cumulative sum."""
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    r = rows.join(balances, "product_id").withColumn("_bucket", F.pmod(F.xxhash64("product_id"), F.lit(n)))
+    return r.groupBy("_bucket").applyInPandas(fold_bucket, FOLD_SCHEMA)
 
 
 def stock_ledger(movements: DataFrame, products: DataFrame, slices: int = 1) -> DataFrame:
@@ -104,6 +110,28 @@ def ledger_effects(decisions: DataFrame, movements: DataFrame, products: DataFra
     return {"stock": stock, "audit": audit, "rejected": rejected}
 
 
+# Rows per slice of the ledger fold: above this the id range is folded in
+# consecutive slices, so one worker never holds more than a slice of a product.
+SLICE_ROWS = 20_000_000
+
+
+def slices_for(movements: DataFrame, slice_rows: int = SLICE_ROWS) -> int:
+    """Number of id slices for a movement table (a metadata-only row count)."""
+    return max(1, math.ceil(movements.count() / slice_rows))
+
+
 def stock_ledger_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    return stock_ledger(t.movements, t.products)
+    return stock_ledger(t.movements, t.products, slices_for(t.movements))
+
+
+def ledger_audit_events_job(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    decisions = stock_ledger(t.movements, t.products, slices_for(t.movements))
+    return ledger_effects(decisions, t.movements, t.products)["audit"]
+
+
+def ledger_final_stock_job(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    decisions = stock_ledger(t.movements, t.products, slices_for(t.movements))
+    return ledger_effects(decisions, t.movements, t.products)["stock"]

@@ -201,7 +201,7 @@ def table_reconcile_counts_job(spark: SparkSession, path: str) -> DataFrame:
     return table_reconcile_counts(Tables(spark, path))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- results stated in DuckDB SQL
 
 VALIDATE_MOVEMENTS_SQL = """
 WITH m AS (SELECT DISTINCT id, product_id, type, quantity FROM movements),

@@ -812,7 +812,7 @@ def report_bundle_job(spark, path):
     return bundle_as_rows(report_bundle(spark, t.products, t.suppliers, t.movements, t.purchase_orders, t.as_of))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- results stated in DuckDB SQL
 # Default parameters: no warehouse or category filter, no period.
 
 CATEGORY_BREAKDOWN_SQL = """

@@ -418,7 +418,7 @@ def warehouse_movement_job(spark: SparkSession, path: str) -> DataFrame:
     return warehouse_movement(t.products, movement_fact(t.products, t.movements, start, t.as_of), t.as_of)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- results stated in DuckDB SQL
 
 _WAREHOUSES = """
 wn AS (SELECT DISTINCT trim(warehouse) AS n FROM products WHERE warehouse IS NOT NULL AND trim(warehouse) <> ''),

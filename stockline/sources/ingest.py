@@ -77,7 +77,7 @@ def movement_ingest_job(spark: SparkSession, path: str) -> DataFrame:
     return accepted.select(*INGEST_COLUMNS)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- results stated in DuckDB SQL
 
 _WS = "'^[\\s\\pZ\\x{85}]+|[\\s\\pZ\\x{85}]+$'"
 

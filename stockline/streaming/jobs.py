@@ -147,7 +147,10 @@ NO_PRODUCT = -(2 ** 63)
 
 
 def _ledger_state_fn(key, batches, state: GroupState):
-    rows = pd.concat(list(batches), ignore_index=True)
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
     if state.exists:
         balance, last_id, known = state.get
     else:
@@ -345,7 +348,7 @@ def star_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{work}/fact_movement_daily").select(*FACT_COLUMNS)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- results stated in DuckDB SQL
 # Final results after a whole stream equal these batch statements.
 
 LIVE_KPIS_STREAM_SQL = """

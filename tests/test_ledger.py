@@ -79,3 +79,20 @@ def test_ledger_stream_equals_batch_across_restarts(spark, data_dir):
             stream = jobs.ledger_stream(jobs.file_stream(spark, f"{src}/*", "movements"), products)
             jobs.run_available_now(stream, f"{work}/checkpoint", sink=jobs.ledger_sink(f"{work}/out"))
     assert as_map(jobs.ledger_result(spark, f"{work}/out")) == as_map(ledger.stock_ledger(t.movements, products))
+
+
+def test_ledger_effects(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    decisions = ledger.stock_ledger(t.movements, t.products)
+    effects = ledger.ledger_effects(decisions, t.movements, t.products)
+    m = t.movements.toPandas()
+    expected = brute_force(m, t.products.toPandas())
+    assert effects["audit"].count() == sum(1 for v in expected.values() if v[0])
+    assert effects["rejected"].count() == sum(1 for v in expected.values() if not v[0])
+    final = {int(p): (int(s) if pd.notna(s) else None) for p, s in t.products.toPandas()[["id", "current_stock"]].values}
+    owner = dict(zip(m["id"], m["product_id"]))
+    for mid in sorted(expected):
+        if expected[mid][2] is not None:
+            final[int(owner[mid])] = expected[mid][2]
+    stock = {r["product_id"]: r["current_stock"] for r in effects["stock"].collect()}
+    assert stock == final

@@ -166,3 +166,21 @@ def test_isolation_scores_rank_outlier_highest():
     x = np.array(pattern(60, spike_at=30), dtype=float)
     s = models.isolation_scores(x)
     assert int(np.argmax(s)) == 30
+
+
+def test_backtest_perfect_on_a_constant_series(spark):
+    import datetime as dt
+
+    h = history(spark, [20] * 40, start=dt.date(2024, 1, 1))
+    r = forecast.forecast_backtest(h, dt.date(2024, 2, 9), holdout_days=14).first()
+    assert r["days"] == 14 and r["mae"] == pytest.approx(0) and r["accuracy"] == pytest.approx(100)
+
+
+def test_backtest_held_out_error_matches_hand_count(spark):
+    import datetime as dt
+
+    values = [10] * 20 + [16] * 14
+    h = history(spark, values, start=dt.date(2024, 1, 1))
+    r = forecast.forecast_backtest(h, dt.date(2024, 2, 3), holdout_days=14).first()
+    # fit on twenty 10s: flat forecast 10, held-out actual 16 -> MAE 6, accuracy 100 - 600/16
+    assert r["mae"] == pytest.approx(6) and r["accuracy"] == pytest.approx(62.5)
