@@ -4,8 +4,8 @@ daily movement facts and trailing daily inventory facts.
 The facts are pure functions of the operational tables (``movement_fact``,
 ``inventory_fact``) so the same code serves the full build, the incremental
 build, the streaming build and the read-side panels.  ``StarStore`` owns the
-storage: a full build writes a new version folder and then flips one pointer
-file, so every table of a build becomes visible at once or not at all; an
+storage: a full build writes a new version folder and then adds one commit
+marker, so every table of a build becomes visible at once or not at all; an
 incremental build overwrites only the affected ``date_key`` partitions of
 the current version and stores the new watermark last, so a run stopped
 half-way is simply run again.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -238,7 +239,7 @@ class StarStore:
     """Versioned star schema under one root folder.
 
     ``<root>/v-<id>/<table>`` holds the tables of one full build and
-    ``<root>/_current`` names the live version.  Paths go through the Hadoop
+    the newest marker file in ``<root>/_commits`` names the live version.  Paths go through the Hadoop
     FileSystem API, so the root may be any cluster file system.
     """
 
@@ -254,27 +255,20 @@ class StarStore:
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def current(self) -> str | None:
-        p = self._Path(self.root + "/_current")
+        """The live version: the newest commit marker under ``_commits``."""
+        p = self._Path(self.root + "/_commits")
         if not self._fs.exists(p):
             return None
-        stream = self._fs.open(p)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            return reader.readLine()
-        finally:
-            stream.close()
-
-    def _flip(self, version: str) -> None:
-        tmp = self._Path(f"{self.root}/_current.{uuid.uuid4().hex}")
-        out = self._fs.create(tmp, True)
-        out.write(bytearray(version.encode("utf-8")))
-        out.close()
-        target = self._Path(self.root + "/_current")
-        if self._fs.exists(target):
-            self._fs.delete(target, False)
-        self._fs.rename(tmp, target)
+        names = [st.getPath().getName() for st in self._fs.listStatus(p)]
+        names = [n for n in names if "." in n and not n.startswith(".")]
+        if not names:
+            return None
+        return max(names).split(".", 1)[1]
+
+    def _commit(self, version: str) -> None:
+        """Make ``version`` live by creating one new marker file (nothing is renamed or removed)."""
+        marker = self._Path(f"{self.root}/_commits/{time.time_ns():020d}.{version}")
+        self._fs.create(marker, False).close()
 
     def path(self, table: str, version: str | None = None) -> str:
         return f"{self.root}/{version or self.current()}/{table}"
@@ -289,7 +283,7 @@ class StarStore:
                 write_by_day(df, self.path(name, version), self.files_per_day, dynamic=False)
             else:
                 df.write.mode("overwrite").parquet(self.path(name, version))
-        self._flip(version)
+        self._commit(version)
         return version
 
     def overwrite_days(self, table: str, df: DataFrame) -> None:
