@@ -16,8 +16,11 @@ re-folded one by one.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 
 FOLD_SCHEMA = "id long, product_id long, accepted boolean, reason string, balance_after long"
 
@@ -96,3 +99,43 @@ def fold_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
 def fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
     """applyInPandas kernel for a single product (same rules as ``fold_bucket``)."""
     return fold_bucket(pdf)
+
+
+def ledger_state_step(key, batches, state):
+    """applyInPandasWithState step: decide a product's new rows in id order,
+    skipping ids not above the last decided one; state = (balance, last id, known)."""
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    if state.exists:
+        balance, last_id, known = state.get
+    else:
+        opening = rows["opening"].dropna()
+        known = bool(len(opening))
+        balance, last_id = (int(opening.iloc[0]) if known else 0), None
+    rows = rows.sort_values("id", kind="stable").drop_duplicates("id")
+    if last_id is not None:
+        rows = rows[rows["id"] > last_id]
+    if len(rows) == 0:
+        return
+    pid = rows["product_id"]
+    valid = rows["valid"].to_numpy(dtype=bool) & known
+    qty = rows["quantity"].fillna(0).to_numpy(dtype=np.int64)
+    is_out = rows["type"].to_numpy(dtype=object) == "OUT"
+    signed = np.where(valid, np.where(is_out, -qty, qty), 0).astype(np.int64)
+    accepted, bal = fold_arrays(balance, signed, is_out, valid)
+    out = pd.DataFrame({
+        "id": rows["id"].to_numpy(dtype=np.int64),
+        "product_id": pid.astype("Int64"),
+        "accepted": accepted & valid,
+        "reason": np.where(~valid, "invalid", np.where(accepted, None, "negative_balance")),
+        "balance_after": pd.array(bal if known else [None] * len(bal), dtype="Int64"),
+    })
+    state.update((int(bal[-1]) if known else 0, int(rows["id"].max()), known))
+    yield out
+
+
+# Ship these kernels to Python workers by value, so workers need numpy and
+# pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

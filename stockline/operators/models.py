@@ -20,9 +20,11 @@ pandas are used:
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 
 FORECAST_SCHEMA = ("product_id long, step int, ds date, yhat double, lower double, upper double, "
                    "baseline double, accuracy double")
@@ -31,6 +33,18 @@ FOREST_SCHEMA = "product_id long, day date, flagged boolean, score double"
 Z95 = 1.96
 
 
+def per_product(kernel, empty_schema_columns: list[str]):
+    """Wrap a one-product kernel so one Python call serves a whole hash bucket
+    of products (Spark groups by bucket; pandas splits the bucket by product)."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [kernel(g) for _, g in pdf.groupby("product_id", sort=False)]
+        parts = [p for p in parts if len(p)]
+        if not parts:
+            return pd.DataFrame({c: [] for c in empty_schema_columns})
+        return pd.concat(parts, ignore_index=True)
+    return run
+
+
 def accuracy(y: np.ndarray, fitted: np.ndarray) -> float:
     """100 - 100 x mean absolute in-sample error / max(mean, 1), clamped to 0..99.5, 2 places."""
     mae = float(np.mean(np.abs(y - fitted))) if len(y) else 0.0
@@ -146,29 +160,37 @@ def _avg_path(m: float) -> float:
 
 
 def isolation_scores(x: np.ndarray, trees: int = 80, seed: int = 42, max_samples: int = 256) -> np.ndarray:
-    """Anomaly score in (0, 1] of every value; higher is more isolated."""
+    """Anomaly score in (0, 1] of every value; higher is more isolated.
+
+    In one dimension every tree node holds a contiguous range of the sorted
+    subsample and of the sorted values, so a split is two binary searches and
+    a tree is grown with an explicit stack instead of recursion.
+    """
     n = len(x)
     psi = min(max_samples, n)
     limit = math.ceil(math.log2(max(psi, 2)))
     rng = np.random.default_rng(seed)
+    order = np.argsort(x, kind="stable")
+    xs = x[order]
     depth = np.zeros(n)
-
-    def grow(sample: np.ndarray, idx: np.ndarray, level: int):
-        if len(idx) == 0:
-            return
-        if level >= limit or len(sample) <= 1 or sample.min() == sample.max():
-            depth[idx] += level + _avg_path(len(sample))
-            return
-        split = rng.uniform(sample.min(), sample.max())
-        left = x[idx] < split
-        grow(sample[sample < split], idx[left], level + 1)
-        grow(sample[sample >= split], idx[~left], level + 1)
-
-    everyone = np.arange(n)
     for _ in range(trees):
-        sample = x[rng.choice(n, size=psi, replace=False)]
-        grow(sample, everyone, 0)
-    mean_depth = depth / trees
+        sample = np.sort(x[rng.choice(n, size=psi, replace=False)])
+        stack = [(0, psi, 0, n, 0)]
+        while stack:
+            a, b, c, d, level = stack.pop()
+            if c >= d:
+                continue
+            m = b - a
+            if level >= limit or m <= 1 or sample[a] == sample[b - 1]:
+                depth[c:d] += level + _avg_path(m)
+                continue
+            split = rng.uniform(sample[a], sample[b - 1])
+            k = a + int(np.searchsorted(sample[a:b], split, side="left"))
+            j = c + int(np.searchsorted(xs[c:d], split, side="left"))
+            stack.append((k, b, j, d, level + 1))
+            stack.append((a, k, c, j, level + 1))
+    mean_depth = np.empty(n)
+    mean_depth[order] = depth / trees
     return np.power(2.0, -mean_depth / _avg_path(psi))
 
 
@@ -189,3 +211,8 @@ def forest_flags(pdf: pd.DataFrame, contamination: float, trees: int = 80, seed:
         "flagged": decision < 0,
         "score": decision,
     })
+
+
+# Ship these kernels to Python workers by value, so workers need numpy and
+# pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

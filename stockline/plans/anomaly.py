@@ -10,6 +10,7 @@ forest runs per product in ``applyInPandas``.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -89,9 +90,13 @@ def anomaly_forest(history: DataFrame, contamination: float = 0.05, threshold: f
     for short series and for series where the forest flags nothing."""
     scored = _scored(history)
     long = scored.filter(F.col("n") >= min_points)
-    flags = long.select("product_id", "day", "y").groupBy("product_id").applyInPandas(
-        lambda pdf: models.forest_flags(pdf, contamination), models.FOREST_SCHEMA
-    ).filter("flagged")
+    n = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    run = models.per_product(functools.partial(models.forest_flags, contamination=contamination),
+                             ["product_id", "day", "flagged", "score"])
+    # an explicit repartition keeps the buckets apart (little data, much compute per product)
+    flags = long.select("product_id", "day", "y").withColumn(
+        "_bucket", F.pmod(F.xxhash64("product_id"), F.lit(n))
+    ).repartition(n, "_bucket").groupBy("_bucket").applyInPandas(run, models.FOREST_SCHEMA).filter("flagged")
     f = long.join(flags, ["product_id", "day"])
     kind, zr = _describe(F.col("_z"))
     f = f.select(

@@ -11,6 +11,7 @@ with too short a history use the moving average, exactly.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -102,9 +103,13 @@ def _model_or_average(history: DataFrame, horizon: int, min_points: int, kernel)
     sizes = _history_sizes(history)
     short = history.join(sizes.filter(F.col("n") < min_points).select("product_id"), "product_id", "left_semi")
     long = history.join(sizes.filter(F.col("n") >= min_points).select("product_id"), "product_id", "left_semi")
-    fitted = long.select("product_id", "day", "y").groupBy("product_id").applyInPandas(
-        lambda pdf: kernel(pdf, horizon), models.FORECAST_SCHEMA
-    )
+    n = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    run = models.per_product(functools.partial(kernel, horizon=horizon), FORECAST_COLUMNS)
+    # an explicit repartition keeps the buckets apart: the fits are compute-heavy on little data,
+    # which adaptive execution would otherwise coalesce into a single task
+    fitted = long.select("product_id", "day", "y").withColumn(
+        "_bucket", F.pmod(F.xxhash64("product_id"), F.lit(n))
+    ).repartition(n, "_bucket").groupBy("_bucket").applyInPandas(run, models.FORECAST_SCHEMA)
     return moving_average(short, horizon).unionByName(fitted)
 
 

@@ -34,7 +34,7 @@ def _fold(rows: DataFrame, balances: DataFrame) -> DataFrame:
     Python call folds many products with a grouped cumulative sum."""
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     r = rows.join(balances, "product_id").withColumn("_bucket", F.pmod(F.xxhash64("product_id"), F.lit(n)))
-    return r.groupBy("_bucket").applyInPandas(fold_bucket, FOLD_SCHEMA)
+    return r.repartition(n, "_bucket").groupBy("_bucket").applyInPandas(fold_bucket, FOLD_SCHEMA)
 
 
 def stock_ledger(movements: DataFrame, products: DataFrame, slices: int = 1) -> DataFrame:

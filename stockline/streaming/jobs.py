@@ -15,15 +15,13 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stockline.functions import core as fn
-from stockline.operators.ledger_fold import fold_arrays
+from stockline.operators.ledger_fold import ledger_state_step
 from stockline.plans.star import movement_fact, write_by_day
 from stockline.sources.ingest import append_movements, ingest_movements
 from stockline.sources.tables import SCHEMAS
@@ -146,39 +144,6 @@ LEDGER_OUT = "id long, product_id long, accepted boolean, reason string, balance
 NO_PRODUCT = -(2 ** 63)
 
 
-def _ledger_state_fn(key, batches, state: GroupState):
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    if state.exists:
-        balance, last_id, known = state.get
-    else:
-        opening = rows["opening"].dropna()
-        known = bool(len(opening))
-        balance, last_id = (int(opening.iloc[0]) if known else 0), None
-    rows = rows.sort_values("id", kind="stable").drop_duplicates("id")
-    if last_id is not None:
-        rows = rows[rows["id"] > last_id]
-    if len(rows) == 0:
-        return
-    pid = rows["product_id"]
-    valid = rows["valid"].to_numpy(dtype=bool) & known
-    qty = rows["quantity"].fillna(0).to_numpy(dtype=np.int64)
-    is_out = rows["type"].to_numpy(dtype=object) == "OUT"
-    signed = np.where(valid, np.where(is_out, -qty, qty), 0).astype(np.int64)
-    accepted, bal = fold_arrays(balance, signed, is_out, valid)
-    out = pd.DataFrame({
-        "id": rows["id"].to_numpy(dtype=np.int64),
-        "product_id": pid.astype("Int64"),
-        "accepted": accepted & valid,
-        "reason": np.where(~valid, "invalid", np.where(accepted, None, "negative_balance")),
-        "balance_after": pd.array(bal if known else [None] * len(bal), dtype="Int64"),
-    })
-    state.update((int(bal[-1]) if known else 0, int(rows["id"].max()), known))
-    yield out
-
-
 def ledger_stream(movements: DataFrame, products: DataFrame) -> DataFrame:
     """Stock ledger over a movement stream: one balance per product in state.
 
@@ -198,7 +163,7 @@ def ledger_stream(movements: DataFrame, products: DataFrame) -> DataFrame:
         "valid", F.coalesce(valid, F.lit(False))
     ).withColumn("_key", F.coalesce(F.col("product_id"), F.lit(NO_PRODUCT)))
     return m.groupBy("_key").applyInPandasWithState(
-        _ledger_state_fn, LEDGER_OUT, LEDGER_STATE, "append", GroupStateTimeout.NoTimeout
+        ledger_state_step, LEDGER_OUT, LEDGER_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
