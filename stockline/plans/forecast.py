@@ -195,12 +195,16 @@ PAYLOAD_SCHEMA = ("struct<baseline: double, accuracy: double, "
 
 
 def recent_forecasts(cache: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` newest cached runs per product with baseline and first step read back from JSON."""
+    """The ``n`` newest cached runs per product with baseline and first step read back from JSON.
+
+    Only the kept runs are parsed, and only the two fields needed are
+    extracted by JSON path rather than decoding whole payloads.
+    """
     top = top_n_per_group(cache, ["product_id"], n, [F.col("generated_at").desc(), F.col("cache_id").desc()], "position")
-    p = F.from_json("payload", PAYLOAD_SCHEMA)
     return top.select(
         "product_id", "position", "model", F.col("horizon").cast("int"), "accuracy", "generated_at",
-        p["baseline"].alias("baseline"), F.try_element_at(p["points"], F.lit(1))["yhat"].alias("first_yhat"),
+        F.get_json_object("payload", "$.baseline").cast("double").alias("baseline"),
+        F.get_json_object("payload", "$.points[0].yhat").cast("double").alias("first_yhat"),
     )
 
 
