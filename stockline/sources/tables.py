@@ -158,8 +158,10 @@ def latest_day(movements: DataFrame) -> dt.date:
 def require_checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or keep streaming state write there; the folder is
-    set by whoever runs the cluster, never chosen by this library.
+    Jobs that cut lineage or keep streaming state write there; on a cluster
+    the folder is set by whoever runs it, never chosen by this library.  A
+    single-machine session (``local`` master) without one gets a fresh
+    folder of its own, since there every task sees the same disk.
     """
     d = spark.sparkContext.getCheckpointDir()
     if d:
@@ -168,4 +170,9 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return spark.sparkContext.getCheckpointDir()
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockline-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder of the cluster")
