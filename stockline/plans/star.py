@@ -347,7 +347,8 @@ def incremental_days(movements: DataFrame, watermark: int, last_built: dt.date)
 def update_star(spark: SparkSession, store: StarStore, products: DataFrame, suppliers: DataFrame,
                 movements: DataFrame, as_of: dt.date) -> tuple[dict, DataFrame | None]:
     """Incremental run: rebuild the affected days from all movements, add new
-    dimension rows, then advance the watermark.  Returns (summary, rebuilt facts)."""
+    dimension rows, then advance the watermark.  Returns (summary, rebuilt fact
+    rows as stored); the rebuilt rows are None when the run is skipped."""
     state = store.state()
     watermark = int(state.get("movement_watermark", 0))
     last_built = dt.date.fromisoformat(state.get("last_built_day", as_of.isoformat()))
@@ -368,7 +369,10 @@ def update_star(spark: SparkSession, store: StarStore, products: DataFrame, supp
                  .select(*existing_wh.columns))
     wm = movements.agg(F.max("id").alias("w")).first()["w"]
     store.write_state({"movement_watermark": wm, "last_built_day": as_of.isoformat()})
-    return _summary(spark, {"fact_movement_daily": facts.count()}, skipped=False, incremental=True), facts
+    rebuilt = store.read("fact_movement_daily").filter(F.col("date_key") >= F.lit(first))
+    summary = _summary(spark, {"fact_movement_daily": rebuilt.count()}, skipped=False, incremental=True)
+    summary["first_day"] = first.isoformat()
+    return summary, rebuilt
 
 
 def etl_summary(spark: SparkSession, summary: dict) -> DataFrame:
