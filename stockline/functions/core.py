@@ -257,3 +257,46 @@ def warehouse_parts(name) -> dict[str, Column]:
         F.lit("General"),
     )
     return {"code": code, "city": city, "region": region}
+
+
+# ------------------------------------------------------------ labels, checks
+
+def idle_class(days_idle) -> Column:
+    """Colour class of an idle product: 'critical' from 60 days, 'warning' from 30, else ''."""
+    d = _c(days_idle)
+    return F.when(d >= 60, "critical").when(d >= 30, "warning").otherwise("")
+
+
+def turnover_class(rate) -> Column:
+    """Colour class of a turnover rate: 'good' from 4, 'warning' from 2, else 'critical'."""
+    r = _c(rate)
+    return F.when(r >= 4, "good").when(r >= 2, "warning").otherwise("critical")
+
+
+def quarter_label(d) -> Column:
+    """'Q3 2025' for a date."""
+    return F.concat(F.lit("Q"), F.quarter(_c(d)).cast("string"), F.lit(" "), F.year(_c(d)).cast("string"))
+
+
+def month_bounds(text) -> Column:
+    """(first, last) day of a 'YYYY-MM' text; null for text that is not a month."""
+    t = _c(text)
+    first = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}$"), F.try_to_date(F.concat(t, F.lit("-01")), "yyyy-MM-dd"))
+    return F.struct(first.alias("first"), F.last_day(first).alias("last"))
+
+
+# Account and catalogue text rules: sku, user name, e-mail and free text.
+SKU_PATTERN = r"^[A-Z0-9][A-Z0-9\-_]{1,49}$"
+USERNAME_PATTERN = r"^[A-Za-z0-9_.\-]{3,60}$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+SAFE_TEXT_PATTERN = r"^[\w\s\.\,\-\:\(\)\&\#\/\%\$\@\+]{0,500}$"
+
+
+def sku_valid(sku) -> Column:
+    """Whether a sku, trimmed and upper-cased, is 2-50 characters of A-Z, 0-9, dash or underscore."""
+    return F.coalesce(F.upper(F.trim(_c(sku))).rlike(SKU_PATTERN), F.lit(False))
+
+
+def safe_text(text) -> Column:
+    """Whether free text is at most 500 characters of letters, digits, spaces and common punctuation."""
+    return F.coalesce(_c(text).rlike("(?U)" + SAFE_TEXT_PATTERN), F.lit(True))

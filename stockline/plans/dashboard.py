@@ -299,6 +299,34 @@ def filter_options(products: DataFrame) -> DataFrame:
     return opts.withColumn("position", F.row_number().over(Window.partitionBy("kind").orderBy("value")).cast("int"))
 
 
+def landing_stats(products: DataFrame, suppliers: DataFrame, movements: DataFrame, purchase_orders: DataFrame,
+                  as_of: dt.date) -> DataFrame:
+    """One-row snapshot for the landing page: catalogue counts and value, reorder count,
+    units moved on ``as_of``, stock health, movement count with first and last day, open orders."""
+    p = products.agg(
+        F.count(F.lit(1)).alias("total_skus"),
+        fn.sum_money(fn.line_value("current_stock", "unit_price")).alias("inventory_value"),
+        F.count(F.when((F.col("current_stock") <= F.col("reorder_point")) & (F.col("on_order") <= 0), 1))
+        .alias("reorder_count"),
+        F.countDistinct("warehouse").alias("warehouses"),
+    )
+    s = suppliers.agg(F.count(F.lit(1)).alias("suppliers"))
+    m = movements.agg(
+        F.count(F.lit(1)).alias("movements"),
+        fn.utc_date(F.min("created_at")).alias("first_movement"),
+        fn.utc_date(F.max("created_at")).alias("last_movement"),
+    )
+    o = purchase_orders.filter(~F.col("status").isin(fn.PO_CLOSED)).agg(F.count(F.lit(1)).alias("open_pos"))
+    row = attach_row(attach_row(attach_row(attach_row(p, s), m), o), _units_on(movements, as_of))
+    health = F.when(F.col("total_skus") == 0, F.lit(0)).otherwise(
+        F.bround(F.greatest(F.col("total_skus") - F.col("reorder_count"), F.lit(0)) * 100.0 / F.col("total_skus"), 0)
+    ).cast("int")
+    return row.select(
+        "total_skus", "inventory_value", "reorder_count", "suppliers", "warehouses", "units_today",
+        health.alias("stock_health"), "movements", "first_movement", "last_movement", "open_pos",
+    )
+
+
 def dashboard_bundle(spark: SparkSession, products: DataFrame, suppliers: DataFrame, movements: DataFrame,
                      as_of: dt.date, low_pct: float = 20, critical_pct: float = 10) -> dict[str, DataFrame]:
     """Every dashboard panel for one day, sharing one cached product scan."""
@@ -410,6 +438,11 @@ def filter_options_job(spark: SparkSession, path: str) -> DataFrame:
     return filter_options(Tables(spark, path).products)
 
 
+def landing_stats_job(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return landing_stats(t.products, t.suppliers, t.movements, t.purchase_orders, t.as_of)
+
+
 def dashboard_bundle_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return bundle_as_rows(dashboard_bundle(spark, t.products, t.suppliers, t.movements, t.as_of))
@@ -581,3 +614,21 @@ WITH o AS (SELECT DISTINCT 'category' AS kind, category AS value FROM products W
            UNION SELECT DISTINCT 'warehouse', warehouse FROM products WHERE warehouse IS NOT NULL)
 SELECT kind, value, CAST(row_number() OVER (PARTITION BY kind ORDER BY value) AS INTEGER) AS position FROM o
 """
+
+LANDING_STATS_SQL = f"""
+WITH {AS_OF}, {MOVES},
+p AS (SELECT count(*) AS total_skus, CAST(coalesce(sum(current_stock * unit_price), 0) AS DECIMAL(18,2)) AS inventory_value,
+             count(*) FILTER (WHERE current_stock <= reorder_point AND on_order <= 0) AS reorder_count,
+             count(DISTINCT warehouse) AS warehouses FROM products),
+m AS (SELECT count(*) AS movements, CAST(min(timezone('UTC', created_at)) AS DATE) AS first_movement,
+             CAST(max(timezone('UTC', created_at)) AS DATE) AS last_movement FROM movements),
+u AS (SELECT CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units_today FROM mv, params WHERE CAST(ts AS DATE) = as_of)
+SELECT total_skus, inventory_value, reorder_count, (SELECT count(*) FROM suppliers) AS suppliers, warehouses,
+       units_today,
+       CAST(CASE WHEN total_skus = 0 THEN 0
+                 ELSE round_even(greatest(total_skus - reorder_count, 0) * 100.0 / total_skus, 0) END AS INTEGER)
+         AS stock_health,
+       movements, first_movement, last_movement,
+       (SELECT count(*) FROM purchase_orders WHERE status NOT IN ('received', 'cancelled')) AS open_pos
+FROM p, m, u
+"""

@@ -527,6 +527,16 @@ def sales_rollup(products: DataFrame, movements: DataFrame, warehouses: Sequence
     )
 
 
+def sales_months_by_year(products: DataFrame, movements: DataFrame, warehouses: Sequence[str] = (),
+                         categories: Sequence[str] = (), start: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Outbound units and value per month nested under each year (at most twelve per year)."""
+    months = sales_rollup(products, movements, warehouses, categories, start).filter(F.col("level") == "month")
+    return months.groupBy("year").agg(
+        F.sort_array(F.collect_list(F.struct("month", "units", "value"))).alias("months"),
+        F.sum("units").cast("long").alias("units"), fn.money(F.sum("value")).alias("value"),
+    )
+
+
 def sales_cumulative_compare(spark: SparkSession, products: DataFrame, movements: DataFrame, as_of: dt.date,
                              warehouses: Sequence[str] = (), categories: Sequence[str] = ()) -> DataFrame:
     """Cumulative outbound value by month and by quarter for this year and the two before."""
@@ -795,6 +805,11 @@ def sales_trend_job(spark, path):
     return sales_trend(spark, t.products, t.movements, t.as_of)
 
 
+def sales_months_by_year_job(spark, path):
+    t = _t(spark, path)
+    return sales_months_by_year(t.products, t.movements)
+
+
 def sales_by_warehouse_job(spark, path):
     t = _t(spark, path)
     return sales_by_warehouse(t.products, t.movements)

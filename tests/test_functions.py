@@ -122,3 +122,35 @@ def test_settings_coercion(spark):
     assert out["forecast_model"] == ("prophet", False)
     assert out["critical_threshold"] == ("10", False)
     assert out["email_alerts"] == ("on", True) and "bogus" not in out and len(out) == 12
+
+
+@pytest.mark.parametrize("days,cls", [(75, "critical"), (60, "critical"), (45, "warning"), (10, "")])
+def test_idle_class(spark, days, cls):
+    assert _one(spark, fn.idle_class("d"), "d int", (days,)) == cls
+
+
+@pytest.mark.parametrize("rate,cls", [(4.0, "good"), (2.5, "warning"), (1.0, "critical")])
+def test_turnover_class(spark, rate, cls):
+    assert _one(spark, fn.turnover_class("r"), "r double", (rate,)) == cls
+
+
+@pytest.mark.parametrize("text,first,last", [("2024-02", dt.date(2024, 2, 1), dt.date(2024, 2, 29)),
+                                             ("2023-13", None, None), ("bad", None, None), (None, None, None)])
+def test_month_bounds(spark, text, first, last):
+    r = _one(spark, fn.month_bounds("t"), "t string", (text,))
+    assert (r["first"], r["last"]) == (first, last)
+
+
+def test_quarter_label(spark):
+    assert _one(spark, fn.quarter_label("d"), "d date", (dt.date(2025, 8, 4),)) == "Q3 2025"
+
+
+@pytest.mark.parametrize("sku,ok", [(" sku-test-001 ", True), ("A", False), ("-AB", False), ("AB CD", False),
+                                    ("A" * 51, False), (None, False)])
+def test_sku_valid(spark, sku, ok):
+    assert _one(spark, fn.sku_valid("s"), "s string", (sku,)) == ok
+
+
+@pytest.mark.parametrize("text,ok", [("Box of 12 (blue) - 50% off", True), ("<script>", False), ("", True)])
+def test_safe_text(spark, text, ok):
+    assert _one(spark, fn.safe_text("t"), "t string", (text,)) == ok

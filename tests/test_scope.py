@@ -84,3 +84,14 @@ def test_movement_series_one_bound_keeps_full_calendar(spark, frames):
     days = sorted(r["day"] for r in rows)
     assert len(days) == 31 and days[0] == dt.date(2025, 12, 1) and days[-1] == dt.date(2025, 12, 31)
     assert {r["label"] for r in rows} >= {"01 Dec", "31 Dec"}
+
+
+def test_months_by_year_add_up_to_the_year_rollup(frames):
+    t, p, m = frames
+    nested = {r["year"]: r for r in reports.sales_months_by_year(t.products, t.movements).collect()}
+    years = {r["year"]: r for r in reports.sales_rollup(t.products, t.movements).filter("level = 'year'").collect()}
+    assert set(nested) == set(years)
+    for y, r in nested.items():
+        assert r["units"] == years[y]["units"] and r["value"] == years[y]["value"]
+        assert sum(x["units"] for x in r["months"]) == r["units"]
+        assert [x["month"] for x in r["months"]] == sorted(x["month"] for x in r["months"])
