@@ -68,35 +68,35 @@ def ranked_running_sum(
     tie: str,
     rank: str = "rank",
     running: str = "running",
-    buckets: int = 200,
+    parts: int | None = None,
 ) -> DataFrame:
     """Global rank by ``value`` descending (ties by ``tie``) and the running
     sum of ``value`` over the ranks, without a single-partition window.
 
-    Rows are cut into value ranges at approximate quantiles (a bounded list
-    of ``buckets`` cut points read on the driver).  Each range is summed, the
-    tiny per-range table gets its offsets (rows before it, value before it),
-    is broadcast back, and the exact rank and running sum are finished
-    inside each range with a window partitioned by the range.  Equal values
-    always share a range, so tie order inside a range is exact.  ``value``
+    Rows are range-partitioned on the full order (value, then tie), so equal
+    values are split by ``tie`` and every range holds a similar number of
+    rows even when one value repeats very often.  Each range is counted and
+    summed, the tiny per-range table
+    gets its offsets (rows and value before it) and is broadcast back, and
+    the exact rank and running sum are finished inside each range.  ``value``
     should be a decimal so the running sums add up exactly.
     """
-    cuts = sorted(set(df.select(F.col(value).cast("double").alias("v")).approxQuantile("v", [i / buckets for i in range(1, buckets)], 0.001)))
-    v = F.col(value).cast("double")
-    # bucket 0 holds the largest values; a value equal to a cut falls below it
-    bucket = F.lit(len(cuts)) - F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: v > c)) if cuts else F.lit(0)
-    tagged = df.withColumn("_bucket", bucket.cast("int"))
-    per_bucket = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
-    offsets_w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(offsets_w), F.lit(0)).alias("_n_before"),
-        F.coalesce(F.sum("_s").over(offsets_w), F.lit(0)).alias("_s_before"),
+    n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(value).desc(), F.col(tie).asc()]
+    # both uses of ``ranged`` read one range exchange (Spark reuses the identical
+    # exchange), and its bounds come from a seeded sample, so range ids agree
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    per_range = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(
+        "_range",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before"),
     )
-    inner = Window.partitionBy("_bucket").orderBy(F.col(value).desc(), F.col(tie).asc())
+    inner = Window.partitionBy("_range").orderBy(*order)
     return (
-        tagged.join(F.broadcast(offsets), "_bucket")
+        ranged.join(F.broadcast(offsets), "_range")
         .withColumn(rank, (F.col("_n_before") + F.row_number().over(inner)).cast("int"))
         .withColumn(running, F.col("_s_before") + F.sum(value).over(inner.rowsBetween(Window.unboundedPreceding, 0)))
-        .drop("_bucket", "_n_before", "_s_before")
+        .drop("_range", "_n_before", "_s_before")
     )
