@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 
 def sessionize(events: DataFrame, user: str, ts: str, tie: str, idle_seconds: float, closes: Column,
-               chunk_seconds: int = 86400) -> DataFrame:
+               chunk_seconds: int = 3600) -> DataFrame:
     """``events`` with a ``session`` number per user (1, 2, ...) and a ``session_start`` flag.
 
     ``closes`` marks events that end their session (the next event starts a new one).
