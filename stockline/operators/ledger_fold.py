@@ -96,11 +96,6 @@ def fold_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """applyInPandas kernel for a single product (same rules as ``fold_bucket``)."""
-    return fold_bucket(pdf)
-
-
 def ledger_state_step(key, batches, state):
     """applyInPandasWithState step: decide a product's new rows in id order,
     skipping ids not above the last decided one; state = (balance, last id, known)."""

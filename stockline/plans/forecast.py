@@ -190,10 +190,6 @@ def save_forecast_run(run: DataFrame, path: str, horizon: int, run_id: str | Non
     return run_id
 
 
-PAYLOAD_SCHEMA = ("struct<baseline: double, accuracy: double, "
-                  "points: array<struct<step: int, ds: string, yhat: double, lower: double, upper: double>>>")
-
-
 def recent_forecasts(cache: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` newest cached runs per product with baseline and first step read back from JSON.
 

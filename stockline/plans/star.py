@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stockline.functions import core as fn
 from stockline.operators.relational import once
 from stockline.plans.sqlparts import AS_OF, MOVES
-from stockline.sources.tables import Tables, latest_day
+from stockline.sources.tables import Tables
 
 FACT_COLUMNS = ["date_key", "warehouse_code", "sku", "in_qty", "out_qty", "net_qty", "in_value", "out_value"]
 
@@ -509,5 +509,5 @@ FROM g JOIN wh ON wh.warehouse_code = g.warehouse_code
 
 __all__ = [
     "StarStore", "build_star", "update_star", "movement_fact", "inventory_fact", "date_dimension",
-    "warehouse_dimension", "extend_dimensions", "latest_day",
+    "warehouse_dimension", "extend_dimensions", "etl_summary",
 ]

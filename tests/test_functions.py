@@ -154,3 +154,8 @@ def test_sku_valid(spark, sku, ok):
 @pytest.mark.parametrize("text,ok", [("Box of 12 (blue) - 50% off", True), ("<script>", False), ("", True)])
 def test_safe_text(spark, text, ok):
     assert _one(spark, fn.safe_text("t"), "t string", (text,)) == ok
+
+
+def test_status_title_and_reorder_point(spark):
+    assert _one(spark, fn.status_title("s"), "s string", ("in_transit",)) == "In Transit"
+    assert _one(spark, fn.reorder_point("d", "l", 5), "d double, l int", (2.5, 10)) == pytest.approx(30)

@@ -27,6 +27,8 @@ def test_incremental_equals_full(spark, data_dir):
     inc = star.StarStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     summary = star.build_star(spark, inc, t.products, t.suppliers, m.filter(F.col("id") <= w), t.as_of)
     assert not summary["skipped"] and summary["counts"]["fact_movement_daily"] > 0
+    row = star.etl_summary(spark, summary).first()
+    assert row["skipped"] is False and row["incremental"] is False and "dim_date" in row["counts"]
     summary, rebuilt = star.update_star(spark, inc, t.products, t.suppliers, m, t.as_of)
     assert summary["incremental"] and not summary["skipped"] and rebuilt is not None
     assert inc.watermark() == m.agg(F.max("id")).first()[0]
