@@ -14,7 +14,7 @@ import datetime as dt
 import functools
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockline.functions import core as fn
@@ -40,15 +40,15 @@ def _history_sizes(history: DataFrame) -> DataFrame:
     return history.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def moving_average_stats(history: DataFrame) -> DataFrame:
-    """Per product: last day, baseline, band sigma and slope of the moving-average model."""
-    w_all = Window.partitionBy("product_id")
+def moving_average_stats(history: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
+    """Per series (``keys``): last day, baseline, band sigma and slope of the moving-average model."""
+    w_all = Window.partitionBy(*keys)
     h = history.withColumn("n", F.count(F.lit(1)).over(w_all)).withColumn(
-        "rd", F.row_number().over(Window.partitionBy("product_id").orderBy(F.col("day").desc()))
+        "rd", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("day").desc()))
     )
     win = F.least(F.lit(14), F.greatest(F.lit(3), F.floor(F.col("n") / 4)))
     y = F.col("y").cast("double")
-    stats = h.groupBy("product_id").agg(
+    stats = h.groupBy(*keys).agg(
         F.first("n").alias("n"),
         F.max("day").alias("last_day"),
         F.avg(F.when(F.col("rd") <= win, y)).alias("baseline"),
@@ -58,7 +58,7 @@ def moving_average_stats(history: DataFrame) -> DataFrame:
     )
     sigma = F.when(F.col("n") == 1, F.greatest(F.col("baseline") * 0.1, F.lit(1.0))).otherwise(F.col("_sd"))
     slope = (F.col("_s_last") - F.col("_v1")) / F.col("n")
-    return stats.select("product_id", "last_day", "baseline", sigma.alias("sigma"), slope.alias("slope"))
+    return stats.select(*keys, "last_day", "baseline", sigma.alias("sigma"), slope.alias("slope"))
 
 
 def moving_average(history: DataFrame, horizon: int = 90) -> DataFrame:
@@ -77,10 +77,16 @@ def moving_average(history: DataFrame, horizon: int = 90) -> DataFrame:
     )
 
 
-def moving_average_cache_rows(history: DataFrame, run_id: str, generated_at: dt.datetime, horizon: int) -> DataFrame:
-    """Forecast-cache rows of a moving-average run, built per product without
-    exploding the horizon: the points are generated inside the row."""
-    st = moving_average_stats(history)
+def moving_average_cache_rows(history: DataFrame, run_id, generated_at, horizon: int) -> DataFrame:
+    """Forecast-cache rows of moving-average runs, built per product without
+    exploding the horizon: the points are generated inside the row.
+
+    ``run_id`` and ``generated_at`` are constants for one run, or Columns when
+    ``history`` carries a ``run`` column with several runs' windows (one
+    aggregation then serves all runs).
+    """
+    keys = ("run", "product_id") if "run" in history.columns else ("product_id",)
+    st = moving_average_stats(history, keys)
 
     def point(k):
         yhat = F.greatest(F.lit(0.0), st["baseline"] + st["slope"] * k)
@@ -91,11 +97,14 @@ def moving_average_cache_rows(history: DataFrame, run_id: str, generated_at: dt.
         )
 
     points = F.transform(F.sequence(F.lit(1), F.lit(int(horizon))), point)
+    def as_col(v):
+        return v if isinstance(v, Column) else F.lit(v)
+
     return st.select(
-        F.lit(run_id).alias("run_id"), "product_id", F.lit("moving_average").alias("model"),
+        as_col(run_id).alias("run_id"), "product_id", F.lit("moving_average").alias("model"),
         F.lit(int(horizon)).alias("horizon"), F.lit(78.0).alias("accuracy"),
         F.to_json(F.struct(F.col("baseline"), F.lit(78.0).alias("accuracy"), points.alias("points"))).alias("payload"),
-        F.lit(generated_at).alias("generated_at"),
+        as_col(generated_at).alias("generated_at"),
     )
 
 
