@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import numpy as np
 
+#: What a backward search looks for: a long match, the symbols all windows share, the symbols where a match broke off.
+MATCH, COMMON, BREAK = 0, 1, 2
+
 
 class WaveletMatrix:
     """Rank queries over symbols, one packed bit vector per bit of the alphabet."""
@@ -78,7 +81,11 @@ def earlier_matches(segments: list[np.ndarray], owners: np.ndarray, least: int)
     All segments (symbols from 1 on) are indexed together.  From the end of
     each one, its longest match in a smaller owner's segments is found by
     backward search; then the search goes on from the next end that could
-    add something.  Returns (segment, start, stop) of every such stretch.
+    add something.  Two short searches save long ones: what all windows of a
+    segment share must have a match, or the segment is done; and where a
+    match broke off, the few symbols from there on are looked up, and if they
+    have no match, all windows that hold them are passed over.  Returns
+    (segment, start, stop) of every such stretch.
     """
     sizes = np.array([len(s) for s in segments])
     text = np.zeros(int(sizes.sum()) + len(sizes), np.int64)  # a zero ends each segment
@@ -89,23 +96,37 @@ def earlier_matches(segments: list[np.ndarray], owners: np.ndarray, least: int)
     index = FMIndex(text, int(sizes.max()))
     ranked = np.unique(owners, return_inverse=True)[1].astype(np.int32)
     smallest = RangeMinimum(np.repeat(ranked, sizes + 1)[index.order])
-    live = np.flatnonzero(sizes >= least)
-    ends, length = begins[live] + sizes[live], np.zeros(len(live), np.int64)
+    live = np.flatnonzero((sizes >= least) & (ranked > 0))
+    ends = begins[live] + sizes[live]  # of the last window in question
+    common = 2 * least - sizes[live]  # symbols that all windows share
+    kind = np.where(common > 0, COMMON, MATCH)
+    tips = np.where(common > 0, begins[live] + least, ends)  # where the present search began
+    length, found = np.zeros(len(live), np.int64), []
     lows, highs = np.zeros(len(live), np.int32), np.full(len(live), len(text), np.int32)
-    found = []
     while len(live):
-        at = ends - length - 1
-        more = at >= begins[live]
+        first = begins[live]
+        at = tips - length - 1
         low, high = index.extend(text[np.maximum(at, 0)], lows, highs)
-        more &= smallest(low, np.maximum(high, low + 1)) < ranked[live]
-        long = ~more & (length >= least)
-        found.append(np.stack([live[long], (ends - length - begins[live])[long], (ends - begins[live])[long]]))
-        ends = np.where(more, ends, np.where(long, ends - length + least - 1, ends - 1))
-        length = np.where(more, length + 1, 0)
-        lows, highs = np.where(more, low, 0), np.where(more, high, len(text))
-        going = ends - begins[live] >= least
+        more = (at >= first) & (smallest(low, np.maximum(high, low + 1)) < ranked[live])
+        length += more
+        broke = ~more
+        matched = broke & (kind == MATCH)
+        long = matched & (length >= least)
+        if long.any():
+            found.append(np.stack([live[long], (ends - length - first)[long], (ends - first)[long]]))
+        passed_over = broke & (kind == BREAK) & (at >= first) & (at >= ends - least)
+        going = ~(broke & (kind == COMMON))
+        ends = np.where(long, ends - length + least - 1, np.where(passed_over, tips - 1, ends - (matched & ~long)))
+        look = matched & ~long & (at + 4 <= ends)
+        anew = broke | ((kind == COMMON) & (length == common))
+        kind = np.where(look, BREAK, np.where(anew, MATCH, kind))
+        tips = np.where(look, at + 4, np.where(anew, ends, tips))
+        length[anew] = 0
+        lows, highs = np.where(anew, 0, low), np.where(anew, len(text), high)
+        going &= ends - first >= least
         if not going.all():
-            live, ends, length, lows, highs = (x[going] for x in (live, ends, length, lows, highs))
+            live, ends, common, kind, tips, length, lows, highs = (
+                x[going] for x in (live, ends, common, kind, tips, length, lows, highs))
     return tuple(np.concatenate(found, axis=1)) if found else (np.empty(0, np.int64),) * 3
 
 

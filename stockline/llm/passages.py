@@ -30,7 +30,7 @@ GRAM = 16
 #: Documents sampled to find very common grams, and the share of them from which a gram counts as such.
 SAMPLED, COMMON_SHARE = 4000, 1 / 64
 #: Windows after which a segment ends, and words after which a shard's index ends (at the next anchor).
-LONGEST_RUN, SHARD_WORDS = 256, 300_000
+LONGEST_RUN, SHARD_WORDS = 64, 600_000
 ODD = 0x9E3779B97F4A7C15
 
 
