@@ -35,7 +35,7 @@ BLOCK_SCHEMA = ("part int, block int, before long, doc_ids array<long>, begins a
 BLOCK_IDS = 1 << 20
 
 
-def compress(ids: np.ndarray, terminals: int, room: int, least: int = 8, rounds: int = 12):
+def compress(ids: np.ndarray, terminals: int, room: int, least: int = 8, rounds: int = 4):
     """Replace frequent pairs until none occurs ``least`` times, symbols run out or ``rounds`` are over.
 
     Pairs are counted in a table indexed by a hash, and of pairs that overlap

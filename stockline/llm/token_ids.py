@@ -6,9 +6,12 @@ up in a memo of the worker and only new ones go through the library.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,14 +48,76 @@ def library_tokenizer(definition: str):
     return memo[key]
 
 
+#: Letters and digits up to U+00FF, and the split patterns of the known vocabularies for text up to there without
+#: white space but for spaces; other text takes the library's own way.
+LETTERS, DIGITS = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾"
+PLAIN = re.compile("[ -~¡-ÿ]*")
+BYTE_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^ {LETTERS}{DIGITS}]+")
+LOWER_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^ {LETTERS}{DIGITS}]+")
+LOWER_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte: itself if it can be seen, else the next one from U+0100 on."""
+    seen = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in seen]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+def word_splitter(definition: str) -> Callable[[str], list[str]]:
+    """Text to the words that the tokenizer's model encodes one by one.
+
+    A name of a special token in the text is a word of its own, marked by a
+    leading NUL.  ASCII words may keep a leading space.
+    """
+    tokenizer, parsed = library_tokenizer(definition), json.loads(definition)
+    added = [re.escape(t["content"]) for t in parsed["added_tokens"]]
+    special = re.compile(f"({'|'.join(added)})") if added else None
+    mark = added[0].lstrip("\\")[0] if len({a.lstrip("\\")[0] for a in added}) == 1 else ""
+    before, normal = parsed["pre_tokenizer"], parsed["normalizer"]
+    letters = byte_letters()
+    lower = ([p.get("pattern") for p in before.get("pretokenizers", [])] == [{"Regex": LOWER_SPLIT}, None]
+             and [n["type"] for n in (normal or {}).get("normalizers", [])] == ["NFC", "Replace", "Lowercase"])
+    plain = before == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True} and not normal
+    words = LOWER_WORDS.findall if lower else BYTE_WORDS.findall
+
+    def split(text: str) -> list[str]:
+        if special and mark in text and special.search(text):
+            return [w for i, s in enumerate(special.split(text)) for w in ([f"\0{s}"] if i % 2 else split(s))]
+        if (lower or plain and " " not in text[1:]) and PLAIN.fullmatch(text):
+            found = words(text.lower() if lower else text)
+            return found if text.isascii() else [w.encode().decode("latin-1").translate(letters) for w in found]
+        if tokenizer.normalizer:
+            text = tokenizer.normalizer.normalize_str(text)
+        return [w for w, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    return split
+
+
+def piecewise(name: str, split: Callable[[str], list[str]], encode: Callable[[Sequence[str]], list[bytes]]):
+    """An encoder of pieces that encodes each new word once."""
+    def run(pieces: Sequence[str]) -> list[bytes]:
+        parts = [split(p) for p in pieces]
+        new = list(set(chain.from_iterable(parts)))
+        known = dict(zip(new, remembered(name, new, encode), strict=True))
+        return [b"".join([known[w] for w in ps]) for ps in parts]
+
+    return run
+
+
 def library_encoder(definition: str) -> Callable[[Sequence[str]], list[bytes]]:
-    """Pieces to ids, each piece's ids as little-endian unsigned 32-bit integers."""
-    tokenizer = library_tokenizer(definition)
+    """Pieces to ids, each piece's ids as little-endian unsigned 32-bit integers, through the library's model."""
+    memo = worker_memo("library encoders")
+    if (key := hash(definition)) not in memo:
+        tokenizer = library_tokenizer(definition)
+        tokenize = tokenizer.model.tokenize
 
-    def encode(pieces: Sequence[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        def encode(words: Sequence[str]) -> list[bytes]:
+            return [array("I", [tokenizer.token_to_id(w[1:])] if w[:1] == "\0" else [t.id for t in tokenize(w.replace(" ", "\u0120"))]).tobytes()
+                    for w in words]
 
-    return encode
+        memo[key] = piecewise(f"words {key}", word_splitter(definition), encode)
+    return memo[key]
 
 
 def remembered(name: str, pieces: Sequence[str], encode: Callable[[Sequence[str]], list]) -> list:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 from array import array
 
 import numpy as np
@@ -19,11 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockline.llm.texts import as_strings, by_bytes, pieces_of, ranges, read, worker_memo
-from stockline.llm.token_ids import library_tokenizer, remembered, shared_tokenizer, tokenizer_file
-
-#: How the vocabulary splits lower-case ASCII text into words.
-ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ a-z0-9]+")
+from stockline.llm.texts import as_strings, by_bytes, read, worker_memo
+from stockline.llm.token_ids import ids_of, library_tokenizer, piecewise, shared_tokenizer, tokenizer_file, word_splitter
 
 
 class TrieEncoder:
@@ -121,35 +117,19 @@ class TrieEncoder:
         return out
 
 
-def piece_encoder(definition: str):
-    """Pieces of text to (ids as bytes, token texts joined by spaces)."""
-    memo = worker_memo("word bpe")
+def trie_encoder(definition: str):
+    """Pieces of text to ids as bytes, and the token texts by id."""
+    memo = worker_memo("trie encoders")
     if (key := hash(definition)) not in memo:
-        tokenizer = library_tokenizer(definition)
-        added = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
-        names = {i: t for t, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-        special = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
-        memo[key] = tokenizer, TrieEncoder(definition), added, names, special
-    tokenizer, trie, added, names, special = memo[key]
-
-    def split(text: str) -> list[str]:
-        if text.isascii() and text.isprintable():
-            return ASCII_WORDS.findall(text.lower())
-        return [w for w, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
-
-    def encode(pieces):
-        parts = [[s if s in added else split(s) for s in special.split(p)] if special and special.search(p) else [split(p)]
-                 for p in pieces]
-        fresh = {w for ps in parts for p in ps if isinstance(p, list) for w in p}
-        known = dict(zip(fresh, remembered("word bpe words", list(fresh), lambda ws: list(map(trie.encode(ws).get, ws))),
-                         strict=True))
-        out = []
-        for ps in parts:
-            ids = [i for p in ps for i in ([added[p]] if isinstance(p, str) else [i for w in p for i in known[w]])]
-            out.append((array("I", ids).tobytes(), " ".join([names[i] for i in ids])))
-        return out
+        tokenizer, trie = library_tokenizer(definition), TrieEncoder(definition)
 
-    return encode
+        def encode(words):
+            known = trie.encode([w for w in words if w[:1] != "\0"])
+            return [array("I", [tokenizer.token_to_id(w[1:])] if w[:1] == "\0" else known[w]).tobytes() for w in words]
+
+        names = {i: t for t, i in tokenizer.get_vocab(with_added_tokens=True).items()}
+        memo[key] = piecewise(f"trie words {key}", word_splitter(definition), encode), names
+    return memo[key]
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -179,21 +159,11 @@ def _map_texts(docs, tokenizer_path, id_column, text_column, columns, finish):
     fields = [c.strip().split(" ") for c in columns.split(",")]
 
     def run(batches):
-        encode = piece_encoder(definition.value)
+        encode, names = trie_encoder(definition.value)
+        names = np.array([names.get(i, "") for i in range(max(names) + 1)], object)
         for batch in by_bytes(batches, "text"):
-            pieces, begins = pieces_of(as_strings(batch.column("text")))
-            coded = pieces.dictionary_encode()
-            codes = coded.indices.to_numpy()
-            values = remembered(name, coded.dictionary.to_pylist(), encode)
-            sizes = np.fromiter((len(v[0]) for v in values), np.int64, len(values)) // 4
-            pool = np.frombuffer(b"".join(v[0] for v in values), "<u4")
-            lengths = sizes[codes]
-            ids = pool[ranges((np.cumsum(sizes) - sizes)[codes], lengths)]
-            ends = np.concatenate([[0], np.cumsum(lengths)])[begins]
-            filled, texts = codes[lengths > 0].tolist(), [v[1] for v in values]
-            at = np.concatenate([[0], np.cumsum(lengths > 0)])[begins].tolist()
-            done = [finish(ids[ends[i]:ends[i + 1]], " ".join([texts[c] for c in filled[at[i]:at[i + 1]]]))
-                    for i in range(batch.num_rows)]
+            ids, begins = ids_of(as_strings(batch.column("text")), name, encode)
+            done = [finish(own := ids[a:b], " ".join(names[own].tolist())) for a, b in zip(begins, begins[1:], strict=False)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), *(pa.array(c, kinds[k]) for c, (_, k) in zip(zip(*done, strict=True), fields, strict=True))],
                 ["id", *(n for n, _ in fields)])
