@@ -86,7 +86,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 4096, id
     def encode(batches):
         encoder = library_encoder(definition.value)
         for batch in by_bytes(batches, "text"):
-            ids, begins = with_end(*ids_of(as_strings(batch.column("text")), name, encoder), end_id)
+            ids, begins = with_end(*ids_of(as_strings(batch.column("text")), name, *encoder), end_id)
             data = ids.astype("<u2" if (width := 2 if ids.max() < 1 << 16 else 4) == 2 else "<u4").tobytes()
             marks = (begins * width).tolist()
             yield pa.RecordBatch.from_arrays(

@@ -146,13 +146,13 @@ def write_ids(docs: DataFrame, tokenizer_path: str, path: str, end_id: int, id_c
     terminals = vocabulary_size(definition.value, end_id)
 
     def write(batches):
-        encode = library_encoder(definition.value)
+        encoder = library_encoder(definition.value)
         part: list[int] = []
 
         def encoded():
             for batch in by_bytes(batches, "text"):
                 part[:] = [batch.column("part")[0].as_py()]
-                ids, begins = with_end(*ids_of(as_strings(batch.column("text")), name, encode), end_id)
+                ids, begins = with_end(*ids_of(as_strings(batch.column("text")), name, *encoder), end_id)
                 yield batch.column("id").to_pylist(), ids, begins
 
         for row in _blocks(encoded(), terminals):

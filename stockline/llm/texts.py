@@ -44,7 +44,7 @@ def as_strings(column) -> pa.Array:
     return pc.fill_null(column.cast(pa.string()), "")
 
 
-def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of about ``limit`` bytes of ``column`` (one row at least)."""
     for batch in batches:
         if not batch.num_rows:

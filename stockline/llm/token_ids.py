@@ -1,7 +1,7 @@
-"""Token ids of whole texts through the ``tokenizers`` library, each distinct piece encoded once.
+"""Token ids of whole texts through the ``tokenizers`` library, each distinct word encoded once.
 
-Texts are cut at places no token spans; a batch's distinct pieces are looked
-up in a memo of the worker and only new ones go through the library.
+Texts are cut into the words that the library's model sees; a batch's distinct
+words are looked up in a memo of the worker and only new ones are encoded.
 """
 
 from __future__ import annotations
@@ -11,16 +11,16 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from stockline.llm.texts import pieces_of, ranges, worker_memo
+from stockline.llm.texts import ranges, worker_memo
 
 #: Pieces a worker remembers per generation; two generations are kept.
-MEMO_PIECES = 400_000
+MEMO_PIECES = 300_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,12 +48,12 @@ def library_tokenizer(definition: str):
     return memo[key]
 
 
-#: Letters and digits up to U+00FF, and the split patterns of the known vocabularies for text up to there without
-#: white space but for spaces; other text takes the library's own way.
+#: Letters and digits up to U+00FF, and the split patterns of the known vocabularies for text up to there.
 LETTERS, DIGITS = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾"
-PLAIN = re.compile("[ -~¡-ÿ]*")
-BYTE_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^ {LETTERS}{DIGITS}]+")
-LOWER_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^ {LETTERS}{DIGITS}]+")
+ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
+#: What stands between plain words, which are runs of letters (after a space, in the byte-level vocabulary).
+BYTE_MARKS = rf"({ENDINGS}| ?[{DIGITS}]+| ?[^ \t\n\r{LETTERS}{DIGITS}]+|[\t\n\r])"
+LOWER_MARKS = rf"({ENDINGS}|[{DIGITS}]|[^ \t\n\r{LETTERS}{DIGITS}]+)"
 LOWER_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
@@ -64,59 +64,80 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-def word_splitter(definition: str) -> Callable[[str], list[str]]:
-    """Text to the words that the tokenizer's model encodes one by one.
+class WordCutter:
+    """Cuts texts into the words that the tokenizer's model encodes one by one.
 
-    A name of a special token in the text is a word of its own, marked by a
-    leading NUL.  ASCII words may keep a leading space.
+    Where the vocabulary's split pattern is known, Arrow cuts whole arrays of
+    texts.  Texts with characters above U+00FF, unusual white space or names
+    of special tokens take the library's own way; their words are marked by a
+    leading U+0001, special tokens by U+0000.
     """
-    tokenizer, parsed = library_tokenizer(definition), json.loads(definition)
-    added = [re.escape(t["content"]) for t in parsed["added_tokens"]]
-    special = re.compile(f"({'|'.join(added)})") if added else None
-    mark = added[0].lstrip("\\")[0] if len({a.lstrip("\\")[0] for a in added}) == 1 else ""
-    before, normal = parsed["pre_tokenizer"], parsed["normalizer"]
-    letters = byte_letters()
-    lower = ([p.get("pattern") for p in before.get("pretokenizers", [])] == [{"Regex": LOWER_SPLIT}, None]
-             and [n["type"] for n in (normal or {}).get("normalizers", [])] == ["NFC", "Replace", "Lowercase"])
-    plain = before == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True} and not normal
-    words = LOWER_WORDS.findall if lower else BYTE_WORDS.findall
-
-    def split(text: str) -> list[str]:
-        if special and mark in text and special.search(text):
-            return [w for i, s in enumerate(special.split(text)) for w in ([f"\0{s}"] if i % 2 else split(s))]
-        if (lower or plain and " " not in text[1:]) and PLAIN.fullmatch(text):
-            found = words(text.lower() if lower else text)
-            return found if text.isascii() else [w.encode().decode("latin-1").translate(letters) for w in found]
-        if tokenizer.normalizer:
-            text = tokenizer.normalizer.normalize_str(text)
-        return [w for w, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-    return split
-
-
-def piecewise(name: str, split: Callable[[str], list[str]], encode: Callable[[Sequence[str]], list[bytes]]):
-    """An encoder of pieces that encodes each new word once."""
-    def run(pieces: Sequence[str]) -> list[bytes]:
-        parts = [split(p) for p in pieces]
-        new = list(set(chain.from_iterable(parts)))
-        known = dict(zip(new, remembered(name, new, encode), strict=True))
-        return [b"".join([known[w] for w in ps]) for ps in parts]
-
-    return run
-
-
-def library_encoder(definition: str) -> Callable[[Sequence[str]], list[bytes]]:
-    """Pieces to ids, each piece's ids as little-endian unsigned 32-bit integers, through the library's model."""
+
+    def __init__(self, definition: str):
+        self.tokenizer, parsed = library_tokenizer(definition), json.loads(definition)
+        names = "|".join(re.escape(t["content"]) for t in parsed["added_tokens"])
+        self.special = re.compile(f"({names})") if names else None
+        before, normal = parsed["pre_tokenizer"], parsed["normalizer"]
+        self.lower = ([p.get("pattern") for p in before.get("pretokenizers", [])] == [{"Regex": LOWER_SPLIT}, None]
+                      and [n["type"] for n in (normal or {}).get("normalizers", [])] == ["NFC", "Replace", "Lowercase"])
+        plain = before == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True} and not normal
+        self.marks = LOWER_MARKS if self.lower else BYTE_MARKS if plain else None
+        self.odd = "|".join(["[^ -~¡-ÿ\t\n\r]", *([] if self.lower else ["[ \t\n\r]{2}"]), *([names] if names else [])])
+        self.letters = byte_letters()
+
+    def split(self, text: str) -> list[str]:
+        """One text, the library's way."""
+        out = []
+        for i, part in enumerate(self.special.split(text) if self.special else [text]):
+            if i % 2:
+                out.append(f"\0{part}")
+                continue
+            if self.tokenizer.normalizer:
+                part = self.tokenizer.normalizer.normalize_str(part)
+            out += [f"\1{w}" for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
+        return out
+
+    def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All words in one array, and where each text's words begin."""
+        odd = pc.match_substring_regex(texts, self.odd) if self.marks else pa.array(np.ones(len(texts), bool))
+        some = pc.any(odd).as_py()
+        if self.marks:
+            usual = pc.if_else(odd, "", texts) if some else texts
+            usual = pc.replace_substring_regex(pc.utf8_lower(usual) if self.lower else usual, self.marks, "\0\\1\0")
+            if self.lower:
+                for white in " \t\n\r":
+                    usual = pc.replace_substring(usual, white, "\0")
+            else:
+                usual = pc.replace_substring(usual, " ", "\0 ")
+            lists = pc.split_pattern(usual, "\0")
+        if some:
+            own = pa.array([self.split(t) for t in texts.filter(odd).to_pylist()], pa.list_(pa.string()))
+            if len(own) == len(texts):
+                lists = own
+            else:
+                places = np.arange(len(texts))
+                places[odd.to_numpy(zero_copy_only=False)] = len(texts) + np.arange(len(own))
+                lists = pa.concat_arrays([lists, own]).take(pa.array(places))
+        return lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+
+    def model_word(self, word: str) -> str:
+        """The word in the letters that stand for its bytes."""
+        return word[1:] if word[:1] == "\1" else word.encode().decode("latin-1").translate(self.letters)
+
+
+def library_encoder(definition: str) -> tuple[WordCutter, Callable[[Sequence[str]], list[bytes]]]:
+    """A cutter and an encoder of its words through the library's model, ids as little-endian unsigned 32-bit integers."""
     memo = worker_memo("library encoders")
     if (key := hash(definition)) not in memo:
-        tokenizer = library_tokenizer(definition)
+        cutter = WordCutter(definition)
+        tokenizer = cutter.tokenizer
         tokenize = tokenizer.model.tokenize
 
         def encode(words: Sequence[str]) -> list[bytes]:
-            return [array("I", [tokenizer.token_to_id(w[1:])] if w[:1] == "\0" else [t.id for t in tokenize(w.replace(" ", "\u0120"))]).tobytes()
+            return [array("I", [tokenizer.token_to_id(w[1:])] if w[:1] == "\0" else [t.id for t in tokenize(cutter.model_word(w))]).tobytes()
                     for w in words]
 
-        memo[key] = piecewise(f"words {key}", word_splitter(definition), encode)
+        memo[key] = cutter, encode
     return memo[key]
 
 
@@ -141,9 +162,9 @@ def remembered(name: str, pieces: Sequence[str], encode: Callable[[Sequence[str]
     return found
 
 
-def ids_of(texts: pa.Array, name: str, encode) -> tuple[np.ndarray, np.ndarray]:
+def ids_of(texts: pa.Array, name: str, cutter: WordCutter, encode) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts in one array, and where each text's ids begin (one more entry than texts)."""
-    pieces, begins = pieces_of(texts)
+    pieces, begins = cutter(texts)
     coded = pieces.dictionary_encode()
     codes = coded.indices.to_numpy()
     values = remembered(name, coded.dictionary.to_pylist(), encode)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 from array import array
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockline.llm.texts import as_strings, by_bytes, read, worker_memo
-from stockline.llm.token_ids import ids_of, library_tokenizer, piecewise, shared_tokenizer, tokenizer_file, word_splitter
+from stockline.llm.token_ids import WordCutter, ids_of, shared_tokenizer, tokenizer_file
 
 
 class TrieEncoder:
@@ -93,7 +94,7 @@ class TrieEncoder:
                     return token
         raise ValueError(f"no token ends {word[:stop]!r}")
 
-    def encode(self, words: list[str]) -> dict[str, list[int]]:
+    def encode(self, words: Collection[str]) -> dict[str, list[int]]:
         """Ids of every word."""
         out: dict[str, list[int]] = {}
         states, before = [""], ""
@@ -118,17 +119,18 @@ class TrieEncoder:
 
 
 def trie_encoder(definition: str):
-    """Pieces of text to ids as bytes, and the token texts by id."""
+    """A cutter, an encoder of its words to ids as bytes, and the token texts by id."""
     memo = worker_memo("trie encoders")
     if (key := hash(definition)) not in memo:
-        tokenizer, trie = library_tokenizer(definition), TrieEncoder(definition)
+        cutter, trie = WordCutter(definition), TrieEncoder(definition)
+        names = {i: t for t, i in cutter.tokenizer.get_vocab(with_added_tokens=True).items()}
 
         def encode(words):
-            known = trie.encode([w for w in words if w[:1] != "\0"])
-            return [array("I", [tokenizer.token_to_id(w[1:])] if w[:1] == "\0" else known[w]).tobytes() for w in words]
+            letters = [w if w[:1] == "\0" else cutter.model_word(w) for w in words]
+            known = trie.encode({w for w in letters if w and w[0] != "\0"})
+            return [array("I", [cutter.tokenizer.token_to_id(w[1:])] if w[:1] == "\0" else known.get(w, ())).tobytes() for w in letters]
 
-        names = {i: t for t, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-        memo[key] = piecewise(f"trie words {key}", word_splitter(definition), encode), names
+        memo[key] = cutter, encode, np.array([names.get(i, "") for i in range(max(names) + 1)], object)
     return memo[key]
 
 
@@ -159,10 +161,9 @@ def _map_texts(docs, tokenizer_path, id_column, text_column, columns, finish):
     fields = [c.strip().split(" ") for c in columns.split(",")]
 
     def run(batches):
-        encode, names = trie_encoder(definition.value)
-        names = np.array([names.get(i, "") for i in range(max(names) + 1)], object)
+        cutter, encode, names = trie_encoder(definition.value)
         for batch in by_bytes(batches, "text"):
-            ids, begins = ids_of(as_strings(batch.column("text")), name, encode)
+            ids, begins = ids_of(as_strings(batch.column("text")), name, cutter, encode)
             done = [finish(own := ids[a:b], " ".join(names[own].tolist())) for a, b in zip(begins, begins[1:], strict=False)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), *(pa.array(c, kinds[k]) for c, (_, k) in zip(zip(*done, strict=True), fields, strict=True))],
