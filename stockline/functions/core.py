@@ -89,7 +89,9 @@ def day_label(d) -> Column:
 
 def minute_text(ts) -> Column:
     """Instant as 'YYYY-MM-DD HH:MM' on the UTC clock."""
-    return F.date_format(utc_wall(ts), "yyyy-MM-dd HH:mm")
+    # a time without a zone: a session's clock change cannot move it
+    wall = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=(F.unix_micros(_c(ts)) / 1000000).cast("decimal(18,6)"))
+    return F.substring(wall.cast("string"), 1, 16)
 
 
 # ------------------------------------------------------------------ money

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockline.sources.tables import require_checkpoint_dir
+
 
 def once(df: DataFrame, key: str = "id") -> DataFrame:
     """Keep one row per ``key``; re-delivered copies are identical rows.
@@ -83,9 +85,9 @@ def ranked_running_sum(
     """
     n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(value).desc(), F.col(tie).asc()]
-    # both uses of ``ranged`` read one range exchange (Spark reuses the identical
-    # exchange), and its bounds come from a seeded sample, so range ids agree
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    # stored once, so that offsets and rows come from the same split into ranges
+    require_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     per_range = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(

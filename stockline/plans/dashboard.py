@@ -253,11 +253,14 @@ def abc_classes(products: DataFrame) -> DataFrame:
     )
     total = v.agg(F.sum("value").alias("_total"))
     ranked = attach_row(ranked_running_sum(v, "value", "sku", "rank", "_cum"), total)
-    cum_pct = F.when(F.col("_total") == 0, F.lit(0.0)).otherwise(
-        F.bround(F.col("_cum") * 100 / F.col("_total"), 1).cast("double")
-    )
-    return ranked.select(
-        "sku", "rank", fn.money("value").alias("value"), cum_pct.alias("cum_pct")
+    # tenths of a percent in whole numbers, halves to even, so that no digit is rounded twice
+    whole = ranked.withColumn("_c", (F.col("_cum") * 100).cast("decimal(34,0)") * 1000).withColumn(
+        "_t", F.greatest((F.col("_total") * 100).cast("decimal(38,0)"), F.lit(1)))
+    whole = whole.withColumn("_q", F.expr("_c div _t")).withColumn("_r", F.expr("2 * (_c % _t)"))
+    up = (F.col("_r") > F.col("_t")) | ((F.col("_r") == F.col("_t")) & (F.col("_q") % 2 == 1))
+    cum_pct = F.when(F.col("_total") == 0, F.lit(0.0)).otherwise((F.col("_q") + up.cast("long")) / 10.0)
+    return whole.select(
+        "sku", F.col("rank").cast("long").alias("rank"), fn.money("value").alias("value"), cum_pct.alias("cum_pct")
     ).withColumn(
         "class", F.when(F.col("cum_pct") <= 80, "A").when(F.col("cum_pct") <= 95, "B").otherwise("C")
     )
@@ -312,7 +315,7 @@ def landing_stats(products: DataFrame, suppliers: DataFrame, movements: DataFram
     )
     s = suppliers.agg(F.count(F.lit(1)).alias("suppliers"))
     m = movements.agg(
-        F.count(F.lit(1)).alias("movements"),
+        F.countDistinct("id").alias("movements"),
         fn.utc_date(F.min("created_at")).alias("first_movement"),
         fn.utc_date(F.max("created_at")).alias("last_movement"),
     )
@@ -620,7 +623,7 @@ WITH {AS_OF}, {MOVES},
 p AS (SELECT count(*) AS total_skus, CAST(coalesce(sum(current_stock * unit_price), 0) AS DECIMAL(18,2)) AS inventory_value,
              count(*) FILTER (WHERE current_stock <= reorder_point AND on_order <= 0) AS reorder_count,
              count(DISTINCT warehouse) AS warehouses FROM products),
-m AS (SELECT count(*) AS movements, CAST(min(timezone('UTC', created_at)) AS DATE) AS first_movement,
+m AS (SELECT count(DISTINCT id) AS movements, CAST(min(timezone('UTC', created_at)) AS DATE) AS first_movement,
              CAST(max(timezone('UTC', created_at)) AS DATE) AS last_movement FROM movements),
 u AS (SELECT CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units_today FROM mv, params WHERE CAST(ts AS DATE) = as_of)
 SELECT total_skus, inventory_value, reorder_count, (SELECT count(*) FROM suppliers) AS suppliers, warehouses,

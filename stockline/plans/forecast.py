@@ -221,7 +221,7 @@ def forecast_portfolio(products: DataFrame, forecast: DataFrame, horizon: int) -
     b = F.when(F.col("_b") == 0, F.lit(1.0)).otherwise(F.col("_b"))
     return per.join(products.select(F.col("id").alias("product_id"), "sku"), "product_id").select(
         "product_id", "sku",
-        F.floor("_sum").cast("long").alias("predicted_units"),
+        F.floor(F.round("_sum", 6)).cast("long").alias("predicted_units"),
         F.bround(F.round("_b", 9), 1).alias("baseline_r"),
         # rounding to 9 places first removes summation noise, so a true tie rounds to even
         F.bround(F.round((F.col("_sum") / horizon / b - 1) * 100, 9), 1).alias("delta_pct"),
@@ -350,7 +350,7 @@ FORECAST_MOVING_AVERAGE_SQL = "WITH " + _moving_average_sql(90) + " SELECT * FRO
 _PORTFOLIO = _moving_average_sql(30) + """,
 g AS (SELECT product_id, sum(yhat) AS s, any_value(baseline) AS b, any_value(accuracy) AS accuracy
       FROM ma GROUP BY product_id),
-pf AS (SELECT g.product_id, p.sku, CAST(floor(s) AS BIGINT) AS predicted_units, round_even(round(b, 9), 1) AS baseline_r,
+pf AS (SELECT g.product_id, p.sku, CAST(floor(round(s, 6)) AS BIGINT) AS predicted_units, round_even(round(b, 9), 1) AS baseline_r,
               round_even(round((s / 30 / CASE WHEN b = 0 THEN 1 ELSE b END - 1) * 100, 9), 1) AS delta_pct, accuracy
        FROM g JOIN products p ON p.id = g.product_id)
 """

@@ -92,7 +92,7 @@ def _fold_in_slices(rows: DataFrame, opening: DataFrame, slices: int) -> DataFra
 def ledger_effects(decisions: DataFrame, movements: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
     """What applying the ledger writes: final stock per product, one audit
     event per accepted movement, and the rejected movements with reasons."""
-    m = movements.dropDuplicates(["id"]).select("id", "type", "quantity", "user_id", "created_at")
+    m = movements.dropDuplicates(["id"]).select("id", "sku", "type", "quantity", "user_id", "created_at")
     d = decisions.join(m, "id")
     final = d.filter(F.col("balance_after").isNotNull()).groupBy("product_id").agg(
         F.max_by("balance_after", "id").alias("current_stock")
@@ -101,9 +101,9 @@ def ledger_effects(decisions: DataFrame, movements: DataFrame, products: DataFra
         final.withColumnRenamed("current_stock", "_new"), "product_id", "left"
     ).select("product_id", F.coalesce("_new", F.col("current_stock")).alias("current_stock"))
     audit = d.filter("accepted").select(
-        "user_id", F.lit("movement.create").alias("action"), F.lit("product").alias("target_type"),
-        F.col("product_id").alias("target_id"),
-        F.to_json(F.struct("type", "quantity", F.col("balance_after").alias("new_stock"))).alias("detail"),
+        "user_id", F.lit("movement.record").alias("action"), F.lit("movement").alias("target_type"),
+        F.col("id").alias("target_id"),
+        F.to_json(F.struct("product_id", "sku", "type", "quantity", F.col("balance_after").alias("new_stock"))).alias("detail"),
         "created_at",
     )
     rejected = d.filter(~F.col("accepted")).select("id", "product_id", "type", "quantity", "reason", "created_at")

@@ -36,12 +36,9 @@ def has_filter(warehouses: Sequence[str] = (), categories: Sequence[str] = (), p
 def period_movements(movements: DataFrame, period: Period | None, cols: Sequence[str]) -> DataFrame:
     """Movements of the period (each id once), with the requested columns.
 
-    A missing start falls back to ten years before the end, a missing end to
-    today, as the report form does.
+    A missing start or end leaves that side open.
     """
     start, end = period if period else (None, None)
-    if start is None and end is not None:
-        start = end - dt.timedelta(days=3650)
     m = movements.filter(day_range("created_at", start, end)) if period else movements
     return once(m.select(*{"id", *cols}))
 

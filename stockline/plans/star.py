@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stockline.functions import core as fn
 from stockline.operators.relational import once
 from stockline.plans.sqlparts import AS_OF, MOVES
-from stockline.sources.tables import Tables
+from stockline.sources.tables import Tables, require_checkpoint_dir
 
 FACT_COLUMNS = ["date_key", "warehouse_code", "sku", "in_qty", "out_qty", "net_qty", "in_value", "out_value"]
 
@@ -56,11 +56,13 @@ def date_dimension_for(spark: SparkSession, movements: DataFrame, as_of: dt.date
     return date_dimension(spark, start, as_of)
 
 
-def warehouse_dimension(products: DataFrame) -> DataFrame:
+def warehouse_dimension(products: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Distinct trimmed warehouse names with a unique code, city and region.
 
     Names sharing a base code are taken in code-point order; the first keeps
-    the code and the later ones get '-2', '-3', ...
+    the code and the later ones get '-2', '-3', ...  With the ``existing``
+    dimension, its rows stay as they are and new names count on from the
+    highest number that their base code has there.
     """
     names = products.select(F.trim("warehouse").alias("warehouse_name")).filter(
         F.col("warehouse_name").isNotNull() & (F.col("warehouse_name") != "")
@@ -68,12 +70,19 @@ def warehouse_dimension(products: DataFrame) -> DataFrame:
     parts = fn.warehouse_parts(F.col("warehouse_name"))
     w = names.select("warehouse_name", parts["code"].alias("_base"), parts["city"].alias("city"), parts["region"].alias("region"))
     n = F.row_number().over(Window.partitionBy("_base").orderBy("warehouse_name"))
-    return w.withColumn("_n", n).select(
+    if existing is not None:
+        base = fn.warehouse_parts(F.col("warehouse_name"))["code"]
+        number = F.coalesce(F.expr("try_cast(substring(warehouse_code, length(_base) + 2) as int)"), F.lit(1))
+        used = existing.withColumn("_base", base).groupBy("_base").agg(F.max(number).alias("_used"))
+        w = w.join(existing.select("warehouse_name"), "warehouse_name", "left_anti").join(used, "_base", "left")
+        n = n + F.coalesce("_used", F.lit(0))
+    new = w.withColumn("_n", n).select(
         "warehouse_name",
         F.when(F.col("_n") == 1, F.col("_base")).otherwise(F.concat(F.col("_base"), F.lit("-"), F.col("_n").cast("string")))
         .alias("warehouse_code"),
         "city", "region",
     )
+    return new if existing is None else existing.select(*new.columns).unionByName(new)
 
 
 def _product_dim_rows(products: DataFrame) -> DataFrame:
@@ -113,16 +122,17 @@ def extend_dimensions(existing: DataFrame, products: DataFrame, suppliers: DataF
 
 # ------------------------------------------------------------------- facts
 
-def _located_products(products: DataFrame) -> DataFrame:
-    """Products with a non-blank trimmed warehouse and that warehouse's code."""
-    wh = warehouse_dimension(products).select("warehouse_name", "warehouse_code")
+def _located_products(products: DataFrame, warehouses: DataFrame | None = None) -> DataFrame:
+    """Products with a non-blank trimmed warehouse and that warehouse's code, from a stored dimension if given."""
+    wh = (warehouse_dimension(products) if warehouses is None else warehouses).select("warehouse_name", "warehouse_code")
     p = products.select(
         "sku", F.trim("warehouse").alias("warehouse_name"), "unit_price", "current_stock", "reorder_point"
     ).filter(F.col("warehouse_name").isNotNull() & (F.col("warehouse_name") != ""))
     return p.join(wh, "warehouse_name")
 
 
-def movement_fact(products: DataFrame, movements: DataFrame, start: dt.date | None, end: dt.date) -> DataFrame:
+def movement_fact(products: DataFrame, movements: DataFrame, start: dt.date | None, end: dt.date,
+                  warehouses: DataFrame | None = None) -> DataFrame:
     """Daily movement facts per (day, warehouse, sku) for UTC days ``start..end``.
 
     Movements are matched to products by exact sku, counted once per id and
@@ -136,7 +146,7 @@ def movement_fact(products: DataFrame, movements: DataFrame, start: dt.date | No
         F.sum(F.when(F.col("type") == "IN", q).otherwise(0)).alias("in_qty"),
         F.sum(F.when(F.col("type") == "OUT", q).otherwise(0)).alias("out_qty"),
     )
-    joined = per.join(_located_products(products), "sku")
+    joined = per.join(_located_products(products, warehouses), "sku")
     price = F.coalesce(F.col("unit_price"), F.lit(0).cast("decimal(12,2)"))
     return joined.select(
         "date_key", "warehouse_code", "sku", "in_qty", "out_qty",
@@ -147,7 +157,7 @@ def movement_fact(products: DataFrame, movements: DataFrame, start: dt.date | No
 
 
 def inventory_fact(products: DataFrame, movements: DataFrame, as_of: dt.date, days: int = 30,
-                   start: dt.date | None = None) -> DataFrame:
+                   start: dt.date | None = None, warehouses: DataFrame | None = None) -> DataFrame:
     """Stock on hand per (day, warehouse, sku), walked back from current stock.
 
     stock(d) = current stock - net IN/OUT of the days after d up to ``as_of``.
@@ -165,7 +175,7 @@ def inventory_fact(products: DataFrame, movements: DataFrame, as_of: dt.date, da
     net = m.groupBy("sku", fn.utc_date("created_at").alias("date_key")).agg(
         F.sum(F.when(F.col("type") == "IN", q).when(F.col("type") == "OUT", -q).otherwise(0)).alias("_net")
     )
-    p = _located_products(products).select(
+    p = _located_products(products, warehouses).select(
         "sku", "warehouse_code", "unit_price", "reorder_point",
         F.coalesce("current_stock", F.lit(0)).cast("long").alias("_stock"),
         F.explode(F.sequence(F.lit(first), F.lit(as_of), F.expr("interval 1 day"))).alias("date_key"),
@@ -296,17 +306,19 @@ class StarStore:
     def watermark(self) -> int | None:
         if self.current() is None:
             return None
-        row = self.read("etl_state").filter(F.col("key") == "movement_watermark").first()
-        return int(row["value"]) if row else None
+        value = self.state().get("movement_watermark")
+        return None if value is None else int(value)
 
     def state(self) -> dict:
-        rows = self.read("etl_state").collect()
+        """The newest state: one row per key and run was appended, never changed."""
+        rows = self.read("etl_state").groupBy("key").agg(F.max_by("value", "written").alias("value")).collect()
         return {r["key"]: r["value"] for r in rows}
 
     def write_state(self, state: dict) -> None:
-        rows = [(k, str(v)) for k, v in state.items()]
-        df = self.spark.createDataFrame(rows, "key string, value string")
-        df.coalesce(1).write.mode("overwrite").parquet(self.path("etl_state"))
+        """Append a new state in one file; a stop before it is complete leaves the old one."""
+        written = time.time_ns()
+        rows = [(k, str(v), written) for k, v in state.items()]
+        self.append("etl_state", self.spark.createDataFrame(rows, "key string, value string, written long").coalesce(1))
 
 
 def _summary(spark: SparkSession, counts: dict[str, int], skipped: bool, incremental: bool) -> dict:
@@ -327,8 +339,8 @@ def build_star(spark: SparkSession, store: StarStore, products: DataFrame, suppl
         "fact_movement_daily": movement_fact(products, movements, None, as_of),
         "fact_inventory_daily": inventory_fact(products, movements, as_of, inventory_days),
         "etl_state": spark.createDataFrame(
-            [("movement_watermark", str(wm if wm is not None else 0)), ("last_built_day", as_of.isoformat())],
-            "key string, value string",
+            [("movement_watermark", str(wm if wm is not None else 0), 0), ("last_built_day", as_of.isoformat(), 0)],
+            "key string, value string, written long",
         ),
     }
     version = store.write_full(tables)
@@ -355,18 +367,22 @@ def update_star(spark: SparkSession, store: StarStore, products: DataFrame, supp
     first = incremental_days(movements, watermark, last_built)
     if first is None:
         return _summary(spark, {}, skipped=True, incremental=True), None
-    facts = movement_fact(products, movements, first, as_of)
+    known = store.read("dim_warehouse")
+    new = warehouse_dimension(products, known).join(known.select("warehouse_name"), "warehouse_name", "left_anti")
+    store.append("dim_warehouse", new.select(*known.columns))
+    warehouses, calendar = store.read("dim_warehouse"), store.read("dim_date")
+    begin = min(first, calendar.agg(F.min("date_key").alias("d")).first()["d"] or first)
+    store.append("dim_date", date_dimension(spark, begin, as_of).join(calendar.select("date_key"), "date_key", "left_anti")
+                 .select(*calendar.columns))
+    facts = movement_fact(products, movements, first, as_of, warehouses)
     store.overwrite_days("fact_movement_daily", facts)
-    store.overwrite_days("fact_inventory_daily", inventory_fact(products, movements, as_of, start=first))
+    store.overwrite_days("fact_inventory_daily", inventory_fact(products, movements, as_of, start=first, warehouses=warehouses))
     for kind, table in (("product", "dim_product"), ("supplier", "dim_supplier")):
         existing = store.read(table)
         new = with_surrogate_key(dimension_rows(products, suppliers)).filter(F.col("kind") == kind).join(
             existing.select("natural_key"), "natural_key", "left_anti"
         )
         store.append(table, new.select(*existing.columns))
-    existing_wh = store.read("dim_warehouse")
-    store.append("dim_warehouse", warehouse_dimension(products).join(existing_wh.select("warehouse_name"), "warehouse_name", "left_anti")
-                 .select(*existing_wh.columns))
     wm = movements.agg(F.max("id").alias("w")).first()["w"]
     store.write_state({"movement_watermark": wm, "last_built_day": as_of.isoformat()})
     rebuilt = store.read("fact_movement_daily").filter(F.col("date_key") >= F.lit(first))
@@ -400,8 +416,11 @@ def inventory_daily_facts_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def star_full_build_job(spark: SparkSession, path: str) -> DataFrame:
+    """Build the whole star below the checkpoint folder and return its movement facts."""
     t = Tables(spark, path)
-    return movement_fact(t.products, t.movements, None, t.as_of)
+    store = StarStore(spark, f"{require_checkpoint_dir(spark)}/star-{uuid.uuid4().hex}")
+    build_star(spark, store, t.products, t.suppliers, t.movements, t.as_of)
+    return store.read("fact_movement_daily").select(*FACT_COLUMNS)
 
 
 def warehouse_analytics_job(spark: SparkSession, path: str) -> DataFrame:

@@ -76,16 +76,16 @@ def dedupe_events(events: DataFrame, lateness: str = "3 days", key: str = "id",
 
 
 def daily_totals_stream(movements: DataFrame, lateness: str = "2 days") -> DataFrame:
-    """Units per UTC day as one-day event-time windows (update rows)."""
+    """Units per UTC day as one-day event-time windows; appended, each day comes once, when it is closed."""
     m = dedupe_events(movements, lateness)
     return m.groupBy(F.window("created_at", "1 day")).agg(fn.sum_long("quantity").alias("total")).select(
         fn.utc_date(F.col("window.start")).alias("day"), "total"
     )
 
 
-def live_kpis_stream(movements: DataFrame, products: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Daily movement figures joined to the (static) catalogue prices."""
-    m = dedupe_events(movements, lateness).join(
+def live_kpis(movements: DataFrame, products: DataFrame) -> DataFrame:
+    """Daily figures of movements (each id once) joined to the catalogue prices."""
+    m = movements.join(
         products.select(F.col("id").alias("product_id"), F.col("unit_price").alias("_price")), "product_id", "left"
     )
     q = F.coalesce(F.col("quantity"), F.lit(0)).cast("long")
@@ -196,35 +196,47 @@ def ingest_sink(products: DataFrame, target: str, quarantine: str) -> Callable[[
     return write
 
 
+def touched_days(batch: DataFrame, raw_store: str) -> tuple[DataFrame, list] | None:
+    """Store the batch's new movements (each id once, by month) and return every
+    stored movement of the UTC days the batch touched, with those days.  Rows
+    may be late by any length of time; a repeated batch stores nothing twice."""
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(["id"]).withColumn("month", F.trunc(fn.utc_date("created_at"), "month")).persist()
+    days = [r["d"] for r in rows.select(fn.utc_date("created_at").alias("d")).distinct().collect()]
+    if not days:
+        rows.unpersist()
+        return None
+    try:
+        have = spark.read.parquet(raw_store).join(
+            F.broadcast(rows.select("month").distinct()), "month", "left_semi"
+        ).select("id")
+        new = rows.join(have, "id", "left_anti")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        new = rows
+    new.write.mode("append").partitionBy("month").parquet(raw_store)
+    rows.unpersist()
+    months = sorted({d.replace(day=1) for d in days})
+    stored = spark.read.parquet(raw_store).filter(F.col("month").isin(months)).filter(fn.utc_date("created_at").isin(days))
+    return stored, days
+
+
 def star_sink(products: DataFrame, raw_store: str, fact_path: str) -> Callable[[DataFrame, int], None]:
-    """Keep the daily movement facts current: store the batch's new movements
-    (each id once), then rebuild exactly the UTC days the batch touched from
-    every stored movement of those days, overwriting only those partitions."""
+    """Keep the daily movement facts current: rebuild exactly the days a batch
+    touched from every stored movement, overwriting only those partitions."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.dropDuplicates(["id"]).withColumn("month", F.trunc(fn.utc_date("created_at"), "month"))
-        rows = rows.persist()
-        days = [r["d"] for r in rows.select(fn.utc_date("created_at").alias("d")).distinct().collect()]
-        if not days:
-            rows.unpersist()
-            return
-        try:
-            have = spark.read.parquet(raw_store).join(
-                F.broadcast(rows.select("month").distinct()), "month", "left_semi"
-            ).select("id")
-            new = rows.join(have, "id", "left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            new = rows
-        new.write.mode("append").partitionBy("month").parquet(raw_store)
-        months = sorted({d.replace(day=1) for d in days})
-        stored = spark.read.parquet(raw_store).filter(F.col("month").isin(months)).filter(
-            fn.utc_date("created_at").isin(days)
-        )
-        facts = movement_fact(products, stored, None, max(days))
-        write_by_day(facts, fact_path, dynamic=True)
-        rows.unpersist()
+        if touched := touched_days(batch, raw_store):
+            stored, days = touched
+            write_by_day(movement_fact(products, stored, None, max(days)), fact_path, dynamic=True)
+    return write
+
+
+def live_kpis_sink(products: DataFrame, raw_store: str, path: str) -> Callable[[DataFrame, int], None]:
+    """Daily figures of the days each batch touched, one folder per batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if touched := touched_days(batch, raw_store):
+            live_kpis(touched[0], products).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
     return write
 
 
@@ -255,14 +267,14 @@ def dedupe_events_stream_job(spark: SparkSession, base: str) -> DataFrame:
 def daily_totals_stream_job(spark: SparkSession, base: str) -> DataFrame:
     work = _workdir(spark, "daily-totals")
     stream = daily_totals_stream(file_stream(spark, stream_source(base, "movements"), "movements"))
-    run_available_now(stream, f"{work}/checkpoint", sink=batch_folder_sink(f"{work}/out"), mode="update")
-    return latest_rows(spark, f"{work}/out", ["day"])
+    run_available_now(stream, f"{work}/checkpoint", sink=batch_folder_sink(f"{work}/out"), mode="append")
+    return spark.read.parquet(f"{work}/out").drop("batch_id")
 
 
 def live_kpis_stream_job(spark: SparkSession, base: str) -> DataFrame:
     work = _workdir(spark, "live-kpis")
-    stream = live_kpis_stream(file_stream(spark, stream_source(base, "movements"), "movements"), _products(spark, base))
-    run_available_now(stream, f"{work}/checkpoint", sink=batch_folder_sink(f"{work}/out"), mode="update")
+    stream = file_stream(spark, stream_source(base, "movements"), "movements")
+    run_available_now(stream, f"{work}/checkpoint", sink=live_kpis_sink(_products(spark, base), f"{work}/raw", f"{work}/out"))
     return latest_rows(spark, f"{work}/out", ["day"])
 
 

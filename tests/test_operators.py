@@ -48,3 +48,19 @@ def test_sessionize_across_day_chunks(spark):
     out = sessionize(df, "user_id", "created_at", "id", 3600, F.col("action") == "logout")
     got = {r["id"]: r["session"] for r in out.collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 2, 5: 3, 6: 1}
+
+
+def test_ranks_are_whole_over_many_rows(spark, tmp_path):
+    spark.range(300_000).selectExpr("cast(id as string) as sku", "cast(id % 5000 as decimal(12,2)) as v", "id % 7 as more").write.parquet(f"{tmp_path}/rows")
+    out = ranked_running_sum(spark.read.parquet(f"{tmp_path}/rows"), "v", "sku")
+    row = out.selectExpr("count(distinct rank) as n", "min(rank) as a", "max(rank) as z", "max(running) as s", "count(distinct more) as m").first()
+    assert (row["n"], row["a"], row["z"], int(row["s"])) == (300_000, 1, 300_000, 60 * sum(range(5000)))
+
+
+def test_settings_take_any_number_and_white_space(spark):
+    from stockline.plans.decisions import coerce_setting
+
+    cases = [("low_stock_threshold", "9" * 20, "100"), ("low_stock_threshold", "7\t", "7"), ("critical_threshold", "-" + "9" * 12, "0"),
+             ("critical_threshold", "0000000000012", "12"), ("z_score_threshold", "5f", "3.0"), ("z_score_threshold", " 2.5 ", "2.5")]
+    df = spark.createDataFrame(cases, "k string, v string, want string")
+    assert df.where(coerce_setting(F.col("k"), F.col("v")) != F.col("want")).collect() == []

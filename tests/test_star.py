@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from stockline.functions.core import utc_midnight
 from stockline.plans import star
 from stockline.sources.tables import Tables
 
@@ -68,3 +70,20 @@ def test_extend_dimensions_is_insert_only(spark, data_dir):
     assert keys.count() == keys.distinct().count()
     assert out.filter((F.col("kind") == "product") & (F.col("name") == "stale")).count() == existing.count()
     assert out.filter(F.col("kind") == "product").count() == t.products.select("sku").distinct().count()
+
+
+def test_new_warehouse_and_later_day_keep_the_star_equal(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    before = t.as_of - dt.timedelta(days=5)
+    early = t.movements.filter(F.col("created_at") < F.lit(utc_midnight(before + dt.timedelta(days=1))))
+    store = star.StarStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    star.build_star(spark, store, t.products, t.suppliers, early, before)
+    codes = {r["warehouse_name"]: r["warehouse_code"] for r in store.read("dim_warehouse").collect()}
+    name = min(codes)
+    # a made-up warehouse whose name sorts before one with the same code
+    moved = t.products.withColumn("warehouse", F.when(F.col("id") == 1, F.concat(F.lit(name[:6]), F.lit("!"))).otherwise(F.col("warehouse")))
+    star.update_star(spark, store, moved, t.suppliers, t.movements, t.as_of)
+    after = {r["warehouse_name"]: r["warehouse_code"] for r in store.read("dim_warehouse").collect()}
+    assert {k: after[k] for k in codes} == codes and len(set(after.values())) == len(after)
+    assert store.read("dim_date").agg(F.max("date_key")).first()[0] == t.as_of
+    assert store.read("dim_date").count() == store.read("dim_date").distinct().count()

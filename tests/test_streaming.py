@@ -48,12 +48,25 @@ def test_live_kpis_stream(spark, odd_tables):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
     def run(src):
-        s = jobs.live_kpis_stream(jobs.file_stream(spark, src, "movements"), t.products)
-        jobs.run_available_now(s, f"{work}/ck", sink=jobs.batch_folder_sink(f"{work}/out"), mode="update")
+        jobs.run_available_now(jobs.file_stream(spark, src, "movements"), f"{work}/ck",
+                               sink=jobs.live_kpis_sink(t.products, f"{work}/raw", f"{work}/out"))
     _feed(spark, t.movements, 4, run)
     assert_same(jobs.latest_rows(spark, f"{work}/out", ["day"]), con, jobs.LIVE_KPIS_STREAM_SQL)
 
 
+def test_live_kpis_count_rows_however_late(spark, odd_tables):
+    _, t, _ = odd_tables
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write = jobs.live_kpis_sink(t.products, f"{work}/raw", f"{work}/out")
+    row = t.movements.orderBy("id").limit(1)
+    new = row.withColumn("created_at", F.lit("2025-06-30 12:00:00").cast("timestamp"))
+    old = row.withColumn("id", F.col("id") + 1).withColumn("created_at", F.lit("2025-05-01 12:00:00").cast("timestamp"))
+    for i, batch in enumerate([new, old, old]):
+        write(batch, i)
+    got = {str(r["day"]): r["movements"] for r in jobs.latest_rows(spark, f"{work}/out", ["day"]).collect()}
+    assert got == {"2025-06-30": 1, "2025-05-01": 1}
+
+
 def test_activity_windows_stream(spark, odd_tables):
     path, t, con = odd_tables
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -71,9 +84,11 @@ def test_daily_totals_stream_within_bounds(spark, odd_tables):
 
     def run(src):
         s = jobs.daily_totals_stream(jobs.file_stream(spark, src, "movements"))
-        jobs.run_available_now(s, f"{work}/ck", sink=jobs.batch_folder_sink(f"{work}/out"), mode="update")
+        jobs.run_available_now(s, f"{work}/ck", sink=jobs.batch_folder_sink(f"{work}/out"), mode="append")
     _feed(spark, t.movements, 4, run)
-    got = {r["day"]: r["total"] for r in jobs.latest_rows(spark, f"{work}/out", ["day"]).collect()}
+    rows = spark.read.parquet(f"{work}/out").collect()
+    got = {r["day"]: r["total"] for r in rows}
+    assert len(rows) == len(got)  # each day once, when it is closed
     full = {r[0]: r[1] for r in con.sql(
         "SELECT CAST(timezone('UTC', created_at) AS DATE), coalesce(sum(quantity), 0) "
         "FROM (SELECT DISTINCT id, created_at, quantity FROM movements) GROUP BY 1").fetchall()}
