@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockline.llm.texts import as_strings, by_bytes, read, stored
+from stockline.llm.texts import as_strings, by_bytes, ranges, read, stored
 from stockline.llm.token_ids import ids_of, library_encoder, shared_tokenizer, tokenizer_file, with_end
 
 DIMENSIONS, BITS = 4, 15
@@ -88,14 +88,21 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 4096, id
         for batch in by_bytes(batches, "text"):
             ids, begins = with_end(*ids_of(as_strings(batch.column("text")), name, *encoder), end_id)
             data = ids.astype("<u2" if (width := 2 if ids.max() < 1 << 16 else 4) == 2 else "<u4").tobytes()
-            marks = (begins * width).tolist()
+            # rows of one sequence at most, so that long documents do not make some ranges heavier than others
+            tokens = np.diff(begins)
+            parts = -(-tokens // size)
+            doc = np.repeat(np.arange(len(tokens)), parts)
+            start = ranges(np.zeros(len(parts), np.int64), parts) * size
+            length = np.minimum(tokens[doc] - start, size)
+            marks = ((begins[doc] + start) * width).tolist()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(document_keys(ids, begins)), pa.array(np.diff(begins)),
-                 pa.array([data[a:b] for a, b in zip(marks, marks[1:], strict=False)], pa.binary())],
-                ["id", "key", "n", "ids"])
+                [batch.column("id").take(pa.array(doc)), pa.array(document_keys(ids, begins)[doc]), pa.array(tokens[doc]),
+                 pa.array(start), pa.array(length),
+                 pa.array([data[a:a + n * width] for a, n in zip(marks, length.tolist(), strict=True)], pa.binary())],
+                ["id", "key", "n", "start", "length", "ids"])
 
     # stored, as the range sort reads its input twice
-    encoded = stored(rows.mapInArrow(encode, f"id {kind}, key long, n long, ids binary"), "encoded")
+    encoded = stored(rows.mapInArrow(encode, f"id {kind}, key long, n long, start long, length long, ids binary"), "encoded")
 
     def cut(batches):
         first = TaskContext.get().partitionId() << 32
@@ -129,14 +136,15 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 4096, id
         id_kind = None
         for batch in by_bytes(batches, "ids"):
             id_kind = batch.schema.field("id").type
-            for doc, n, data in zip(*(batch.column(c).to_pylist() for c in ("id", "n", "ids")), strict=True):
-                held.append((doc, 0, np.frombuffer(data, f"<u{len(data) // n}").astype("<u4"), n))
+            for doc, n, start, length, data in zip(
+                    *(batch.column(c).to_pylist() for c in ("id", "n", "start", "length", "ids")), strict=True):
+                held.append((doc, start, np.frombuffer(data, f"<u{len(data) // length}").astype("<u4"), n))
             if rows := pieces(False):
                 yield batch_of(rows, id_kind)
         if held and (rows := pieces(True)):
             yield batch_of(rows, id_kind)
 
-    ordered = encoded.repartitionByRange("key", "id").sortWithinPartitions("key", "id", "ids")
+    ordered = encoded.repartitionByRange("key", "id", "start").sortWithinPartitions("key", "id", "n", "start", "ids")
     return ordered.mapInArrow(
         cut, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
     ).withColumnRenamed("id", id_column)
