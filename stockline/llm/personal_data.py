@@ -23,8 +23,11 @@ from stockline.llm.texts import as_strings, by_bytes, edited, read, stored
 BASE = ("email", "ip", "card", "phone")
 KINDS = (*BASE, "ssn", "iban", "secret")
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Characters before the @ of an email address, and what follows them.
+MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# a match can only begin where a run of digits does; saying so keeps long runs linear
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOOSE = {
@@ -55,11 +58,23 @@ def luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
 
 
+def emails(text: str) -> list[tuple[int, int]]:
+    """(start, end) of leftmost addresses, found from their @ so that long runs without one cost nothing."""
+    found, free = [], 0
+    for m in DOMAIN.finditer(text):
+        start = m.start()
+        while start > free and text[start - 1] in MAILBOX:
+            start -= 1
+        if start < m.start():
+            found.append((start, m.end()))
+            free = m.end()
+    return found
+
+
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of the strict forms, leftmost and non-overlapping per kind."""
     found = []
-    if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+    found += [(start, 0, end) for start, end in emails(text)]
     for m in IP.finditer(text):
         if all(int(p) <= 255 for p in m[0].split(".")):
             found.append((m.start(), 1, m.end()))

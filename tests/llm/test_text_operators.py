@@ -170,6 +170,16 @@ def test_personal_data(spark):
     assert masked[0]["text"] == "Mail <EMAIL> or <PHONE>, card <CARD>." and masked[5]["text"] == texts[5]
 
 
+def test_strict_forms_match_their_plain_patterns():
+    plain = {0: re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), 1: re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")}
+    rng = random.Random(4)
+    for _ in range(3000):  # made-up text, dense in near misses
+        text = "".join(rng.choices("a1.@_ -", k=rng.randint(0, 30)))
+        want = sorted((m.start(), k, m.end()) for k, form in plain.items() for m in form.finditer(text))
+        assert [s for s in personal_data.base_spans(text) if s[1] < 2] == want
+    assert personal_data.base_spans("1" * 200_000 + " a@b.example " + "x" * 200_000) == [(200_001, 0, 200_012)]
+
+
 def test_resampling_on_held_out_labels(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(rng.choice("good plain prose about stock" .split() if i % 4 else "buy now $$$ click".split()) for _ in range(80)))
