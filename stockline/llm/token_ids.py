@@ -122,7 +122,11 @@ class WordCutter:
 
     def model_word(self, word: str) -> str:
         """The word in the letters that stand for its bytes."""
-        return word[1:] if word[:1] == "\1" else word.encode().decode("latin-1").translate(self.letters)
+        if word[:1] == "\1":
+            return word[1:]
+        if word.isascii() and word.isprintable():
+            return word.replace(" ", self.letters[32])
+        return word.encode().decode("latin-1").translate(self.letters)
 
 
 def library_encoder(definition: str) -> tuple[WordCutter, Callable[[Sequence[str]], list[bytes]]]:
@@ -145,14 +149,13 @@ def remembered(name: str, pieces: Sequence[str], encode: Callable[[Sequence[str]
     """``encode`` for every piece, through a two-generation memo of this worker."""
     memo = worker_memo(name)
     young, old = memo.setdefault("young", {}), memo.setdefault("old", {})
-    found = [young.get(p) for p in pieces]
+    found = list(map(young.get, pieces))
     missing = []
-    for i, value in enumerate(found):
-        if value is None:
-            if (value := old.get(pieces[i])) is None:
-                missing.append(i)
-            else:
-                found[i] = young[pieces[i]] = value
+    for i in [i for i, value in enumerate(found) if value is None]:
+        if (value := old.get(pieces[i])) is None:
+            missing.append(i)
+        else:
+            found[i] = young[pieces[i]] = value
     for i, value in zip(missing, encode([pieces[i] for i in missing]) if missing else [], strict=True):
         found[i] = value
         if len(pieces[i]) <= 64:
