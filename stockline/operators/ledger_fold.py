@@ -1,22 +1,16 @@
 """Ordered stock-balance fold with rejection of overselling.
 
-The balance of a product after a movement depends on which earlier
-movements were accepted, so it is not a prefix sum.  ``fold_arrays`` folds
-one product's rows (sorted by id) with numpy: while no outbound movement
-would drive the balance negative, a whole run of rows is one vectorised
-cumulative sum; at the first movement that would, that row is rejected and
-the fold resumes after it.  After many rejections in one product it
-finishes with a plain loop, which is linear.
-
-``fold_bucket`` handles many products per call (one Spark group per hash
-bucket of products): all products are folded at once with a grouped
-cumulative sum, and only products that actually reject something are
-re-folded one by one.
+The balance of a product after a movement depends on which earlier movements
+were accepted, so it is not a prefix sum.  ``fold_arrays`` folds one run of a
+product's rows; ``fold_sorted`` reads a partition sorted by product and id and
+carries the balance from batch to batch, so its memory does not depend on how
+many movements a product has.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,76 +18,49 @@ from pyspark import cloudpickle
 
 FOLD_SCHEMA = "id long, product_id long, accepted boolean, reason string, balance_after long"
 
-_VECTOR_ROUNDS = 64
-
 
 def fold_arrays(opening: int, signed: np.ndarray, is_out: np.ndarray, valid: np.ndarray):
-    """Fold one product's rows.
+    """Fold rows of one product in id order.
 
     ``signed`` is +quantity for additions and -quantity for OUT rows (0 for
     invalid rows), ``is_out`` marks OUT rows, ``valid`` rows that passed the
     row checks.  Returns (accepted, balance_after) arrays.
     """
-    n = len(signed)
-    accepted = valid.copy()
-    balance = np.empty(n, dtype=np.int64)
-    b = int(opening)
-    i = 0
-    rounds = 0
-    while i < n and rounds < _VECTOR_ROUNDS:
-        run = np.cumsum(signed[i:]) + b
-        bad = np.flatnonzero(is_out[i:] & valid[i:] & (run < 0))
-        if len(bad) == 0:
-            balance[i:] = run
-            return accepted, balance
-        j = i + int(bad[0])
-        if j > i:
-            balance[i:j] = run[: j - i]
-            b = int(balance[j - 1])
-        accepted[j] = False
-        balance[j] = b
-        i = j + 1
-        rounds += 1
-    for k in range(i, n):
-        if valid[k]:
-            nb = b + int(signed[k])
-            if is_out[k] and nb < 0:
-                accepted[k] = False
-            else:
-                b = nb
-        balance[k] = b
-    return accepted, balance
-
-
-def fold_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-    """applyInPandas kernel: the rows of one bucket of products, each with its opening balance."""
-    pdf = pdf.sort_values(["product_id", "id"], kind="stable").reset_index(drop=True)
-    pid = pdf["product_id"].to_numpy(dtype=np.int64)
-    valid = pdf["valid"].to_numpy(dtype=bool)
-    qty = pdf["quantity"].fillna(0).to_numpy(dtype=np.int64)
-    is_out = pdf["type"].to_numpy(dtype=object) == "OUT"
-    signed = np.where(valid, np.where(is_out, -qty, qty), 0).astype(np.int64)
-    opening = pdf["opening"].to_numpy(dtype=np.int64)
-
-    balance = pd.Series(signed).groupby(pid).cumsum().to_numpy(dtype=np.int64) + opening
-    accepted = valid.copy()
-    bad = is_out & valid & (balance < 0)
-    if bad.any():
+    accepted, balances, balance = [], [], int(opening)
+    for change, out, good in zip(signed.tolist(), is_out.tolist(), valid.tolist(), strict=True):
+        good = good and not (out and balance + change < 0)
+        if good:
+            balance += change
+        accepted.append(good)
+        balances.append(balance)
+    return np.array(accepted, dtype=bool), np.array(balances, dtype=np.int64)
+
+
+def fold_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """mapInPandas kernel: rows sorted by product and id, each with its product's opening balance."""
+    product, carried = None, 0
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        pid = pdf["product_id"].to_numpy(dtype=np.int64)
+        valid = pdf["valid"].to_numpy(dtype=bool)
+        qty = pdf["quantity"].fillna(0).to_numpy(dtype=np.int64)
+        is_out = pdf["type"].to_numpy(dtype=object) == "OUT"
+        signed = np.where(valid, np.where(is_out, -qty, qty), 0)
+        opening = pdf["opening"].to_numpy(dtype=np.int64)
         starts = np.flatnonzero(np.r_[True, pid[1:] != pid[:-1]])
-        ends = np.r_[starts[1:], len(pid)]
-        group_bad = np.add.reduceat(bad.astype(np.int64), starts) > 0
-        for a, b in zip(starts[group_bad], ends[group_bad]):
-            acc, bal = fold_arrays(int(opening[a]), signed[a:b], is_out[a:b], valid[a:b])
-            accepted[a:b] = acc
-            balance[a:b] = bal
-    reason = np.where(~valid, "invalid", np.where(accepted, None, "negative_balance"))
-    return pd.DataFrame({
-        "id": pdf["id"].to_numpy(dtype=np.int64),
-        "product_id": pid,
-        "accepted": accepted & valid,
-        "reason": reason,
-        "balance_after": balance,
-    })
+        accepted, balance = np.empty(len(pid), bool), np.empty(len(pid), np.int64)
+        for a, b in zip(starts, np.r_[starts[1:], len(pid)], strict=True):
+            first = carried if pid[a] == product else opening[a]
+            accepted[a:b], balance[a:b] = fold_arrays(first, signed[a:b], is_out[a:b], valid[a:b])
+            product, carried = pid[a], balance[b - 1]
+        yield pd.DataFrame({
+            "id": pdf["id"].to_numpy(dtype=np.int64),
+            "product_id": pid,
+            "accepted": accepted,
+            "reason": np.where(~valid, "invalid", np.where(accepted, None, "negative_balance")),
+            "balance_after": balance,
+        })
 
 
 def ledger_state_step(key, batches, state):

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,18 +34,33 @@ FOREST_SCHEMA = "product_id long, day date, flagged boolean, score double"
 Z95 = 1.96
 
 
-def per_product(kernel, empty_schema_columns: list[str]):
-    """Wrap a one-product kernel so one Python call serves a whole hash bucket
-    of products (Spark groups by bucket; pandas splits the bucket by product)."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = [kernel(g) for _, g in pdf.groupby("product_id", sort=False)]
-        parts = [p for p in parts if len(p)]
-        if not parts:
-            return pd.DataFrame({c: [] for c in empty_schema_columns})
-        return pd.concat(parts, ignore_index=True)
+def per_product(kernel):
+    """mapInPandas function that runs a one-product kernel over rows sorted by
+    product, holding one batch and one product's history at a time."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None  # rows of the product that may go on in the next batch
+        for batch in batches:
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            if not len(rows):
+                continue
+            last = rows["product_id"] == rows["product_id"].iloc[-1]
+            held = rows[last]
+            done = [kernel(g) for _, g in rows[~last].groupby("product_id", sort=False)]
+            if done:
+                yield pd.concat(done, ignore_index=True)
+        if held is not None:
+            yield kernel(held)
     return run
 
 
+def ensemble_forecast(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
+    """Mean of the seasonal and the ARIMA forecast of one product."""
+    a, b = seasonal_forecast(pdf, horizon), arima_forecast(pdf, horizon)
+    for c in ("yhat", "lower", "upper", "baseline", "accuracy"):
+        a[c] = (a[c] + b[c]) / 2
+    return a
+
+
 def accuracy(y: np.ndarray, fitted: np.ndarray) -> float:
     """100 - 100 x mean absolute in-sample error / max(mean, 1), clamped to 0..99.5, 2 places."""
     mae = float(np.mean(np.abs(y - fitted))) if len(y) else 0.0
@@ -159,15 +175,15 @@ def _avg_path(m: float) -> float:
     return 2.0 * (math.log(m - 1) + 0.5772156649015329) - 2.0 * (m - 1) / m
 
 
-def isolation_scores(x: np.ndarray, trees: int = 80, seed: int = 42, max_samples: int = 256) -> np.ndarray:
+def isolation_scores(x: np.ndarray, trees: int = 80, seed: int = 42) -> np.ndarray:
     """Anomaly score in (0, 1] of every value; higher is more isolated.
 
     In one dimension every tree node holds a contiguous range of the sorted
-    subsample and of the sorted values, so a split is two binary searches and
+    sample and of the sorted values, so a split is two binary searches and
     a tree is grown with an explicit stack instead of recursion.
     """
     n = len(x)
-    psi = min(max_samples, n)
+    psi = n
     limit = math.ceil(math.log2(max(psi, 2)))
     rng = np.random.default_rng(seed)
     order = np.argsort(x, kind="stable")

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from stockline.operators import models
 from stockline.operators.relational import top_n_per_group
-from stockline.plans.forecast import _history_sql, append_once, daily_history
-from stockline.sources.tables import Tables
+from stockline.plans.forecast import _history_sql, daily_history, per_series
+from stockline.sources.tables import Tables, append_once, run_folder, written
 
 KEEP = 25
 
@@ -90,13 +90,7 @@ def anomaly_forest(history: DataFrame, contamination: float = 0.05, threshold: f
     for short series and for series where the forest flags nothing."""
     scored = _scored(history)
     long = scored.filter(F.col("n") >= min_points)
-    n = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    run = models.per_product(functools.partial(models.forest_flags, contamination=contamination),
-                             ["product_id", "day", "flagged", "score"])
-    # an explicit repartition keeps the buckets apart (little data, much compute per product)
-    flags = long.select("product_id", "day", "y").withColumn(
-        "_bucket", F.pmod(F.xxhash64("product_id"), F.lit(n))
-    ).repartition(n, "_bucket").groupBy("_bucket").applyInPandas(run, models.FOREST_SCHEMA).filter("flagged")
+    flags = per_series(long, functools.partial(models.forest_flags, contamination=contamination), models.FOREST_SCHEMA).filter("flagged")
     f = long.join(flags, ["product_id", "day"])
     kind, zr = _describe(F.col("_z"))
     f = f.select(
@@ -209,8 +203,12 @@ def spc_limits_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def anomaly_run_job(spark: SparkSession, path: str) -> DataFrame:
+    """Find every product's anomalies, append them to an anomaly log below the checkpoint folder, return them."""
     t, h = _hist(spark, path)
-    return anomaly_run(t.products, h)
+    folder = run_folder(spark, "anomalies")
+    run = written(anomaly_run(t.products, h), f"{folder}/rows")
+    save_anomaly_run(run, f"{folder}/log")
+    return run
 
 
 def anomaly_portfolio_job(spark: SparkSession, path: str) -> DataFrame:

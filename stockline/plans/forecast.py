@@ -21,7 +21,7 @@ from stockline.functions import core as fn
 from stockline.operators import models
 from stockline.operators.relational import once, top_n_per_group
 from stockline.plans.sqlparts import AS_OF, MOVES
-from stockline.sources.tables import Tables
+from stockline.sources.tables import Tables, append_once, run_folder, written
 
 FORECAST_COLUMNS = ["product_id", "step", "ds", "yhat", "lower", "upper", "baseline", "accuracy"]
 
@@ -36,10 +36,6 @@ def daily_history(movements: DataFrame, as_of: dt.date, days: int = 180) -> Data
     return m.groupBy("product_id", fn.utc_date("created_at").alias("day")).agg(fn.sum_long("quantity").alias("y"))
 
 
-def _history_sizes(history: DataFrame) -> DataFrame:
-    return history.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-
-
 def moving_average_stats(history: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
     """Per series (``keys``): last day, baseline, band sigma and slope of the moving-average model."""
     w_all = Window.partitionBy(*keys)
@@ -108,17 +104,26 @@ def moving_average_cache_rows(history: DataFrame, run_id, generated_at, horizon:
     )
 
 
-def _model_or_average(history: DataFrame, horizon: int, min_points: int, kernel) -> DataFrame:
-    sizes = _history_sizes(history)
-    short = history.join(sizes.filter(F.col("n") < min_points).select("product_id"), "product_id", "left_semi")
-    long = history.join(sizes.filter(F.col("n") >= min_points).select("product_id"), "product_id", "left_semi")
+def per_series(history: DataFrame, kernel, schema: str) -> DataFrame:
+    """Run a one-product kernel on every product's history.
+
+    The fits are much work on few rows, so an explicit number of partitions
+    keeps adaptive execution from merging them into one task.
+    """
     n = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    run = models.per_product(functools.partial(kernel, horizon=horizon), FORECAST_COLUMNS)
-    # an explicit repartition keeps the buckets apart: the fits are compute-heavy on little data,
-    # which adaptive execution would otherwise coalesce into a single task
-    fitted = long.select("product_id", "day", "y").withColumn(
-        "_bucket", F.pmod(F.xxhash64("product_id"), F.lit(n))
-    ).repartition(n, "_bucket").groupBy("_bucket").applyInPandas(run, models.FORECAST_SCHEMA)
+    rows = history.select("product_id", "day", "y").repartition(n, "product_id").sortWithinPartitions("product_id", "day")
+    return rows.mapInPandas(models.per_product(kernel), schema)
+
+
+def _by_length(history: DataFrame, points: int) -> tuple[DataFrame, DataFrame]:
+    """Histories of fewer than ``points`` days, and the others."""
+    h = history.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("product_id")))
+    return h.filter(F.col("_n") < points).drop("_n"), h.filter(F.col("_n") >= points).drop("_n")
+
+
+def _model_or_average(history: DataFrame, horizon: int, min_points: int, kernel) -> DataFrame:
+    short, long = _by_length(history, min_points)
+    fitted = per_series(long, functools.partial(kernel, horizon=horizon), models.FORECAST_SCHEMA)
     return moving_average(short, horizon).unionByName(fitted)
 
 
@@ -133,19 +138,17 @@ def arima(history: DataFrame, horizon: int = 90) -> DataFrame:
 
 
 def ensemble(history: DataFrame, horizon: int = 90) -> DataFrame:
-    """Mean of the seasonal and ARIMA forecasts per product and step."""
-    a = seasonal(history, horizon).alias("a")
-    b = arima(history, horizon).alias("b")
-    j = a.join(b, ["product_id", "step"])
-
-    def mean(c: str):
-        return (F.col(f"a.{c}") + F.col(f"b.{c}")) / 2
-
-    return j.select(
-        "product_id", "step", F.col("a.ds").alias("ds"),
-        mean("yhat").alias("yhat"), mean("lower").alias("lower"), mean("upper").alias("upper"),
-        mean("baseline").alias("baseline"), F.bround(mean("accuracy"), 2).alias("accuracy"),
-    )
+    """Mean of the seasonal and ARIMA forecasts per product and step.
+
+    Products long enough for both models are fitted in one pass; the others
+    take the moving average in place of the models they are too short for.
+    """
+    short, long = _by_length(history, 20)
+    both = per_series(long, functools.partial(models.ensemble_forecast, horizon=horizon), models.FORECAST_SCHEMA)
+    a, b = seasonal(short, horizon).alias("a"), moving_average(short, horizon).alias("b")
+    mean = [((F.col(f"a.{c}") + F.col(f"b.{c}")) / 2).alias(c) for c in FORECAST_COLUMNS[3:]]
+    rest = a.join(b, ["product_id", "step"]).select("product_id", "step", F.col("a.ds").alias("ds"), *mean)
+    return both.unionByName(rest).withColumn("accuracy", F.bround("accuracy", 2))
 
 
 MODELS = {"prophet": seasonal, "arima": arima, "ensemble": ensemble, "moving_average": moving_average}
@@ -177,18 +180,6 @@ def cache_rows(run: DataFrame, run_id: str, generated_at: dt.datetime, horizon:
     )
 
 
-def append_once(new: DataFrame, path: str, keys: list[str]) -> None:
-    """Append rows whose keys are not in the table at ``path`` yet (rerun-safe)."""
-    spark = new.sparkSession
-    try:
-        existing = spark.read.parquet(path).select(*keys)
-        new = new.join(existing, keys, "left_anti")
-    except Exception as err:  # first write: the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    new.write.mode("append").parquet(path)
-
-
 def save_forecast_run(run: DataFrame, path: str, horizon: int, run_id: str | None = None,
                       generated_at: dt.datetime | None = None) -> str:
     """Append a run to the forecast cache once per (run_id, product_id)."""
@@ -291,8 +282,12 @@ def forecast_ensemble_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def forecast_run_job(spark: SparkSession, path: str) -> DataFrame:
+    """Forecast every product, save the run in a forecast cache below the checkpoint folder, return its rows."""
     t, h = _hist(spark, path)
-    return forecast_run(t.products, h)
+    folder = run_folder(spark, "forecast")
+    run = written(forecast_run(t.products, h), f"{folder}/rows")
+    save_forecast_run(run, f"{folder}/cache", horizon=90)
+    return run
 
 
 def forecast_portfolio_job(spark: SparkSession, path: str) -> DataFrame:

@@ -1,26 +1,19 @@
 """Stock ledger: apply movements to product stock in arrival (id) order,
 rejecting invalid rows and any outbound movement that would oversell.
 
-Row checks are native Spark (``movement_checks``).  The ordered fold runs
-in ``applyInPandas`` over hash buckets of products (see
-``operators.ledger_fold``).  To keep a
-product with a huge history from landing whole in one Python worker, the id
-range can be cut into ``slices``: each slice is folded for all products in
-parallel, starting from the balances the previous slice ended with, so a
-worker only ever holds one slice of one product.  Balances between slices
-are checkpointed, which also cuts the lineage.
+Row checks are native Spark (``movement_checks``).  The ordered fold reads
+partitions sorted by product and id (see ``operators.ledger_fold``) and holds
+one batch of rows at a time, whatever the size of a product's history.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockline.operators.ledger_fold import FOLD_SCHEMA, fold_bucket
+from stockline.operators.ledger_fold import FOLD_SCHEMA, fold_sorted
 from stockline.plans.quality import movement_checks
-from stockline.sources.tables import Tables, require_checkpoint_dir
+from stockline.sources.tables import Tables, append_once, run_folder, written
 
 
 def _opening(products: DataFrame) -> DataFrame:
@@ -29,64 +22,24 @@ def _opening(products: DataFrame) -> DataFrame:
     ).dropDuplicates(["product_id"])
 
 
-def _fold(rows: DataFrame, balances: DataFrame) -> DataFrame:
-    """Fold every product's rows; products are grouped into hash buckets so one
-    Python call folds many products with a grouped cumulative sum."""
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    r = rows.join(balances, "product_id").withColumn("_bucket", F.pmod(F.xxhash64("product_id"), F.lit(n)))
-    return r.repartition(n, "_bucket").groupBy("_bucket").applyInPandas(fold_bucket, FOLD_SCHEMA)
-
-
-def stock_ledger(movements: DataFrame, products: DataFrame, slices: int = 1) -> DataFrame:
+def stock_ledger(movements: DataFrame, products: DataFrame) -> DataFrame:
     """One decision per distinct movement id: accepted, reason, balance after.
 
     Rows without a known product are rejected as invalid with no balance.
-    ``slices`` > 1 folds the id range in that many consecutive parts.
     """
     checked = movement_checks(movements, products).select(
         "id", "product_id", "type", "quantity", F.col("accepted").alias("valid")
     )
-    orphans = checked.filter(F.col("product_id").isNull()).select(
-        "id", "product_id", F.lit(False).alias("accepted"), F.lit("invalid").alias("reason"),
-        F.lit(None).cast("long").alias("balance_after"),
-    )
     opening = _opening(products)
-    known = checked.join(opening.select("product_id"), "product_id", "left_semi")
-    unknown = checked.filter(F.col("product_id").isNotNull()).join(opening.select("product_id"), "product_id", "left_anti").select(
+    known = checked.join(opening, "product_id")
+    # few narrow rows with much Python work each: an explicit number keeps adaptive execution from merging them
+    n = int(movements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    decided = known.repartition(n, "product_id").sortWithinPartitions("product_id", "id").mapInPandas(fold_sorted, FOLD_SCHEMA)
+    homeless = checked.join(opening, "product_id", "left_anti").select(
         "id", "product_id", F.lit(False).alias("accepted"), F.lit("invalid").alias("reason"),
         F.lit(None).cast("long").alias("balance_after"),
     )
-    if slices <= 1:
-        decided = _fold(known, opening)
-    else:
-        decided = _fold_in_slices(known, opening, slices)
-    return decided.unionByName(orphans).unionByName(unknown)
-
-
-def _fold_in_slices(rows: DataFrame, opening: DataFrame, slices: int) -> DataFrame:
-    require_checkpoint_dir(rows.sparkSession)
-    cuts = sorted(set(rows.select(F.col("id").cast("double").alias("i")).approxQuantile(
-        "i", [k / slices for k in range(1, slices)], 0.0001
-    )))
-    bounds = [None, *cuts, None]
-    balances = opening
-    parts = []
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("id") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("id") <= F.lit(hi))
-        part = _fold(rows.filter(cond), balances).checkpoint()
-        parts.append(part)
-        ends = part.groupBy("product_id").agg(F.max_by("balance_after", "id").alias("_end"))
-        balances = balances.join(ends, "product_id", "left").select(
-            "product_id", F.coalesce("_end", "opening").alias("opening")
-        ).checkpoint()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return decided.unionByName(homeless)
 
 
 def ledger_effects(decisions: DataFrame, movements: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
@@ -110,28 +63,27 @@ def ledger_effects(decisions: DataFrame, movements: DataFrame, products: DataFra
     return {"stock": stock, "audit": audit, "rejected": rejected}
 
 
-# Rows per slice of the ledger fold: above this the id range is folded in
-# consecutive slices, so one worker never holds more than a slice of a product.
-SLICE_ROWS = 20_000_000
-
-
-def slices_for(movements: DataFrame, slice_rows: int = SLICE_ROWS) -> int:
-    """Number of id slices for a movement table (a metadata-only row count)."""
-    return max(1, math.ceil(movements.count() / slice_rows))
+def record_ledger(effects: dict[str, DataFrame], path: str) -> None:
+    """Write final stock, audit events and rejected movements below ``path``;
+    recording the same movements again adds nothing."""
+    for name, key in (("stock", "product_id"), ("audit", "target_id"), ("rejected", "id")):
+        append_once(effects[name], f"{path}/{name}", [key])
 
 
 def stock_ledger_job(spark: SparkSession, path: str) -> DataFrame:
+    """Decide every movement and record what follows from it below the checkpoint folder."""
     t = Tables(spark, path)
-    return stock_ledger(t.movements, t.products, slices_for(t.movements))
+    folder = run_folder(spark, "ledger")
+    decisions = written(stock_ledger(t.movements, t.products), f"{folder}/decisions")
+    record_ledger(ledger_effects(decisions, t.movements, t.products), folder)
+    return decisions
 
 
 def ledger_audit_events_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    decisions = stock_ledger(t.movements, t.products, slices_for(t.movements))
-    return ledger_effects(decisions, t.movements, t.products)["audit"]
+    return ledger_effects(stock_ledger(t.movements, t.products), t.movements, t.products)["audit"]
 
 
 def ledger_final_stock_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    decisions = stock_ledger(t.movements, t.products, slices_for(t.movements))
-    return ledger_effects(decisions, t.movements, t.products)["stock"]
+    return ledger_effects(stock_ledger(t.movements, t.products), t.movements, t.products)["stock"]

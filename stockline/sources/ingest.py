@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockline.functions import core as fn
 from stockline.plans.quality import movement_checks
-from stockline.sources.tables import SCHEMAS, Tables
+from stockline.sources.tables import SCHEMAS, Tables, run_folder
 
 INGEST_COLUMNS = ["id", "product_id", "sku", "type", "quantity", "reference", "notes", "user_id", "created_at", "month"]
 
@@ -72,9 +72,12 @@ def append_movements(accepted: DataFrame, rejected: DataFrame, target: str, quar
 
 
 def movement_ingest_job(spark: SparkSession, path: str) -> DataFrame:
+    """Load the movement files into a table by month below the checkpoint folder and return that table."""
     t = Tables(spark, path)
-    accepted, _ = ingest_movements(read_movement_files(spark, f"{path}/movements.parquet"), t.products)
-    return accepted.select(*INGEST_COLUMNS)
+    folder = run_folder(spark, "ingest")
+    accepted, rejected = ingest_movements(read_movement_files(spark, f"{path}/movements.parquet"), t.products)
+    append_movements(accepted.select(*INGEST_COLUMNS), rejected, f"{folder}/movements", f"{folder}/quarantine")
+    return spark.read.schema(accepted.select(*INGEST_COLUMNS).schema).parquet(f"{folder}/movements").select(*INGEST_COLUMNS)
 
 
 # ------------------------------------------------------- results stated in DuckDB SQL

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,3 +177,26 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockline-"))
         return spark.sparkContext.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder of the cluster")
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for what one run of a job writes, below the shared checkpoint folder."""
+    return f"{require_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and return it as read back, so that further outputs do not compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def append_once(new: DataFrame, path: str, keys: list[str]) -> None:
+    """Append rows whose keys are not in the table at ``path`` yet (rerun-safe)."""
+    spark = new.sparkSession
+    try:
+        existing = spark.read.parquet(path).select(*keys)
+        new = new.join(existing, keys, "left_anti")
+    except Exception as err:  # first write: the table does not exist yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+    new.write.mode("append").parquet(path)

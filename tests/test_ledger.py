@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from helpers import id_cuts, write_part
-from stockline.operators.ledger_fold import fold_arrays
+from stockline.operators.ledger_fold import fold_arrays, fold_sorted
 from stockline.plans import ledger
 from stockline.sources.tables import Tables
 from stockline.streaming import jobs
@@ -44,7 +44,6 @@ def test_ledger_matches_loop(spark, data_dir, folder):
     t = Tables(spark, os.path.join(data_dir, folder))
     expected = brute_force(t.movements.toPandas(), t.products.toPandas())
     assert as_map(ledger.stock_ledger(t.movements, t.products)) == expected
-    assert as_map(ledger.stock_ledger(t.movements, t.products, slices=3)) == expected
 
 
 def test_fold_vectors():
@@ -55,13 +54,32 @@ def test_fold_vectors():
     assert list(bal) == [5, 5] and list(acc) == [True, False]
 
 
-def test_fold_many_rejections_switches_to_loop():
+def test_fold_many_rejections():
     n = 500
     signed = np.array([-1000] * n + [5])
     acc, bal = fold_arrays(3, signed, np.array([True] * n + [False]), np.array([True] * (n + 1)))
     assert not acc[:n].any() and bal[-1] == 8
 
 
+def test_fold_carries_one_product_over_batches():
+    rows = pd.DataFrame({"id": range(9), "product_id": [1] + [2] * 7 + [3], "type": ["IN"] + ["OUT"] * 7 + ["IN"], "quantity": [2] * 9,
+                         "valid": [True] * 9, "opening": [1] + [9] * 7 + [5]})
+    whole = pd.concat(fold_sorted(iter([rows])))
+    for size in (1, 2, 4):
+        parts = pd.concat(fold_sorted(rows.iloc[a:a + size] for a in range(0, 9, size)))
+        assert parts.reset_index(drop=True).equals(whole)
+    assert list(whole["balance_after"]) == [3, 7, 5, 3, 1, 1, 1, 1, 7] and whole["accepted"].sum() == 6
+
+
+def test_recording_the_ledger_twice_adds_nothing(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    effects = ledger.ledger_effects(ledger.stock_ledger(t.movements, t.products), t.movements, t.products)
+    for _ in range(2):
+        ledger.record_ledger(effects, path)
+        assert {n: spark.read.parquet(f"{path}/{n}").count() for n in effects} == {n: e.count() for n, e in effects.items()}
+
+
 def test_ledger_balance_never_negative(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.01"))
     out = ledger.stock_ledger(t.movements, t.products)

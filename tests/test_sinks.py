@@ -58,6 +58,10 @@ def test_apply_drafts(spark, data_dir):
     updated = {r["id"]: r["on_order"] for r in effects["products"].collect()}
     assert all(updated[r["product_id"]] == r["quantity"] for r in drafts.collect())
     assert effects["audit"].count() == drafts.count()
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for _ in range(2):
+        decisions.record_drafts(effects, path)
+        assert {n: spark.read.parquet(f"{path}/{n}").count() for n in effects} == {n: e.count() for n, e in effects.items()}
 
 
 def test_catalogue_csv(spark, data_dir):
