@@ -22,6 +22,16 @@ def once(df: DataFrame, key: str = "id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def once_with(df: DataFrame, *cols: str, key: str = "id") -> DataFrame:
+    """The named columns with each ``key`` counted once.
+
+    A table without the key column holds no copies any more: jobs that need
+    the same rows many times drop copies once, keep the rest without the key,
+    and pass that on.
+    """
+    return once(df.select(key, *cols), key) if key in df.columns else df.select(*cols)
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], position: str | None = None) -> DataFrame:
     """The first ``k`` rows in ``order`` (TakeOrderedAndProject: a per-task
     heap of k rows, then one merge), optionally numbered 1..k."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockline.functions import core as fn
-from stockline.operators.relational import attach_row, day_spine, once, ranked_running_sum, top_k
+from stockline.operators.relational import attach_row, day_spine, once_with, ranked_running_sum, top_k
 from stockline.plans.sqlparts import AS_OF, MOVES
 from stockline.sources.tables import Tables
 
@@ -37,7 +37,7 @@ def _product_totals(products: DataFrame, critical_pct: float) -> DataFrame:
 
 
 def _units_on(movements: DataFrame, day: dt.date) -> DataFrame:
-    m = once(movements.filter(fn.day_range("created_at", day, day)).select("id", "quantity"))
+    m = once_with(movements.filter(fn.day_range("created_at", day, day)), "quantity")
     return m.agg(fn.sum_long("quantity").alias("units_today"))
 
 
@@ -80,7 +80,7 @@ def daily_totals(spark: SparkSession, movements: DataFrame, as_of: dt.date, days
     """Units moved per UTC day over the trailing ``days`` (clamped 1..365), zero-filled."""
     days = max(1, min(365, int(days)))
     start = as_of - dt.timedelta(days=days - 1)
-    m = once(movements.filter(fn.day_range("created_at", start, as_of)).select("id", "created_at", "quantity"))
+    m = once_with(movements.filter(fn.day_range("created_at", start, as_of)), "created_at", "quantity")
     per_day = m.groupBy(fn.utc_date("created_at").alias("day")).agg(fn.sum_long("quantity").alias("total"))
     return (
         day_spine(spark, start, as_of)
@@ -118,7 +118,7 @@ def reorder_queue(products: DataFrame, low_pct: float = 20, critical_pct: float
 def most_moved(products: DataFrame, movements: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
     """The product with the most units moved since ``as_of - days`` (ties by id)."""
     since = as_of - dt.timedelta(days=days)
-    m = once(movements.filter(F.col("created_at") >= F.lit(fn.utc_midnight(since))).select("id", "product_id", "quantity"))
+    m = once_with(movements.filter(F.col("created_at") >= F.lit(fn.utc_midnight(since))), "product_id", "quantity")
     per = m.groupBy(F.col("product_id").alias("id")).agg(fn.sum_long("quantity").alias("units"))
     joined = products.select("id", "sku", "name").join(per, "id", "left").select(
         "id", "sku", "name", F.coalesce("units", F.lit(0)).cast("long").alias("units")
@@ -141,9 +141,7 @@ def slow_movers(products: DataFrame, movements: DataFrame, as_of: dt.date, k: in
 
 def _outbound_leaders(products: DataFrame, movements: DataFrame, as_of: dt.date, days: int) -> DataFrame:
     since = as_of - dt.timedelta(days=days)
-    m = once(
-        movements.filter(F.col("created_at") >= F.lit(fn.utc_midnight(since))).select("id", "product_id", "type", "quantity")
-    )
+    m = once_with(movements.filter(F.col("created_at") >= F.lit(fn.utc_midnight(since))), "product_id", "type", "quantity")
     is_out = F.col("type") == "OUT"
     per = m.groupBy("product_id").agg(
         fn.sum_long(F.when(is_out, F.col("quantity"))).alias("units"),
@@ -171,10 +169,8 @@ def top_sales(products: DataFrame, movements: DataFrame, as_of: dt.date, days: i
 def top_suppliers_ytd(suppliers: DataFrame, products: DataFrame, movements: DataFrame, as_of: dt.date, k: int = 5) -> DataFrame:
     """Suppliers by inbound spend since 1 January of ``as_of``'s year."""
     jan1 = dt.date(as_of.year, 1, 1)
-    m = once(
-        movements.filter((F.col("created_at") >= F.lit(fn.utc_midnight(jan1))) & (F.col("type") == "IN"))
-        .select("id", "product_id", "quantity")
-    )
+    m = once_with(movements.filter((F.col("created_at") >= F.lit(fn.utc_midnight(jan1))) & (F.col("type") == "IN")),
+                  "product_id", "quantity")
     per_product = m.groupBy(F.col("product_id").alias("id")).agg(fn.sum_long("quantity").alias("_units"))
     p = products.filter(F.col("supplier_id").isNotNull()).select("id", "supplier_id", "unit_price").join(per_product, "id", "left")
     per_supplier = p.groupBy(F.col("supplier_id").alias("id")).agg(
@@ -211,10 +207,8 @@ def turnover_by_category(products: DataFrame, movements: DataFrame, as_of: dt.da
     never fans out however many movements a product has.
     """
     since = as_of - dt.timedelta(days=days)
-    m = once(
-        movements.filter((F.col("created_at") >= F.lit(fn.utc_midnight(since))) & (F.col("type") == "OUT"))
-        .select("id", "product_id", "quantity")
-    )
+    m = once_with(movements.filter((F.col("created_at") >= F.lit(fn.utc_midnight(since))) & (F.col("type") == "OUT")),
+                  "product_id", "quantity")
     per = m.groupBy(F.col("product_id").alias("id")).agg(
         F.count(F.lit(1)).alias("_rows"), F.sum(F.col("quantity").cast("long")).alias("_qty")
     )
@@ -332,7 +326,9 @@ def landing_stats(products: DataFrame, suppliers: DataFrame, movements: DataFram
 
 def dashboard_bundle(spark: SparkSession, products: DataFrame, suppliers: DataFrame, movements: DataFrame,
                      as_of: dt.date, low_pct: float = 20, critical_pct: float = 10) -> dict[str, DataFrame]:
-    """Every dashboard panel for one day, sharing one cached product scan."""
+    """Every dashboard panel for one day, sharing one cached scan of products and
+    one of movements, reduced to one row per id."""
+    movements = once_with(movements, "product_id", "type", "quantity", "created_at").drop("id").persist()
     products = products.persist()
     return {
         "kpis": dashboard_kpis(products, movements, as_of, critical_pct),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stockline.functions import core as fn
 from stockline.operators.relational import (
-    attach_row, day_spine, month_spine, once, top_k, top_n_per_group,
+    attach_row, day_spine, month_spine, once_with, top_k, top_n_per_group,
 )
 from stockline.plans.scope import Period, has_filter, in_scope, period_movements, scoped
 from stockline.plans.sqlparts import AS_OF, MOVES
@@ -37,12 +37,20 @@ def _per_product_day(movements: DataFrame, cond: Column | None = None, types: Se
     m = movements if cond is None else movements.filter(cond)
     if types is not None:
         m = m.filter(F.col("type").isin(list(types)))
-    m = once(m.select("id", "product_id", "type", "quantity", "created_at"))
+    m = once_with(m, "product_id", "type", "quantity", "created_at")
     return m.groupBy("product_id", "type", fn.utc_date("created_at").alias("day")).agg(
         F.sum(F.col("quantity").cast("long")).alias("qty"), F.count(F.lit(1)).alias("rows")
     )
 
 
+def _per_product(movements: DataFrame, types: Sequence[str] | None, **sums: Column) -> DataFrame:
+    """Each movement id once, the given sums per product over all time."""
+    m = movements if types is None else movements.filter(F.col("type").isin(list(types)))
+    return once_with(m, "product_id", "quantity", "created_at").groupBy("product_id").agg(
+        *[F.sum(c.cast("long")).alias(name) for name, c in sums.items()]
+    )
+
+
 def _priced(per: DataFrame, products: DataFrame, cols: Sequence[str] = ()) -> DataFrame:
     """Attach product attributes (inner join on id) to pre-aggregated movements."""
     p = products.select(F.col("id").alias("product_id"), "unit_price", *cols)
@@ -322,7 +330,7 @@ def period_scorecard(spark: SparkSession, products: DataFrame, movements: DataFr
     one scan and one grouped aggregate serve all four periods.
     """
     periods = four_periods(as_of)
-    m = once(_in_periods(movements, "created_at", periods).select("id", "product_id", "type", "quantity", "created_at"))
+    m = once_with(_in_periods(movements, "created_at", periods), "product_id", "type", "quantity", "created_at")
     per = m.select("product_id", "type", "quantity", F.explode(_tag_periods("created_at", periods)).alias("period")).groupBy(
         "period", "product_id"
     ).agg(
@@ -365,7 +373,7 @@ def sales_scorecard(spark: SparkSession, products: DataFrame, movements: DataFra
                     warehouses: Sequence[str] = (), categories: Sequence[str] = ()) -> DataFrame:
     """Revenue, units and outbound movement count for the four periods."""
     periods = four_periods(as_of)
-    m = once(_in_periods(movements.filter(_type_is("OUT")), "created_at", periods).select("id", "product_id", "quantity", "created_at"))
+    m = once_with(_in_periods(movements.filter(_type_is("OUT")), "created_at", periods), "product_id", "quantity", "created_at")
     per = m.select("product_id", "quantity", F.explode(_tag_periods("created_at", periods)).alias("period")).groupBy(
         "period", "product_id"
     ).agg(fn.sum_long("quantity").alias("qty"), F.count(F.lit(1)).alias("rows"))
@@ -469,12 +477,9 @@ def ytd_value_compare(spark: SparkSession, products: DataFrame, movements: DataF
 def _category_compare(products: DataFrame, movements: DataFrame, cur: tuple[dt.date, dt.date],
                       prev: tuple[dt.date, dt.date], types, warehouses, categories) -> DataFrame:
     """Per category with any movement ever: value in the current and previous window ([start, end))."""
-    per = _per_product_day(movements, None, types)
-    in_cur = (F.col("day") >= F.lit(cur[0])) & (F.col("day") < F.lit(cur[1]))
-    in_prev = (F.col("day") >= F.lit(prev[0])) & (F.col("day") < F.lit(prev[1]))
-    per = per.groupBy("product_id").agg(
-        F.sum(F.when(in_cur, F.col("qty"))).alias("qc"), F.sum(F.when(in_prev, F.col("qty"))).alias("qp")
-    )
+    one = dt.timedelta(days=1)
+    per = _per_product(movements, types, qc=F.when(fn.day_range("created_at", cur[0], cur[1] - one), F.col("quantity")),
+                       qp=F.when(fn.day_range("created_at", prev[0], prev[1] - one), F.col("quantity")))
     p = in_scope(products, warehouses, categories).filter(F.col("category").isNotNull() & F.col("unit_price").isNotNull())
     return _priced(per, p, ["category"]).groupBy("category").agg(
         fn.sum_money(_value("qc")).alias("cur"), fn.sum_money(_value("qp")).alias("prev")
@@ -560,7 +565,7 @@ def sales_cumulative_compare(spark: SparkSession, products: DataFrame, movements
 def sales_by_warehouse(products: DataFrame, movements: DataFrame, warehouses: Sequence[str] = (),
                        categories: Sequence[str] = ()) -> DataFrame:
     """Outbound units and value per stored warehouse over all time."""
-    per = _per_product_day(movements, None, ["OUT"]).groupBy("product_id").agg(F.sum("qty").alias("qty"))
+    per = _per_product(movements, ["OUT"], qty=F.col("quantity"))
     p = in_scope(products, warehouses, categories).filter(F.col("warehouse").isNotNull() & F.col("unit_price").isNotNull())
     return _priced(per, p, ["warehouse"]).groupBy("warehouse").agg(
         fn.sum_long("qty").alias("units"), fn.sum_money(_value()).alias("value")
@@ -570,7 +575,7 @@ def sales_by_warehouse(products: DataFrame, movements: DataFrame, warehouses: Se
 def top_sellers(products: DataFrame, movements: DataFrame, warehouses: Sequence[str] = (),
                 categories: Sequence[str] = (), k: int = 12) -> DataFrame:
     """Products with the highest outbound value over all time."""
-    per = _per_product_day(movements, None, ["OUT"]).groupBy("product_id").agg(F.sum("qty").alias("qty"))
+    per = _per_product(movements, ["OUT"], qty=F.col("quantity"))
     p = in_scope(products, warehouses, categories).filter(F.col("unit_price").isNotNull())
     rows = _priced(per, p, ["sku", "name", "category"]).select(
         "sku", "name", "category", F.col("qty").cast("long").alias("units"), fn.money(_value()).alias("value")
@@ -620,10 +625,11 @@ def report_bundle(spark: SparkSession, products: DataFrame, suppliers: DataFrame
                   categories: Sequence[str] = (), period: Period | None = None) -> dict[str, DataFrame]:
     """Every report panel for one parameter set.
 
-    The movement scan is read once, kept once per id and cached with only the
-    columns the panels use; the products are cached too.
+    The movement scan is read once, reduced to one row per id and cached with only
+    the columns the panels use, so no panel drops copies again; the products
+    are cached too.
     """
-    movements = once(movements.select("id", "product_id", "type", "quantity", "created_at")).persist()
+    movements = once_with(movements, "product_id", "type", "quantity", "created_at").drop("id").persist()
     products = products.persist()
     W, C = warehouses, categories
     date_from, date_to = period if period else (None, None)

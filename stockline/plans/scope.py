@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockline.functions.core import day_range
-from stockline.operators.relational import once
+from stockline.operators.relational import once_with
 
 Period = tuple[dt.date | None, dt.date | None]
 
@@ -40,7 +40,7 @@ def period_movements(movements: DataFrame, period: Period | None, cols: Sequence
     """
     start, end = period if period else (None, None)
     m = movements.filter(day_range("created_at", start, end)) if period else movements
-    return once(m.select(*{"id", *cols}))
+    return once_with(m, *cols)
 
 
 def period_active(products: DataFrame, movements: DataFrame, period: Period | None) -> DataFrame:

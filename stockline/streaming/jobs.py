@@ -150,6 +150,7 @@ def ledger_stream(movements: DataFrame, products: DataFrame) -> DataFrame:
     Rows are decided in id order within a batch, batches in arrival order;
     a replayed id (not above the product's last decided id) is skipped.
     Opening balances come from the catalogue by a stream-static join.
+    Movements without a product have no balance and are spread by id.
     """
     types = fn.MOVEMENT_TYPES
     opening = products.select(
@@ -161,7 +162,7 @@ def ledger_stream(movements: DataFrame, products: DataFrame) -> DataFrame:
     )
     m = movements.select("id", "product_id", "type", "quantity").join(opening, "product_id", "left").withColumn(
         "valid", F.coalesce(valid, F.lit(False))
-    ).withColumn("_key", F.coalesce(F.col("product_id"), F.lit(NO_PRODUCT)))
+    ).withColumn("_key", F.coalesce(F.col("product_id"), F.pmod("id", F.lit(1024)) + NO_PRODUCT))
     return m.groupBy("_key").applyInPandasWithState(
         ledger_state_step, LEDGER_OUT, LEDGER_STATE, "append", GroupStateTimeout.NoTimeout
     )
