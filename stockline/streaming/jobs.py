@@ -22,9 +22,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stockline.functions import core as fn
 from stockline.operators.ledger_fold import ledger_state_step
-from stockline.plans.star import movement_fact, write_by_day
+from stockline.plans.star import dimension_rows, movement_fact, warehouse_dimension, with_surrogate_key, write_by_day
 from stockline.sources.ingest import append_movements, ingest_movements
-from stockline.sources.tables import SCHEMAS
+from stockline.sources.tables import SCHEMAS, append_once, read_table
 
 # ------------------------------------------------------------------ plumbing
 
@@ -223,13 +223,34 @@ def touched_days(batch: DataFrame, raw_store: str) -> tuple[DataFrame, list] | N
     return stored, days
 
 
-def star_sink(products: DataFrame, raw_store: str, fact_path: str) -> Callable[[DataFrame, int], None]:
-    """Keep the daily movement facts current: rebuild exactly the days a batch
-    touched from every stored movement, overwriting only those partitions."""
+def extend_star_dimensions(batch: DataFrame, products: DataFrame, suppliers: DataFrame, root: str) -> DataFrame:
+    """Add warehouses not stored yet, and the products (with their suppliers) that
+    first appear in ``batch``; stored rows stay as they are.  Returns the stored warehouses."""
+    spark = batch.sparkSession
+    path = f"{root}/dim_warehouse"
+    try:
+        known = spark.read.parquet(path)
+    except Exception as err:  # first batch
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        known = None
+    append_once(warehouse_dimension(products, known), path, ["warehouse_name"])
+    moved = products.join(batch.select(F.col("product_id").alias("id")), "id", "left_semi")
+    theirs = suppliers.join(moved.select(F.col("supplier_id").alias("id")), "id", "left_semi")
+    rows = with_surrogate_key(dimension_rows(moved, theirs))
+    for kind in ("product", "supplier"):
+        append_once(rows.filter(F.col("kind") == kind).dropDuplicates(["natural_key"]), f"{root}/dim_{kind}", ["natural_key"])
+    return spark.read.parquet(path)
+
+
+def star_sink(products: DataFrame, suppliers: DataFrame, root: str) -> Callable[[DataFrame, int], None]:
+    """Keep the star below ``root`` current: add new dimension keys, then rebuild exactly
+    the days a batch touched from every stored movement, overwriting only those partitions."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        if touched := touched_days(batch, raw_store):
+        if touched := touched_days(batch, f"{root}/raw"):
             stored, days = touched
-            write_by_day(movement_fact(products, stored, None, max(days)), fact_path, dynamic=True)
+            warehouses = extend_star_dimensions(batch, products, suppliers, root)
+            write_by_day(movement_fact(products, stored, None, max(days), warehouses), f"{root}/fact_movement_daily", dynamic=True)
     return write
 
 
@@ -322,7 +343,7 @@ def star_stream_job(spark: SparkSession, base: str) -> DataFrame:
     work = _workdir(spark, "star")
     stream = file_stream(spark, stream_source(base, "movements"), "movements")
     run_available_now(stream, f"{work}/checkpoint",
-                      sink=star_sink(_products(spark, base), f"{work}/raw", f"{work}/fact_movement_daily"))
+                      sink=star_sink(_products(spark, base), read_table(spark, base, "suppliers"), work))
     return spark.read.parquet(f"{work}/fact_movement_daily").select(*FACT_COLUMNS)
 
 

@@ -132,10 +132,15 @@ def test_star_stream_equals_full_build(spark, odd_tables):
 
     def run(src):
         jobs.run_available_now(jobs.file_stream(spark, src, "movements"), f"{work}/ck",
-                               sink=jobs.star_sink(t.products, f"{work}/raw", f"{work}/fact"))
+                               sink=jobs.star_sink(t.products, t.suppliers, work))
     _feed(spark, t.movements, 3, run)
-    got = spark.read.parquet(f"{work}/fact").select(*star.FACT_COLUMNS)
+    got = spark.read.parquet(f"{work}/fact_movement_daily").select(*star.FACT_COLUMNS)
     assert_same(got, con, star.STAR_FULL_BUILD_SQL)
+    moved = t.products.join(t.movements.selectExpr("product_id as id"), "id", "left_semi")
+    keys = [r["natural_key"] for r in spark.read.parquet(f"{work}/dim_product").collect()]
+    assert sorted(keys) == sorted(r["sku"] for r in moved.select("sku").distinct().collect())
+    sellers = [r["natural_key"] for r in spark.read.parquet(f"{work}/dim_supplier").collect()]
+    assert len(sellers) == len(set(sellers)) > 0
 
 
 def test_ingest_rerun_adds_nothing(spark, odd_tables):
