@@ -85,7 +85,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 4096, id
 
     def encode(batches):
         encoder = library_encoder(definition.value)
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", 4 << 20):
             ids, begins = with_end(*ids_of(as_strings(batch.column("text")), name, *encoder), end_id)
             data = ids.astype("<u2" if (width := 2 if ids.max() < 1 << 16 else 4) == 2 else "<u4").tobytes()
             # rows of one sequence at most, so that long documents do not make some ranges heavier than others
