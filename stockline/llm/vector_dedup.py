@@ -67,9 +67,12 @@ def _matrix(column, kind: str) -> np.ndarray:
 
 
 def _compare(left: np.ndarray, right: np.ndarray, vectors: np.ndarray, codes: np.ndarray, code: int, least: float):
-    """Linked pairs between two lists of rows, and which of them this bucket is the first to find."""
+    """Linked pairs between two lists of rows, and which of them this bucket counts.
+
+    A pair counts in the smallest code that both rows have, whichever of them comes first.
+    """
     pairs = []
-    for at in range(0, len(left), 512):
+    for at in range(0, max(1, len(left)), 512):  # a part can be empty
         part = left[at:at + 512]
         i, j = np.nonzero(vectors[part] @ vectors[right].T >= least)
         pairs.append(np.stack([part[i], right[j]]))
@@ -80,7 +83,7 @@ def _compare(left: np.ndarray, right: np.ndarray, vectors: np.ndarray, codes: np
     for at in range(0, len(i), 100_000):
         a, b = codes[i[at:at + 100_000]], codes[j[at:at + 100_000]]
         common = (a[:, :, None] == b[:, None, :]).any(2)
-        first[at:at + 100_000] = a[np.arange(len(a)), common.argmax(1)] == code
+        first[at:at + 100_000] = np.where(common, a, np.iinfo(np.int64).max).min(1) == code
     return i, j, first
 
 

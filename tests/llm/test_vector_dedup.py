@@ -25,3 +25,14 @@ def test_links_and_groups_match_all_pairs(spark):
     assert [got[i]["n_links"] for i in range(len(rows))] == (near.sum(1) - 1).tolist()
     assert [got[i]["component_id"] for i in range(len(rows))] == group.tolist()
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i, _, _ in odd)
+
+
+def test_links_are_counted_once_when_buckets_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "PART", 7)
+    rng = np.random.default_rng(6)
+    rows = np.repeat(rng.normal(size=(6, 24)), 40, 0) + 0.1 * rng.normal(size=(240, 24))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(1) - 1
+    got = vector_dedup.similar_vectors(spark.createDataFrame(
+        [(i, r.tolist(), 0) for i, r in enumerate(rows)], "vec_id long, embedding array<double>, label int")).collect()
+    assert {r["vec_id"]: r["n_links"] for r in got} == dict(enumerate(want.tolist()))
