@@ -35,45 +35,57 @@ BLOCK_SCHEMA = ("part int, block int, before long, doc_ids array<long>, begins a
 BLOCK_IDS = 1 << 20
 
 
-def compress(ids: np.ndarray, terminals: int, room: int, least: int = 8, rounds: int = 4):
-    """Replace frequent pairs until none occurs ``least`` times, symbols run out or ``rounds`` are over.
-
-    Pairs are counted in a table indexed by a hash, and of pairs that overlap
-    the more frequent one is replaced.  Returns (rules, lengths, symbols).
+def compress(ids: np.ndarray, terminals: int, room: int, least: int = 8):
+    """Replace frequent pairs until none occurs ``least`` times without overlap, or symbols run out.
+
+    Each round replaces many pairs, the frequent ones first: the count that a
+    pair needs is halved from round to round until it is ``least``.  Of pairs
+    that overlap the more frequent one is replaced.  Counts in a table indexed
+    by a hash leave out most rare pairs; the others are counted exactly.
+    Returns (rules, lengths, symbols).
     """
     symbols = ids.astype(np.uint32)
     lengths = np.ones(terminals, np.uint32)
     rules = [np.empty((0, 2), np.uint32)]
     bits = max(10, min(20, int(len(ids)).bit_length()))
-    for _ in range(rounds):
-        if len(symbols) < 2 or len(lengths) - terminals >= room:
-            break
-        keys = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        slot = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int32)
-        count = np.bincount(slot, minlength=1 << bits).astype(np.int32)
-        owner = np.zeros(1 << bits, np.uint64)
-        owner[slot] = keys
-        weight = count[slot]
-        weight[(owner[slot] != keys) | (weight < least)] = 0
-        order = (weight.astype(np.int64) << bits) + slot
-        taken = weight > 0
-        taken[1:] &= order[1:] > order[:-1]
-        taken[:-1] &= order[:-1] >= order[1:]
-        at = np.flatnonzero(taken)
-        used = np.bincount(slot[at], minlength=1 << bits)
-        chosen = np.flatnonzero(used >= least)
-        if not len(chosen):
-            break
-        left = room - (len(lengths) - terminals)
-        if len(chosen) > left:
-            chosen = np.sort(chosen[np.argsort(-used[chosen], kind="stable")[:left]])
-        name = np.zeros(1 << bits, np.uint32)
+    level = len(ids)
+    while len(symbols) > 1 and (left := room - (len(lengths) - terminals)) > 0:
+        # an odd factor keeps different pairs apart and puts equally frequent ones in no special order
+        keys = ((symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]) * np.uint64(0x9E3779B97F4A7C15)
+        slot = (keys >> np.uint64(64 - bits)).astype(np.int64)
+        count = np.bincount(slot, minlength=1 << bits)
+        level = max(least, min(level, int(count.max())) // 2)
+        at = np.flatnonzero((count >= level)[slot])
+        own = keys[at]
+        # in a run of one symbol every second pair overlaps the one before it
+        same = np.flatnonzero((own[1:] == own[:-1]) & (at[1:] == at[:-1] + 1)) + 1
+        if len(same):
+            begins = np.flatnonzero(np.diff(same, prepend=-1) != 1)
+            second = (np.arange(len(same)) - np.repeat(begins, np.diff(begins, append=len(same)))) % 2 == 0
+            at, own = np.delete(at, same[second]), np.delete(own, same[second])
+        pairs, which, number = np.unique(own, return_inverse=True, return_counts=True)
+        if not len(pairs) or number.max() < level:
+            if level == least:
+                break
+            continue
+        rank = np.empty(len(pairs), np.int64)
+        rank[np.argsort(number, kind="stable")] = np.arange(1, len(pairs) + 1)
+        rank[number < level] = 0
+        mine, order = rank[which], np.zeros(len(keys) + 2, np.int64)
+        order[at + 1] = mine
+        won = (mine > order[at]) & (mine > order[at + 2])
+        at, which = at[won], which[won]
+        used = np.bincount(which, minlength=len(pairs))
+        chosen = np.flatnonzero(used >= level)
+        chosen = chosen[np.argsort(-used[chosen], kind="stable")[:left]]
+        name, place = np.zeros(len(pairs), np.uint32), np.zeros(len(pairs), np.int64)
         name[chosen] = np.arange(len(lengths), len(lengths) + len(chosen), dtype=np.uint32)
-        at = at[name[slot[at]] > 0]
-        pairs = np.stack([owner[chosen] >> np.uint64(32), owner[chosen] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
-        rules.append(pairs)
-        lengths = np.concatenate([lengths, lengths[pairs[:, 0]] + lengths[pairs[:, 1]]])
-        symbols[at] = name[slot[at]]
+        place[which] = at
+        made = np.stack([symbols[place[chosen]], symbols[place[chosen] + 1]], 1)
+        rules.append(made)
+        lengths = np.concatenate([lengths, lengths[made[:, 0]] + lengths[made[:, 1]]])
+        at, new = at[name[which] > 0], name[which][name[which] > 0]
+        symbols[at] = new
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
         symbols = symbols[kept]

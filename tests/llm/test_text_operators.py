@@ -86,7 +86,7 @@ def test_token_files_round_trip(spark, docs, tmp_path):
 
 def test_random_access_in_a_block():
     ids = np.tile(np.arange(50), 200)[:9000]
-    rules, lengths, symbols = grammar_store.compress(ids, 60, 1000, rounds=12)
+    rules, lengths, symbols = grammar_store.compress(ids, 60, 1000)
     block = grammar_store.Block({"terminals": 60, "width": 2, "rules": rules.astype("<u4").tobytes(),
                                  "lengths": lengths.astype("<u4").tobytes(), "symbols": symbols.astype("<u2").tobytes()})
     assert len(symbols) < len(ids) / 4
@@ -94,6 +94,20 @@ def test_random_access_in_a_block():
         assert block.ids(a, b).tolist() == ids[a:b].tolist()
 
 
+def test_no_frequent_pair_stays_in_a_block():
+    rng = np.random.default_rng(3)
+    passage = rng.integers(0, 5000, 400)
+    ids = np.concatenate([np.concatenate([passage, rng.integers(0, 5000, 30)]) for _ in range(100)] + [np.full(3000, 7)])
+    rules, lengths, symbols = grammar_store.compress(ids, 5000, 20_000)
+    pairs = Counter()
+    last = None
+    for p, pair in enumerate(zip(symbols.tolist(), symbols[1:].tolist(), strict=False)):
+        if last != (p - 1, pair):  # a pair that overlaps itself counts once
+            pairs[pair] += 1
+            last = (p, pair)
+    assert max(pairs.values()) < 8 and lengths.max() >= 400 and len(symbols) < 3500
+
+
 def test_packing(docs):
     rows = curve_packing.pack(docs, WORDS, end_id=2, size=64).collect()
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
