@@ -38,16 +38,33 @@ def fingerprint(text: str, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, fingerprint) of every row, the fingerprint's 64 bits as a long; a text without words has zero."""
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    """(id, row, fingerprint) of every row, the fingerprint's 64 bits as a long; a text without words has zero.
+
+    ``row`` is the xxhash64 of the text.
+    """
+    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("row"), F.col(text_column).alias("text"))
 
     def run(batches):
         for batch in by_bytes(batches, "text"):
             values = [fingerprint(t, shingle) for t in as_strings(batch.column("text")).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.array(values, np.uint64).view(np.int64))],
-                                             ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row"), pa.array(np.array(values, np.uint64).view(np.int64))],
+                                             ["id", "row", "fingerprint"])
+
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, row long, fingerprint long")
+
 
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
+def linked(prints: DataFrame, distance: int) -> DataFrame:
+    """(id, row, fingerprint, group) of all rows of ``prints``; ``group`` is the smallest fingerprint reachable by links."""
+    classes = prints.select("fingerprint").distinct()
+    masks = [sum(1 << b for b in bits) for k in range((distance + 1) // 2 + 1) for bits in combinations(range(64), k)]
+    masks = F.array(*(F.lit(m - (1 << 64) if m >> 63 else m) for m in masks))
+    near = (classes.select("fingerprint", F.explode(F.transform(masks, lambda m: m.bitwiseXOR(F.col("fingerprint")))).alias("value"))
+            .withColumn("first", F.min("fingerprint").over(Window.partitionBy("value"))))
+    links = near.where((F.col("fingerprint") != F.col("first"))
+                       & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("first"))) <= distance))
+    groups = connected_components(links.select("fingerprint", "first")).withColumnRenamed("node", "fingerprint")
+    return prints.join(groups, "fingerprint", "left").select(
+        "id", "row", "fingerprint", F.coalesce("component", "fingerprint").alias("group"))
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 2, id_column: str = "doc_id",
@@ -57,22 +74,14 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 2, id_colu
     Documents are linked when their fingerprints differ in at most
     ``distance`` bits; ``component_id`` is the smallest id reachable by links.
     Null texts count as empty, and all texts without words link to each
-    other.  Rows that repeat an id are one node of the graph per fingerprint;
-    a null id is never a group's smallest unless the group has no other.
-    Other columns are ignored, an empty table gives an empty result.
+    other.  Links join texts, not ids: an id that stands on different texts
+    does not link them.  A null id is never a group's smallest unless the
+    group has no other.  Other columns are ignored, an empty table gives an
+    empty result.
     """
-    prints = stored(fingerprints(docs, shingle, id_column, text_column), "fingerprints")
-    classes = prints.groupBy("fingerprint").agg(F.min("id").alias("node"))
-    masks = [sum(1 << b for b in bits) for k in range((distance + 1) // 2 + 1) for bits in combinations(range(64), k)]
-    masks = F.array(*(F.lit(m - (1 << 64) if m >> 63 else m) for m in masks))
-    near = (classes.where("node is not null")
-            .select("node", "fingerprint", F.explode(F.transform(masks, lambda m: m.bitwiseXOR(F.col("fingerprint")))).alias("value"))
-            .withColumn("first", F.min(F.struct("node", "fingerprint")).over(Window.partitionBy("value"))))
-    links = near.where((F.col("node") != F.col("first.node"))
-                       & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("first.fingerprint"))) <= distance))
-    groups = connected_components(links.select("node", "first.node"))
-    named = classes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    rows = stored(linked(stored(fingerprints(docs, shingle, id_column, text_column), "fingerprints"), distance), "groups")
+    smallest = rows.groupBy("group").agg(F.min("id").alias("component_id"))
+    return rows.join(smallest, "group").select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
 def simhash_job(spark, folder):
@@ -82,10 +91,13 @@ def simhash_job(spark, folder):
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, with all its columns.
+    """One document of every near-duplicate group, with all its columns: the one with the smallest id, null last.
 
-    Rows that repeat the id of a document that stays count as copies of it; one of them stays.
+    Documents without an id, and different texts that share one, are told apart by their text.
     """
-    groups = simhash_groups(docs, shingle, distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    rows = linked(stored(fingerprints(docs, shingle), "fingerprints"), distance)
+    kept = (rows.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row")).alias("kept"))
+            .select(F.col("kept.id").alias("_kept_id"), F.col("kept.row").alias("_kept_row")))
+    keyed = docs.withColumn("_row", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_row") == F.col("_kept_row"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_row"]).drop("_row")

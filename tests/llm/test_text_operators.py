@@ -165,6 +165,14 @@ def test_simhash_groups(docs, texts):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_one_per_group_without_ids_and_with_a_repeated_id(spark):
+    rng = random.Random(8)
+    a, b, c, d, e = (" ".join(rng.choices("abcdefgh", k=60)) for _ in range(5))
+    rows = [(None, a), (None, a), (None, b), (None, c), (1, c), (2, d), (2, e), (3, e), (3, e)]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(None, a), (None, b), (1, c), (2, d), (2, e)])
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(1000, i) for i in range(1001, 1200)] + [(7, None), (9, 9)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
