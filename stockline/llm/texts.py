@@ -110,7 +110,8 @@ def edited(docs: DataFrame, marks: DataFrame, edit) -> DataFrame:
     change = F.pandas_udf(run, "string")
     keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col("doc_id").alias("id"),
                         F.xxhash64("text").alias("row"))
-    both = keyed.join(marks.select("id", "row", "marks"), ["id", "row"], "left")
+    marks = marks.select(F.col("id").alias("marked_id"), F.col("row").alias("marked_row"), "marks")
+    both = keyed.join(marks, F.col("id").eqNullSafe(F.col("marked_id")) & (F.col("row") == F.col("marked_row")), "left")
     both = both.withColumn("new", change(F.when(F.col("marks").isNotNull(), F.col("doc.text")), "marks"))
     text = F.when(F.col("marks").isNull(), F.col("doc.text")).otherwise(F.col("new"))
     new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}

@@ -192,6 +192,13 @@ def test_personal_data(spark):
     assert masked[0]["text"] == "Mail <EMAIL> or <PHONE>, card <CARD>." and masked[5]["text"] == texts[5]
 
 
+def test_personal_data_is_masked_without_an_id(spark):
+    # made-up addresses
+    rows = [(None, "Mail jo.doe@mail.example.com now"), (None, "Mail al.roe@mail.example.com, please"), (None, "Plain words")]
+    masked = personal_data.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in masked) == ["Mail <EMAIL> now", "Mail <EMAIL>, please", "Plain words"]
+
+
 def test_strict_forms_match_their_plain_patterns():
     plain = {0: re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), 1: re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")}
     rng = random.Random(4)
