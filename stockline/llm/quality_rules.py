@@ -73,6 +73,15 @@ def measurements(text: Column) -> Column:
     return _let(F.coalesce(text, F.lit("")), measure)
 
 
+def failure_bits(rules: Mapping[str, str] = RULES) -> Column:
+    """Bit k is set when rule k fails on the measurements of the row."""
+    bits = [F.when(F.expr(rule), 1 << k).otherwise(0).cast("long") for k, rule in enumerate(rules.values())]
+    failures = bits[0]
+    for bit in bits[1:]:
+        failures = failures.bitwiseOR(bit)
+    return failures
+
+
 def rule_ledger(docs: DataFrame, rules: Mapping[str, str] = RULES, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """(id, every measurement, failures): bit k of ``failures`` is set when rule k fails.
@@ -81,11 +90,7 @@ def rule_ledger(docs: DataFrame, rules: Mapping[str, str] = RULES, id_column: st
     table an empty ledger; other columns are ignored.
     """
     measured = docs.select(F.col(id_column).alias("id"), measurements(F.col(text_column)).alias("m")).select("id", "m.*")
-    bits = [F.when(F.expr(rule), 1 << k).otherwise(0).cast("long") for k, rule in enumerate(rules.values())]
-    failures = bits[0]
-    for bit in bits[1:]:
-        failures = failures.bitwiseOR(bit)
-    return measured.withColumn("failures", failures).withColumnRenamed("id", id_column)
+    return measured.withColumn("failures", failure_bits(rules)).withColumnRenamed("id", id_column)
 
 
 def policy_mask(names: Sequence[str], rules: Mapping[str, str] = RULES) -> int:
@@ -127,8 +132,7 @@ def quality_rules_job(spark, folder):
         "failures")
 
 
-def passing(docs: DataFrame, policy: Sequence[str] = POLICIES["prose-1"]) -> DataFrame:
+def passing(docs: DataFrame, policy: Sequence[str] = POLICIES["prose-1"], rules: Mapping[str, str] = RULES) -> DataFrame:
     """The documents that pass a policy, with all their columns."""
-    ledger = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), measurements(F.col("text")).alias("m"))
-    failed = F.expr(" or ".join(f"({RULES[name]})" for name in policy))
-    return ledger.select("row", "m.*").where(~failed).select("row.*")
+    measured = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), measurements(F.col("text")).alias("m"))
+    return measured.select("row", "m.*").where(passes(policy_mask(policy, rules), failure_bits(rules))).select("row.*")

@@ -147,6 +147,14 @@ def test_quality_measurements(docs, texts):
     assert quality_rules.passing(docs).columns == docs.columns
 
 
+def test_passing_agrees_with_the_ledger(docs):
+    rules = {"short": "n_words < 20", "long": "n_words > 100", "marked": "n_symbols > 0"}
+    ledger = quality_rules.rule_ledger(docs, rules)
+    want = ledger.where(quality_rules.passes(quality_rules.policy_mask(["short", "long"], rules)))
+    got = quality_rules.passing(docs, ["short", "long"], rules)
+    assert sorted(r["doc_id"] for r in got.collect()) == sorted(r["doc_id"] for r in want.collect()) != []
+
+
 def test_ablation_counts(spark):
     ledger = spark.createDataFrame([(0,), (1,), (3,), (2,), (2,)], "failures long")
     rows = {r["rule"]: tuple(r)[1:] for r in quality_rules.ablation(ledger, quality_rules.POLICIES["base-1"]).collect()}
