@@ -59,9 +59,11 @@ def linked(prints: DataFrame, distance: int) -> DataFrame:
     masks = [sum(1 << b for b in bits) for k in range((distance + 1) // 2 + 1) for bits in combinations(range(64), k)]
     masks = F.array(*(F.lit(m - (1 << 64) if m >> 63 else m) for m in masks))
     near = (classes.select("fingerprint", F.explode(F.transform(masks, lambda m: m.bitwiseXOR(F.col("fingerprint")))).alias("value"))
-            .withColumn("first", F.min("fingerprint").over(Window.partitionBy("value"))))
-    links = near.where((F.col("fingerprint") != F.col("first"))
-                       & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("first"))) <= distance))
+            # for an odd distance, two that are both the rounded-up half away can differ in one bit too many,
+            # so all link to the smallest that is at most the rounded-down half away; each linked pair has such a value
+            .withColumn("close", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("value"))) <= distance // 2)
+            .withColumn("first", F.min(F.when(F.col("close"), F.col("fingerprint"))).over(Window.partitionBy("value"))))
+    links = near.where(F.col("fingerprint") != F.col("first"))
     groups = connected_components(links.select("fingerprint", "first")).withColumnRenamed("node", "fingerprint")
     return prints.join(groups, "fingerprint", "left").select(
         "id", "row", "fingerprint", F.coalesce("component", "fingerprint").alias("group"))

@@ -173,6 +173,12 @@ def test_simhash_groups(docs, texts):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_odd_distances_link_whole_chains(spark):
+    prints = spark.createDataFrame([(i, i, f) for i, f in enumerate([0b0101, 0b1101, 0b1100, 0b1000, 0b110011])],
+                                   "id long, row long, fingerprint long")
+    assert {r["fingerprint"]: r["group"] for r in simhash.linked(prints, 1).collect()} == {5: 5, 13: 5, 12: 5, 8: 5, 51: 51}
+
+
 def test_one_per_group_without_ids_and_with_a_repeated_id(spark):
     rng = random.Random(8)
     a, b, c, d, e = (" ".join(rng.choices("abcdefgh", k=60)) for _ in range(5))
