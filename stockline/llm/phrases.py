@@ -6,10 +6,10 @@ too full bursts into a node with smaller ones.  When a task holds too many
 phrases, its largest subtrees leave as sorted runs.  Runs are merged by ranges
 of the phrase, so a first word that starts very many phrases is spread over tasks.
 
-A phrase cannot be frequent unless its parts are.  So words are counted first,
-then pairs of frequent words, then longer phrases made of frequent pairs.
-Which ones are frequent is told to the tasks by a bit table of limited size; a
-wrong "yes" costs a little counting and never changes a result.
+A phrase cannot be frequent unless its words and pairs of words are.  So a
+first pass counts these by hash only, and the tasks that count phrases are
+told, by a bit table of limited size, which hashes are frequent.  A wrong
+"yes" costs a little counting and never changes a result.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from stockline.llm.texts import as_strings, by_bytes, read, stored, words_of
 
-#: Endings in a container before it bursts, phrases a task holds before it spills, and bits of the largest bit table.
-BURST, ROOM, MOST_BITS = 4096, 600_000, 1 << 28
+#: Endings in a container before it bursts, phrases a task holds before it spills.
+BURST, ROOM = 4096, 600_000
+#: Bits of the largest bit table, and of the part of it that one task sums up at a time.
+MOST_BITS, RANGE = 1 << 29, 1 << 16
 #: Bytes of a word's number in a phrase.
 WIDE = 4
 RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("found", pa.int64())])
@@ -70,7 +72,7 @@ class Counter:
     def __init__(self):
         self.root, self.held = Node(), 0
         self.numbers: dict[str, dict[str, int]] = {}
-        self.langs, self.words, self.hashes = [], [], []
+        self.langs, self.words = [], []
 
     def number(self, lang: str, words: list[str]) -> list[int]:
         known = self.numbers.setdefault(lang, {})
@@ -79,7 +81,6 @@ class Counter:
                 known[word] = len(self.words)
                 self.langs.append(lang)
                 self.words.append(word)
-                self.hashes.append(word_hash(lang, word))
         return [known[w] for w in words]
 
     def add(self, phrases: np.ndarray, counts: np.ndarray) -> None:
@@ -135,72 +136,95 @@ def slots(hashes: list[np.ndarray], bits: int) -> np.ndarray:
     return (mixed & np.uint64(bits - 1)).astype(np.int64)
 
 
-def bit_table(phrases: DataFrame, words: int) -> np.ndarray:
-    """Bits set for all ``phrases`` (lang, phrase) of that many words: 16 for each, but ``MOST_BITS`` at most."""
-    bits = min(MOST_BITS, max(64, 1 << (16 * phrases.count()).bit_length()))
-
-    def place(batches):
-        for batch in batches:
-            hashes = np.array([[word_hash(lang, w) for w in phrase.split(" ")] for lang, phrase in zip(
-                batch.column("lang").to_pylist(), batch.column("phrase").to_pylist(), strict=True)], np.uint64).reshape(-1, words)
-            at = slots(list(hashes.T), bits)
-            yield pa.RecordBatch.from_arrays([pa.array(at >> 6), pa.array((np.uint64(1) << (at & 63).astype(np.uint64)).view(np.int64))],
-                                             ["cell", "bit"])
+def in_table(table: np.ndarray, hashes: list[np.ndarray]) -> np.ndarray:
+    """Whether the phrases' bits are set."""
+    at = slots(hashes, 8 * len(table))
+    return (table[at >> 3] >> (at & 7)) & 1 == 1
 
-    cells = phrases.select("lang", "phrase").mapInArrow(place, "cell long, bit long").groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
-    table = np.zeros(bits // 64, np.int64)
-    table[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
-    return table
 
+def tokenized(batches):
+    """Language, distinct words and their hashes, and the words' places in texts (-1 between two pieces), slice by slice."""
+    for batch in by_bytes(batches, "text"):
+        langs = pc.fill_null(batch.column("lang").cast(pa.string()), "und")
+        for lang in pc.unique(langs).to_pylist():
+            texts = as_strings(batch.column("text").filter(pc.equal(langs, lang)))
+            # a lone full stop marks the end of a piece
+            coded = words_of(pc.replace_substring_regex(pc.ascii_lower(texts), r"[.,;:!?\x0A-\x0D]+|$", " . "))[0].dictionary_encode()
+            words = coded.dictionary.to_pylist()
+            numbers = np.arange(len(words))
+            numbers[words.index(".")] = -1
+            yield lang, words, np.array([word_hash(lang, w) for w in words], np.uint64), numbers[coded.indices.to_numpy()]
 
-def in_table(table: np.ndarray, hashes: list[np.ndarray]) -> np.ndarray:
-    """Whether the phrases' bits are set."""
-    at = slots(hashes, 64 * len(table))
-    return (table[at >> 6] >> (at & 63)) & 1 == 1
 
+def frequent_slots(docs: DataFrame, least: int) -> np.ndarray:
+    """Bit table of the hashes that words and pairs of words give ``least`` times or more.
 
-def counted(docs: DataFrame, shortest: int, longest: int, parts: np.ndarray | None = None) -> DataFrame:
+    It has about one bit for every 27 bytes of text, ``MOST_BITS`` at most.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(MOST_BITS, max(RANGE, 1 << (size // 27).bit_length()))
+
+    def tally(batches):
+        for _, _, hashes, ids in tokenized(batches):
+            pairs = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
+            at, found = np.unique(np.concatenate([slots([hashes[ids[ids >= 0]]], bits), slots([hashes[ids[pairs]], hashes[ids[pairs + 1]]], bits)]),
+                                  return_counts=True)
+            marks = np.searchsorted(at, np.arange(0, bits + 1, RANGE))
+            some = np.flatnonzero(np.diff(marks))
+            at, found = (at % RANGE).astype("<u2"), np.minimum(found, least).astype("<u4")
+            yield pa.RecordBatch.from_arrays([pa.array(some)] + [pa.array([x[marks[i]:marks[i + 1]].tobytes() for i in some], pa.binary())
+                                                                 for x in (at, found)], ["range", "slots", "found"])
+
+    def total(batches):
+        part, sums = None, None
+        ready = lambda: pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(sums >= least, bitorder="little").tobytes()])],
+                                                   ["range", "bits"])
+        for batch in batches:
+            for at, places, found in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if at != part:
+                    if part is not None:
+                        yield ready()
+                    part, sums = at, np.zeros(RANGE)
+                sums += np.bincount(np.frombuffer(places, "<u2"), np.frombuffer(found, "<u4"), RANGE)
+        if part is not None:
+            yield ready()
+
+    sums = docs.mapInArrow(tally, "range long, slots binary, found binary").repartition("range").sortWithinPartitions("range")
+    table = np.zeros((bits // RANGE, RANGE // 8), np.uint8)
+    for row in sums.mapInArrow(total, "range long, bits binary").toArrow().to_pylist():
+        table[row["range"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
+
+
+def counted(docs: DataFrame, longest: int, table: np.ndarray) -> DataFrame:
     """Sorted runs of phrase counts: (lang, phrase, words, found), a phrase in as many rows as runs hold it.
 
-    ``parts`` is the bit table of the phrases one word shorter than
-    ``shortest``; only phrases whose parts are all in it are counted.
+    Phrases with a word or pair that is not in the bit table are left out.  A
+    phrase of no words counts the words of its language.
     """
-    table = None if parts is None else docs.sparkSession.sparkContext.broadcast(parts)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def count(batches):
-        task, parts = Counter(), table and table.value
-        for batch in by_bytes(batches, "text"):
-            langs = pc.fill_null(batch.column("lang").cast(pa.string()), "und")
-            for lang in pc.unique(langs).to_pylist():
-                texts = as_strings(batch.column("text").filter(pc.equal(langs, lang)))
-                # a lone full stop marks the end of a piece
-                marked = pc.replace_substring_regex(pc.ascii_lower(texts), r"[.,;:!?\x0A-\x0D]+|$", " . ")
-                coded = words_of(marked)[0].dictionary_encode()
-                names = coded.dictionary.to_pylist()
-                numbers = np.array(task.number(lang, names), np.int64)
-                hashes = np.array(task.hashes, np.uint64)
-                if "." in names:
-                    numbers[names.index(".")] = -1
-                if shortest == 2 and parts is not None:
-                    numbers[~in_table(parts, [hashes[numbers]])] = -1
-                ids = numbers[coded.indices.to_numpy()]
-                starts = np.flatnonzero(ids >= 0)
-                codes = ids[starts]
-                for n in range(1, longest + 1):
-                    if n > 1:
-                        last = starts + n - 1
-                        kept = last < len(ids)
-                        kept[kept] = ids[last[kept]] >= 0
-                        if shortest > 2 and parts is not None:
-                            own = last[kept]
-                            kept[kept] = in_table(parts, [hashes[ids[own - 1]], hashes[ids[own]]])
-                        starts, last = starts[kept], last[kept]
-                        codes = codes[kept] << 32 | ids[last]
-                    if n < shortest and n == 1:
-                        continue
-                    _, first, codes, found = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
-                    if n >= shortest:
-                        task.add(ids[starts[first][:, None] + np.arange(n)], found)
+        task, table = Counter(), shared.value
+        for lang, words, hashes, ids in tokenized(batches):
+            yield pa.RecordBatch.from_pylist([{"lang": lang, "phrase": "", "words": 0, "found": int((ids >= 0).sum())}], RUN)
+            known = np.flatnonzero(in_table(table, [hashes]))
+            numbers = np.full(len(words) + 1, -1)
+            numbers[known] = task.number(lang, [words[i] for i in known])
+            whole = numbers[ids] >= 0
+            linked = np.append(whole[:-1] & whole[1:], False)
+            pairs = np.flatnonzero(linked)
+            linked[pairs] = in_table(table, [hashes[ids[pairs]], hashes[ids[pairs + 1]]])
+            ids = numbers[ids]
+            starts = np.flatnonzero(whole)
+            codes = ids[starts]
+            for n in range(1, longest + 1):
+                if n > 1:
+                    kept = linked[starts + n - 2]
+                    starts = starts[kept]
+                    codes = codes[kept] << 32 | ids[starts + n - 1]
+                _, first, codes, found = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
+                task.add(ids[starts[first][:, None] + np.arange(n)], found)
             if max(task.held, len(task.words)) > ROOM:
                 full = len(task.words) > ROOM // 2
                 yield from task.spill(0 if full else ROOM // 2)
@@ -211,27 +235,15 @@ def counted(docs: DataFrame, shortest: int, longest: int, parts: np.ndarray | No
     return stored(docs.mapInArrow(count, "lang string, phrase string, words int, found long"), "runs")
 
 
-def merged(runs: DataFrame, least: int) -> DataFrame:
-    """Whole counts of at least ``least``, one range of phrases after the other."""
-    return (runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase", "words").agg(F.sum("found").alias("found"))
-            .where(F.col("found") >= least))
-
-
 def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[DataFrame, DataFrame]:
     """Phrases of one to ``longest`` words found ``least`` times or more, and all words of each language.
 
     Returns (lang, phrase, words, found) and (lang, n).
     """
-    runs = counted(docs, 1, 1)
-    levels = [stored(merged(runs, least), "words")]
-    if longest > 1:
-        levels.append(stored(merged(counted(docs, 2, 2, bit_table(levels[0], 1)), least), "pairs"))
-    if longest > 2:
-        levels.append(stored(merged(counted(docs, 3, longest, bit_table(levels[1], 2)), least), "longer"))
-    found = levels[0]
-    for level in levels[1:]:
-        found = found.unionAll(level)
-    return found, runs.groupBy("lang").agg(F.sum("found").alias("n"))
+    runs = counted(docs, longest, frequent_slots(docs, least))
+    merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase", "words").agg(F.sum("found").alias("found"))
+    found = stored(merged.where((F.col("found") >= least) | (F.col("words") == 0)), "phrases")
+    return found.where("words > 0"), found.where("words = 0").select("lang", F.col("found").alias("n"))
 
 
 def collocations(docs: DataFrame, longest: int = 5, least: int = 100, share: int = 100, top: int = 2000, text_column: str = "text",
