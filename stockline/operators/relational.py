@@ -112,3 +112,20 @@ def ranked_running_sum(
         .withColumn(running, F.col("_s_before") + F.sum(value).over(inner.rowsBetween(Window.unboundedPreceding, 0)))
         .drop("_range", "_n_before", "_s_before")
     )
+
+
+def sum_before(df: DataFrame, value: str, group: str, order: Sequence[Column], month: Column, name: str = "before") -> DataFrame:
+    """The sum of ``value`` over the rows of the same ``group`` that come earlier in ``order``, newest first.
+
+    ``month`` is the month of the leading order column.  Months are summed
+    first, and rows are only ordered within their month, so a group that holds
+    a large share of all rows is spread over many tasks.
+    """
+    df = df.withColumn("_month", F.coalesce(F.year(month) * 12 + F.month(month), F.lit(-1)))
+    months = df.groupBy(F.col(group).alias("_group"), F.col("_month").alias("_of")).agg(F.sum(value).alias("_sum"))
+    newer = Window.partitionBy("_group").orderBy(F.desc("_of")).rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select("_group", "_of", F.coalesce(F.sum("_sum").over(newer), F.lit(0)).alias("_newer"))
+    within = Window.partitionBy(group, "_month").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (df.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0)))
+            .join(months, (F.col(group) == F.col("_group")) & (F.col("_month") == F.col("_of")))
+            .withColumn(name, F.col("_newer") + F.col("_within")).drop("_group", "_of", "_month", "_newer", "_within"))
