@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from stockline.operators.ledger_fold import FOLD_SCHEMA, fold_sorted
 from stockline.plans.quality import movement_checks
-from stockline.sources.tables import Tables, append_once, run_folder, written
+from stockline.sources.tables import Tables, append_changed, append_once, run_folder, written
 
 
-def _opening(products: DataFrame) -> DataFrame:
+def opening_stock(products: DataFrame) -> DataFrame:
+    """(product_id, opening): the stock each product starts with."""
     return products.select(
         F.col("id").alias("product_id"), F.coalesce("current_stock", F.lit(0)).cast("long").alias("opening")
     ).dropDuplicates(["product_id"])
@@ -30,7 +31,7 @@ def stock_ledger(movements: DataFrame, products: DataFrame) -> DataFrame:
     checked = movement_checks(movements, products).select(
         "id", "product_id", "type", "quantity", F.col("accepted").alias("valid")
     )
-    opening = _opening(products)
+    opening = opening_stock(products)
     known = checked.join(opening, "product_id")
     # few narrow rows with much Python work each: an explicit number keeps adaptive execution from merging them
     n = int(movements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -64,9 +65,14 @@ def ledger_effects(decisions: DataFrame, movements: DataFrame, products: DataFra
 
 
 def record_ledger(effects: dict[str, DataFrame], path: str) -> None:
-    """Write final stock, audit events and rejected movements below ``path``;
-    recording the same movements again adds nothing."""
-    for name, key in (("stock", "product_id"), ("audit", "target_id"), ("rejected", "id")):
+    """Write final stock, audit events and rejected movements below ``path``.
+
+    Recording the same movements again adds nothing; recording more of them
+    adds their events and a new version of each stock that changed, which
+    ``newest_rows`` reads.
+    """
+    append_changed(effects["stock"], f"{path}/stock", ["product_id"])
+    for name, key in (("audit", "target_id"), ("rejected", "id")):
         append_once(effects[name], f"{path}/{name}", [key])
 
 

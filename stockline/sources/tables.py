@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -190,13 +191,35 @@ def written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def append_once(new: DataFrame, path: str, keys: list[str]) -> None:
-    """Append rows whose keys are not in the table at ``path`` yet (rerun-safe)."""
-    spark = new.sparkSession
+def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or none if nothing was written there yet."""
     try:
-        existing = spark.read.parquet(path).select(*keys)
-        new = new.join(existing, keys, "left_anti")
-    except Exception as err:  # first write: the table does not exist yet
+        return spark.read.parquet(path)
+    except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
+        return None
+
+
+def append_once(new: DataFrame, path: str, keys: list[str]) -> None:
+    """Append rows whose keys are not in the table at ``path`` yet (rerun-safe)."""
+    existing = stored_rows(new.sparkSession, path)
+    if existing is not None:
+        new = new.join(existing.select(*keys), keys, "left_anti")
     new.write.mode("append").parquet(path)
+
+
+def append_changed(new: DataFrame, path: str, keys: list[str]) -> None:
+    """Append a new version of every row that differs from the newest one with its keys."""
+    spark = new.sparkSession
+    if stored_rows(spark, path) is not None:
+        new = new.subtract(newest_rows(spark, path, keys).select(*new.columns))
+    new.withColumn("written", F.lit(time.time_ns())).write.mode("append").parquet(path)
+
+
+def newest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The newest version of every row that ``append_changed`` wrote."""
+    rows = spark.read.parquet(path)
+    columns = [c for c in rows.columns if c != "written"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "written").alias("row"))
+    return newest.select("row.*")

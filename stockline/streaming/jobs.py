@@ -175,9 +175,9 @@ def ledger_sink(path: str, movements_lookup: Callable[[], DataFrame] | None = No
         batch.filter("accepted").write.mode("overwrite").parquet(f"{path}/accepted/batch_id={batch_id}")
         batch.filter(~F.col("accepted")).write.mode("overwrite").parquet(f"{path}/rejected/batch_id={batch_id}")
         batch.filter("accepted").select(
-            F.lit("movement.create").alias("action"), F.lit("product").alias("target_type"),
-            F.col("product_id").alias("target_id"),
-            F.to_json(F.struct("id", F.col("balance_after").alias("new_stock"))).alias("detail"),
+            F.lit("movement.record").alias("action"), F.lit("movement").alias("target_type"),
+            F.col("id").alias("target_id"),
+            F.to_json(F.struct("product_id", F.col("balance_after").alias("new_stock"))).alias("detail"),
         ).write.mode("overwrite").parquet(f"{path}/audit/batch_id={batch_id}")
         batch.unpersist()
     return write

@@ -8,11 +8,13 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import id_cuts, write_part
 from stockline.operators.ledger_fold import fold_arrays, fold_sorted
 from stockline.plans import ledger
-from stockline.sources.tables import Tables
+from stockline.plans.ledger_slices import stock_ledger_sliced
+from stockline.sources.tables import Tables, newest_rows
 from stockline.streaming import jobs
 
 
@@ -80,6 +82,39 @@ def test_recording_the_ledger_twice_adds_nothing(spark, data_dir):
         assert {n: spark.read.parquet(f"{path}/{n}").count() for n in effects} == {n: e.count() for n, e in effects.items()}
 
 
+def test_recording_later_movements_updates_the_stock(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    middle = t.movements.approxQuantile("id", [0.5], 0)[0]
+    for movements in (t.movements.filter(F.col("id") <= middle), t.movements):
+        effects = ledger.ledger_effects(ledger.stock_ledger(movements, t.products), movements, t.products)
+        ledger.record_ledger(effects, path)
+        stored = newest_rows(spark, f"{path}/stock", ["product_id"])
+        assert sorted(stored.collect()) == sorted(effects["stock"].collect())
+    assert spark.read.parquet(f"{path}/audit").count() == effects["audit"].count()
+
+
+@pytest.mark.parametrize("slices", [1, 4, 9])
+def test_sliced_ledger_equals_a_loop(spark, data_dir, tmp_path, slices):
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    expected = brute_force(t.movements.toPandas(), t.products.toPandas())
+    assert as_map(stock_ledger_sliced(t.movements, t.products, str(tmp_path), slices)) == expected
+
+
+def test_sliced_ledger_with_one_busy_product(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    n = 600
+    rows = [(i + 1, 1 if i % 10 else 2, "OUT" if rng.random() < (0.2 if i < 300 else 0.7) else "IN", int(rng.integers(0, 40)), None) for i in range(n)]
+    m = spark.createDataFrame(rows, "id long, product_id long, type string, quantity int, sku string")
+    p = spark.createDataFrame([(1, 5), (2, None), (3, 8)], "id long, current_stock int")
+    got = as_map(stock_ledger_sliced(m, p, str(tmp_path), 6))
+    assert got == brute_force(m.toPandas(), p.toPandas())
+    assert any(r[1] == "negative_balance" for r in got.values())
+    folded = [spark.read.parquet(str(f)).count() for f in tmp_path.glob("folded-*")]
+    assert 0 < sum(folded) < n  # covered slices need no fold
+    assert got and stock_ledger_sliced(m.limit(0), p, f"{tmp_path}/none").count() == 0
+
+
 def test_ledger_balance_never_negative(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.01"))
     out = ledger.stock_ledger(t.movements, t.products)
