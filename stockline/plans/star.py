@@ -229,17 +229,22 @@ def warehouse_movement(products: DataFrame, fact: DataFrame, as_of: dt.date, day
 
 # ----------------------------------------------------------------- storage
 
-def write_by_day(df: DataFrame, path: str, files_per_day: int = 1, dynamic: bool = False) -> None:
-    """Write a fact partitioned by ``date_key`` with ``files_per_day`` files per day.
+#: Rows of one day that one writer task takes.
+DAY_ROWS = 2_000_000
+
+
+def day_parts(products: DataFrame) -> int:
+    """Writer tasks for a day: a day's facts have one row per product at most."""
+    return 1 + products.count() // DAY_ROWS
+
+
+def write_by_day(df: DataFrame, path: str, parts: int = 1, dynamic: bool = False) -> None:
+    """Write a fact partitioned by ``date_key``, each day by ``parts`` tasks with one file each.
 
-    Rows are clustered by (day, sku bucket) over the session's shuffle
-    partitions, so the writer tasks run in parallel and each day's rows land
-    in a fixed number of files instead of one file per task per day.
     With ``dynamic`` only the days present in ``df`` are replaced.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64("sku"), F.lit(max(1, files_per_day)))
-    w = df.repartition(n, "date_key", bucket).write.mode("overwrite")
+    w = df.repartition(n, "date_key", F.pmod(F.xxhash64("sku"), F.lit(parts))).write.mode("overwrite")
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.partitionBy("date_key").parquet(path)
@@ -249,56 +254,64 @@ class StarStore:
     """Versioned star schema under one root folder.
 
     ``<root>/v-<id>/<table>`` holds the tables of one full build and
-    the newest marker file in ``<root>/_commits`` names the live version.  Paths go through the Hadoop
-    FileSystem API, so the root may be any cluster file system.
+    the newest marker file in ``<root>/_commits`` names the live version.  A table that a later run
+    replaces as a whole gets a folder of its own, named by a marker in ``_replaced``.  Paths go through
+    the Hadoop FileSystem API, so the root may be any cluster file system.
     """
 
     TABLES = ["dim_date", "dim_warehouse", "dim_product", "dim_supplier",
               "fact_movement_daily", "fact_inventory_daily", "etl_state"]
 
-    def __init__(self, spark: SparkSession, root: str, files_per_day: int = 1):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.files_per_day = files_per_day
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def current(self) -> str | None:
-        """The live version: the newest commit marker under ``_commits``."""
-        p = self._Path(self.root + "/_commits")
+    def _newest(self, folder: str, suffix: str = "") -> str | None:
+        """What the newest marker file in a folder names, of those for ``suffix``."""
+        p = self._Path(f"{self.root}/{folder}")
         if not self._fs.exists(p):
             return None
         names = [st.getPath().getName() for st in self._fs.listStatus(p)]
-        names = [n for n in names if "." in n and not n.startswith(".")]
-        if not names:
-            return None
-        return max(names).split(".", 1)[1]
+        names = [n for n in names if "." in n and not n.startswith(".") and n.endswith(suffix)]
+        return max(names).split(".", 1)[1] if names else None
+
+    def _mark(self, folder: str, name: str) -> None:
+        """Add one new marker file (nothing is renamed or removed)."""
+        self._fs.create(self._Path(f"{self.root}/{folder}/{time.time_ns():020d}.{name}"), False).close()
 
-    def _commit(self, version: str) -> None:
-        """Make ``version`` live by creating one new marker file (nothing is renamed or removed)."""
-        marker = self._Path(f"{self.root}/_commits/{time.time_ns():020d}.{version}")
-        self._fs.create(marker, False).close()
+    def current(self) -> str | None:
+        """The live version."""
+        return self._newest("_commits")
 
     def path(self, table: str, version: str | None = None) -> str:
-        return f"{self.root}/{version or self.current()}/{table}"
+        version = version or self.current()
+        return f"{self.root}/{version}/{self._newest(f'{version}/_replaced', f'.{table}') or table}"
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
-    def write_full(self, tables: dict[str, DataFrame]) -> str:
+    def write_full(self, tables: dict[str, DataFrame], parts: int = 1) -> str:
         version = "v-" + uuid.uuid4().hex
         for name, df in tables.items():
             if name.startswith("fact_"):
-                write_by_day(df, self.path(name, version), self.files_per_day, dynamic=False)
+                write_by_day(df, self.path(name, version), parts)
             else:
                 df.write.mode("overwrite").parquet(self.path(name, version))
-        self._commit(version)
+        self._mark("_commits", version)
         return version
 
-    def overwrite_days(self, table: str, df: DataFrame) -> None:
+    def overwrite_days(self, table: str, df: DataFrame, parts: int = 1) -> None:
         """Replace only the ``date_key`` partitions present in ``df``."""
-        write_by_day(df, self.path(table), self.files_per_day, dynamic=True)
+        write_by_day(df, self.path(table), parts, dynamic=True)
+
+    def replace(self, table: str, df: DataFrame, parts: int = 1) -> None:
+        """Put a new fact table in the place of the old one once it is complete."""
+        version, name = self.current(), f"{uuid.uuid4().hex}.{table}"
+        write_by_day(df, f"{self.root}/{version}/{name}", parts)
+        self._mark(f"{version}/_replaced", name)
 
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table))
@@ -321,8 +334,11 @@ class StarStore:
         self.append("etl_state", self.spark.createDataFrame(rows, "key string, value string, written long").coalesce(1))
 
 
-def _summary(spark: SparkSession, counts: dict[str, int], skipped: bool, incremental: bool) -> dict:
-    return {"counts": counts, "skipped": skipped, "incremental": incremental}
+def _summary(store: StarStore, counts: dict[str, int], skipped: bool, incremental: bool) -> dict:
+    """The run's summary, also appended to the star's table ``etl_runs``."""
+    summary = {"counts": counts, "skipped": skipped, "incremental": incremental}
+    store.append("etl_runs", etl_summary(store.spark, summary).coalesce(1))
+    return summary
 
 
 def build_star(spark: SparkSession, store: StarStore, products: DataFrame, suppliers: DataFrame,
@@ -343,9 +359,9 @@ def build_star(spark: SparkSession, store: StarStore, products: DataFrame, suppl
             "key string, value string, written long",
         ),
     }
-    version = store.write_full(tables)
+    version = store.write_full(tables, day_parts(products))
     counts = {name: store.spark.read.parquet(store.path(name, version)).count() for name in tables}
-    return _summary(spark, counts, skipped=False, incremental=False)
+    return _summary(store, counts, skipped=False, incremental=False)
 
 
 def incremental_days(movements: DataFrame, watermark: int, last_built: dt.date) -> dt.date | None:
@@ -357,16 +373,17 @@ def incremental_days(movements: DataFrame, watermark: int, last_built: dt.date)
 
 
 def update_star(spark: SparkSession, store: StarStore, products: DataFrame, suppliers: DataFrame,
-                movements: DataFrame, as_of: dt.date) -> tuple[dict, DataFrame | None]:
+                movements: DataFrame, as_of: dt.date, inventory_days: int = 30) -> tuple[dict, DataFrame | None]:
     """Incremental run: rebuild the affected days from all movements, add new
-    dimension rows, then advance the watermark.  Returns (summary, rebuilt fact
+    dimension rows, then advance the watermark.  Stock is walked back from
+    today's, so every day of the inventory window is affected and built anew.  Returns (summary, rebuilt fact
     rows as stored); the rebuilt rows are None when the run is skipped."""
     state = store.state()
     watermark = int(state.get("movement_watermark", 0))
     last_built = dt.date.fromisoformat(state.get("last_built_day", as_of.isoformat()))
     first = incremental_days(movements, watermark, last_built)
     if first is None:
-        return _summary(spark, {}, skipped=True, incremental=True), None
+        return _summary(store, {}, skipped=True, incremental=True), None
     known = store.read("dim_warehouse")
     new = warehouse_dimension(products, known).join(known.select("warehouse_name"), "warehouse_name", "left_anti")
     store.append("dim_warehouse", new.select(*known.columns))
@@ -375,8 +392,9 @@ def update_star(spark: SparkSession, store: StarStore, products: DataFrame, supp
     store.append("dim_date", date_dimension(spark, begin, as_of).join(calendar.select("date_key"), "date_key", "left_anti")
                  .select(*calendar.columns))
     facts = movement_fact(products, movements, first, as_of, warehouses)
-    store.overwrite_days("fact_movement_daily", facts)
-    store.overwrite_days("fact_inventory_daily", inventory_fact(products, movements, as_of, start=first, warehouses=warehouses))
+    parts = day_parts(products)
+    store.overwrite_days("fact_movement_daily", facts, parts)
+    store.replace("fact_inventory_daily", inventory_fact(products, movements, as_of, inventory_days, warehouses=warehouses), parts)
     for kind, table in (("product", "dim_product"), ("supplier", "dim_supplier")):
         existing = store.read(table)
         new = with_surrogate_key(dimension_rows(products, suppliers)).filter(F.col("kind") == kind).join(
@@ -386,7 +404,7 @@ def update_star(spark: SparkSession, store: StarStore, products: DataFrame, supp
     wm = movements.agg(F.max("id").alias("w")).first()["w"]
     store.write_state({"movement_watermark": wm, "last_built_day": as_of.isoformat()})
     rebuilt = store.read("fact_movement_daily").filter(F.col("date_key") >= F.lit(first))
-    summary = _summary(spark, {"fact_movement_daily": rebuilt.count()}, skipped=False, incremental=True)
+    summary = _summary(store, {"fact_movement_daily": rebuilt.count()}, skipped=False, incremental=True)
     summary["first_day"] = first.isoformat()
     return summary, rebuilt
 

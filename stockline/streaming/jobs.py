@@ -22,7 +22,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stockline.functions import core as fn
 from stockline.operators.ledger_fold import ledger_state_step
-from stockline.plans.star import dimension_rows, movement_fact, warehouse_dimension, with_surrogate_key, write_by_day
+from stockline.plans.star import (day_parts, dimension_rows, movement_fact, warehouse_dimension, with_surrogate_key,
+                                  write_by_day)
 from stockline.sources.ingest import append_movements, ingest_movements
 from stockline.sources.tables import SCHEMAS, append_once, read_table
 
@@ -250,7 +251,8 @@ def star_sink(products: DataFrame, suppliers: DataFrame, root: str) -> Callable[
         if touched := touched_days(batch, f"{root}/raw"):
             stored, days = touched
             warehouses = extend_star_dimensions(batch, products, suppliers, root)
-            write_by_day(movement_fact(products, stored, None, max(days), warehouses), f"{root}/fact_movement_daily", dynamic=True)
+            facts = movement_fact(products, stored, None, max(days), warehouses)
+            write_by_day(facts, f"{root}/fact_movement_daily", day_parts(products), dynamic=True)
     return write
 
 

@@ -17,9 +17,11 @@ def _facts(spark, store):
     return sorted(map(tuple, spark.read.parquet(store.path("fact_movement_daily")).select(*star.FACT_COLUMNS).collect()))
 
 
-def _inventory(spark, store, day):
-    df = spark.read.parquet(store.path("fact_inventory_daily")).filter(F.col("date_key") == day)
-    return sorted(map(tuple, df.select("date_key", "warehouse_code", "sku", "stock_on_hand").collect()))
+def assert_equal_stars(one, other):
+    """Every table and every day, the bookkeeping apart."""
+    for table in one.TABLES[:-1]:
+        mine, theirs = one.read(table), other.read(table)
+        assert sorted(map(str, mine.select(*sorted(mine.columns)).collect())) == sorted(map(str, theirs.select(*sorted(mine.columns)).collect())), table
 
 
 def test_incremental_equals_full(spark, data_dir):
@@ -38,7 +40,8 @@ def test_incremental_equals_full(spark, data_dir):
     full = star.StarStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     star.build_star(spark, full, t.products, t.suppliers, m, t.as_of)
     assert _facts(spark, inc) == _facts(spark, full)
-    assert _inventory(spark, inc, t.as_of) == _inventory(spark, full, t.as_of)
+    assert_equal_stars(inc, full)
+    assert [r["incremental"] for r in inc.read("etl_runs").collect()].count(True) == 1
 
     # nothing new: the next run is skipped; a rerun after a stop gives the same star
     summary, rebuilt = star.update_star(spark, inc, t.products, t.suppliers, m, t.as_of)
@@ -50,6 +53,21 @@ def test_incremental_equals_full(spark, data_dir):
     assert dims.count() == dims.select("natural_key").distinct().count()
 
 
+def test_a_run_over_the_last_days_equals_a_full_build(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    before = t.as_of - dt.timedelta(days=4)
+    recent = t.movements.filter(F.col("created_at") >= F.lit(utc_midnight(t.as_of - dt.timedelta(days=50))))
+    early = recent.filter(F.col("created_at") < F.lit(utc_midnight(before + dt.timedelta(days=1))))
+    inc, full = (star.StarStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")) for _ in range(2))
+    star.build_star(spark, inc, t.products, t.suppliers, early, before)
+    # ids above the first build's watermark only: the last days, as they arrive later
+    later = recent.join(early.select("id"), "id", "left_anti").withColumn("id", F.col("id") + 10**9)
+    every = early.unionByName(later)
+    star.update_star(spark, inc, t.products, t.suppliers, every, t.as_of)
+    star.build_star(spark, full, t.products, t.suppliers, every, t.as_of)
+    assert_equal_stars(inc, full)
+
+
 def test_full_build_replaces_previous_version(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "odd"))
     store = star.StarStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
