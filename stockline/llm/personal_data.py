@@ -11,6 +11,7 @@ probabilities decides.
 
 from __future__ import annotations
 
+import bisect
 import re
 
 import numpy as np
@@ -34,8 +35,9 @@ LOOSE = {
     "phone": re.compile(r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}\b"),
     "ssn": re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
-    "secret": re.compile(r"\b(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}\b"),
+    "secret": re.compile(r"(?<![A-Za-z0-9_-])-*+(?P<value>[A-Za-z0-9_][A-Za-z0-9_-]{18,}+)"),
 }
+LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 #: Lists of the gazetteer labeler: how real values of a kind begin.
 BEGINNINGS = {
     "iban": ("AT", "BE", "CH", "DE", "DK", "ES", "FI", "FR", "GB", "IE", "IT", "LU", "NL", "NO", "PL", "PT", "SE"),
@@ -76,7 +78,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     found = []
     found += [(start, 0, end) for start, end in emails(text)]
     for m in IP.finditer(text):
-        if all(int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) < 4 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             found.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(digits := re.sub("[^0-9]", "", m[0])) <= 19 and luhn(digits):
@@ -104,21 +106,36 @@ def form_vote(kind: str, value: str) -> int:
 
 def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
     """(start, kind, end, pattern) of loose matches that touch no strict one; ``pattern`` packs kind and votes."""
+    # the strict spans as disjoint stretches in order, to look up the one next to a match
+    begins, ends = [], []
+    for start, _, end in taken:
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            begins.append(start)
+            ends.append(end)
     found = []
     for kind, form in LOOSE.items():
         for m in form.finditer(text):
-            if any(a < m.end() and m.start() < b for a, _, b in taken):
+            start, end = m.span()
+            if kind == "secret":  # a whole run of key characters, with letters and digits, not part of a longer word
+                start, end = m.start("value"), m.start("value") + len(m["value"].rstrip("-"))
+                if (end - start < 20 or text[max(0, start - 1):start].isalnum() or text[end:end + 1].isalnum()
+                        or not LETTER.search(text, start, end) or not DIGIT.search(text, start, end)):
+                    continue
+            near = bisect.bisect_right(ends, start)
+            if near < len(begins) and begins[near] < end:
                 continue
-            before, value = text[max(0, m.start() - 40):m.start()], m[0]
+            before, value = text[max(0, start - 40):start], text[start:end]
             cue, listed = bool(CUES[kind].search(before)), BEGINNINGS.get(kind)
-            around = text[max(0, m.start() - 1):m.start()] + text[m.end():m.end() + 1]
+            around = text[max(0, start - 1):start] + text[end:end + 1]
             votes = (form_vote(kind, value), (1 if value.startswith(listed) else -1) if listed else 0,
                      1 if cue else -1 if AGAINST.search(before) else 0, -1 if re.search(r"[^\s.,;:()\[\]\"']", around) else 0)
             code = KINDS.index(kind)
             pattern = code
             for v in votes:
                 pattern = pattern * 3 + v + 1
-            found.append((m.start(), code, m.end(), pattern))
+            found.append((start, code, end, pattern))
     return found
 
 

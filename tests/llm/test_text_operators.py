@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -48,6 +49,19 @@ def library_ids(path: str, text: str | None) -> list[int]:
         return library_tokenizer(file.read()).encode(text or "", add_special_tokens=False).ids
 
 
+def test_personal_data_in_extreme_texts():
+    """Made-up texts that are long in one way each; every one is searched within seconds."""
+    many = " ".join(f"u{i}@example.org +49 170 {1000000 + i} and 212-555-{i % 10000:04d}" for i in range(50_000))
+    cases = {"x 1.2.3." + "7" * 5000 + " and 1.2.3." + "0" * 5000 + "4": (1, 0), "a-" * 200_000: (0, 0), "a-" * 200_000 + "1": (0, 1),
+             many: (100_000, 50_000), "+1" + " (" * 200_000: (0, 0), "1-" * 200_000: (0, 0), "@" * 200_000: (0, 0), "a@" * 200_000: (0, 0),
+             "1." * 200_000: None, "AB12 " * 100_000: None}
+    for text, want in cases.items():
+        began = time.monotonic()
+        strict = personal_data.base_spans(text)
+        found = len(strict), len(personal_data.candidates(text, strict))
+        assert (want is None or found == want) and time.monotonic() - began < 20, text[:20]
+
+
 def test_passages(docs, texts):
     seen: dict = {}
     got = by_id(passages.without_repeats(docs))
