@@ -100,48 +100,39 @@ def validate_suppliers(suppliers: DataFrame) -> DataFrame:
     )
 
 
-def _count_row(table: str, rule: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations"
-    )
-
-
-def _unique(table: str, df: DataFrame, col: str) -> DataFrame:
-    return df.agg((F.count(F.lit(1)) - F.countDistinct(col)).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(f"{col}_unique").alias("rule"), "violations"
-    )
+def _rules(table: str, df: DataFrame, unique: tuple[str, ...] = (), checks: dict[str, Column] | None = None) -> DataFrame:
+    """Violations of a table's unique and check rules, all from one scan."""
+    counts = {f"{c}_unique": F.count(F.lit(1)) - F.countDistinct(c) for c in unique}
+    counts |= {f"{c}_check": F.count(F.when(bad, 1)) for c, bad in (checks or {}).items()}
+    rows = F.array(*(F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(rule).alias("violations")) for rule in counts))
+    return df.agg(*(c.alias(rule) for rule, c in counts.items())).select(F.inline(rows))
 
 
-def _fk(table: str, df: DataFrame, col: str, parent: DataFrame) -> DataFrame:
-    keys = parent.select(F.col("id").alias(col)).distinct()
-    orphans = df.select(col).filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
-    return _count_row(table, f"{col}_fk", orphans)
+def _orphans(table: str, df: DataFrame, col: str, parent: DataFrame) -> DataFrame:
+    """Rows whose key has no parent; keys are counted first, so the join sees each of them once."""
+    keys = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+    return keys.join(parent.select(F.col("id").alias(col)), col, "left_anti").agg(fn.sum_long("rows").alias("violations")).select(
+        F.lit(table).alias("table_name"), F.lit(f"{col}_fk").alias("rule"), "violations")
 
 
 def constraint_audit(t: Tables) -> DataFrame:
     """Violations of the operational schema's unique, check and foreign-key rules."""
     m, p, po = t.movements, t.products, t.purchase_orders
     users, audit = t.app_users, t.audit_log
+    outside = lambda c, allowed: F.col(c).isNull() | ~F.col(c).isin(allowed)
     parts = [
-        _unique("movements", m, "id"),
-        _unique("audit_log", audit, "id"),
-        _unique("products", p, "sku"),
-        _unique("purchase_orders", po, "po_number"),
-        _unique("app_users", users, "username"),
-        _unique("app_users", users, "email"),
-        _count_row("movements", "type_check", m.filter(F.col("type").isNull() | ~F.col("type").isin(fn.MOVEMENT_TYPES))),
-        _count_row("movements", "quantity_check", m.filter(F.col("quantity").isNull())),
-        _count_row("purchase_orders", "status_check",
-                   po.filter(F.col("status").isNull() | ~F.col("status").isin(fn.PO_STATUSES))),
-        _count_row("app_users", "role_check",
-                   users.filter(F.col("role").isNull() | ~F.col("role").isin("admin", "manager", "viewer"))),
-        _fk("products", p, "supplier_id", t.suppliers),
-        _fk("purchase_orders", po, "supplier_id", t.suppliers),
-        _fk("purchase_orders", po, "product_id", p),
-        _fk("movements", m, "product_id", p),
-        _fk("movements", m, "user_id", users),
-        _fk("po_status_updates", t.po_status_updates, "po_id", po),
-        _fk("audit_log", audit, "user_id", users),
+        _rules("movements", m, ("id",), {"type": outside("type", fn.MOVEMENT_TYPES), "quantity": F.col("quantity").isNull()}),
+        _rules("audit_log", audit, ("id",)),
+        _rules("products", p, ("sku",)),
+        _rules("purchase_orders", po, ("po_number",), {"status": outside("status", fn.PO_STATUSES)}),
+        _rules("app_users", users, ("username", "email"), {"role": outside("role", ["admin", "manager", "viewer"])}),
+        _orphans("products", p, "supplier_id", t.suppliers),
+        _orphans("purchase_orders", po, "supplier_id", t.suppliers),
+        _orphans("purchase_orders", po, "product_id", p),
+        _orphans("movements", m, "product_id", p),
+        _orphans("movements", m, "user_id", users),
+        _orphans("po_status_updates", t.po_status_updates, "po_id", po),
+        _orphans("audit_log", audit, "user_id", users),
     ]
     out = parts[0]
     for part in parts[1:]:

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from stockline.plans import reports
+from stockline.plans import decisions, reports
 from stockline.sources.tables import Tables
 
 PERIOD = (dt.date(2025, 6, 1), dt.date(2025, 8, 31))
@@ -95,3 +95,13 @@ def test_months_by_year_add_up_to_the_year_rollup(frames):
         assert r["units"] == years[y]["units"] and r["value"] == years[y]["value"]
         assert sum(x["units"] for x in r["months"]) == r["units"]
         assert [x["month"] for x in r["months"]] == sorted(x["month"] for x in r["months"])
+
+
+def test_next_page_from_the_last_sku_equals_the_page_by_number(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    last = None
+    for page in (1, 2, 3):
+        by_number = decisions.product_search_page(t.products, t.suppliers, search="a", stock="ok", page=page, per_page=7).collect()
+        by_sku = decisions.product_search_page(t.products, t.suppliers, search="a", stock="ok", page=page, per_page=7, after=last).collect()
+        assert by_sku == by_number and len(by_sku) == 7
+        last = by_sku[-1]["sku"], by_sku[-1]["position"]
