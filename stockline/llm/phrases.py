@@ -3,8 +3,9 @@
 Every task counts its phrases in a trie.  The first words lead down a few
 nodes; below them lie hash containers of endings, and a container that gets
 too full bursts into a node with smaller ones.  When a task holds too many
-phrases, its largest subtrees leave as sorted runs.  Runs are merged by ranges
-of the phrase, so a first word that starts very many phrases is spread over tasks.
+phrases, its largest subtrees leave as sorted runs.  A run is dealt out by the
+first two words of its phrases, so that a word that starts very many of them is
+spread over tasks, and the runs of one such part are merged by one task.
 
 A phrase cannot be frequent unless its words and pairs of words are.  So a
 first pass counts these by hash only, and the tasks that count phrases are
@@ -27,9 +28,11 @@ from stockline.llm.texts import as_strings, by_bytes, read, stored, words_of
 BURST, ROOM = 4096, 600_000
 #: Bits of the largest bit table, and of the part of it that one task sums up at a time.
 MOST_BITS, RANGE = 1 << 29, 1 << 16
+#: Bytes of text for each part that runs are merged in, and the fewest parts.
+PART_BYTES, PARTS = 1 << 25, 64
 #: Bytes of a word's number in a phrase.
 WIDE = 4
-RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("found", pa.int64())])
+RUN = "part long, lang string, phrases array<string>, found array<bigint>"
 
 
 class Node:
@@ -69,10 +72,10 @@ class Node:
 class Counter:
     """The phrases of one task: the trie, and the numbers of the words in it."""
 
-    def __init__(self):
-        self.root, self.held = Node(), 0
+    def __init__(self, parts: int):
+        self.root, self.held, self.parts = Node(), 0, parts
         self.numbers: dict[str, dict[str, int]] = {}
-        self.langs, self.words = [], []
+        self.langs, self.words, self.hashes = [], [], []
 
     def number(self, lang: str, words: list[str]) -> list[int]:
         known = self.numbers.setdefault(lang, {})
@@ -81,6 +84,7 @@ class Counter:
                 known[word] = len(self.words)
                 self.langs.append(lang)
                 self.words.append(word)
+                self.hashes.append(word_hash(lang, word))
         return [known[w] for w in words]
 
     def add(self, phrases: np.ndarray, counts: np.ndarray) -> None:
@@ -91,36 +95,72 @@ class Counter:
             add(flat[at * size:at * size + size], count)
         self.held += len(counts)
 
-    def run(self, phrases: list[tuple[bytes, int]]):
-        """A subtree's phrases in text, sorted, one batch per length."""
-        words, langs = pa.array(self.words, pa.string()), pa.array(self.langs, pa.string())
+    def run(self, phrases: list[tuple[bytes, int]]) -> pa.RecordBatch:
+        """Phrases in text as a sorted run: one row per part and language."""
+        words, langs, hashes = pa.array(self.words, pa.string()), pa.array(self.langs, pa.string()), np.array(self.hashes, np.uint64)
+        tables = []
         for size in sorted({len(p) for p, _ in phrases}):
             own = [x for x in phrases if len(x[0]) == size]
             numbers = np.frombuffer(b"".join(p for p, _ in own), ">u4").astype(np.int64).reshape(-1, size // WIDE)
-            table = pa.Table.from_arrays(
-                [langs.take(pa.array(numbers[:, 0])), pc.binary_join_element_wise(*(words.take(pa.array(c)) for c in numbers.T), " "),
-                 pa.array([size // WIDE] * len(own), pa.int32()), pa.array([c for _, c in own], pa.int64())], schema=RUN)
-            yield from table.sort_by([("lang", "ascending"), ("phrase", "ascending")]).to_batches()
+            tables.append(pa.table({
+                "part": slots([hashes[c] for c in numbers.T[:2]], self.parts), "lang": langs.take(pa.array(numbers[:, 0])),
+                "phrase": pc.binary_join_element_wise(*(words.take(pa.array(c)) for c in numbers.T), " "),
+                "found": pa.array([c for _, c in own], pa.int64())}))
+        return run_rows(pa.concat_tables(tables).sort_by([(c, "ascending") for c in ("part", "lang", "phrase")]))
 
     def spill(self, down_to: int):
         """Send out whole subtrees, the largest first, until at most ``down_to`` phrases are held."""
         subtrees = {word: sum(1 for _ in box.items()) for word, box in self.root.below.items()}
         self.held = len(self.root.ends) + sum(subtrees.values())
-        small: list[tuple[bytes, int]] = []
+        out: list[tuple[bytes, int]] = []
         for word in sorted(subtrees, key=subtrees.get, reverse=True):
             if self.held <= down_to:
                 break
-            small += [(word + rest, count) for rest, count in self.root.below.pop(word).items()]
+            out += [(word + rest, count) for rest, count in self.root.below.pop(word).items()]
             self.held -= subtrees[word]
-            if len(small) >= BURST:
-                yield from self.run(small)
-                small = []
         if self.held > down_to:
-            small += self.root.ends.items()
+            out += self.root.ends.items()
             self.held -= len(self.root.ends)
             self.root.ends = {}
-        if small:
-            yield from self.run(small)
+        if out:
+            yield self.run(out)
+
+
+def run_rows(table: pa.Table) -> pa.RecordBatch:
+    """Sorted phrases (part, lang, phrase, found) with those of one part and language in one row."""
+    part, lang = table.column("part").to_numpy(), table.column("lang").combine_chunks().dictionary_encode().indices.to_numpy()
+    marks = np.concatenate([[0], np.flatnonzero((part[1:] != part[:-1]) | (lang[1:] != lang[:-1])) + 1, [len(part)]]).astype(np.int32)
+    first = pa.array(marks[:-1])
+    lists = [pa.ListArray.from_arrays(pa.array(marks), table.column(c).combine_chunks()) for c in ("phrase", "found")]
+    return pa.RecordBatch.from_arrays([table.column(c).take(first).combine_chunks() for c in ("part", "lang")] + lists, ["part", "lang", "phrases", "found"])
+
+
+def merged(batches, least: int):
+    """Whole counts of at least ``least`` from runs that come sorted by part; the empty phrase always stays."""
+    part, held = None, []
+
+    def summed():
+        return pa.concat_tables(held).group_by(["lang", "phrase"]).aggregate([("found", "sum")]).rename_columns(["lang", "phrase", "found"])
+
+    def finished():
+        table = summed()
+        words = np.where(pc.equal(table.column("phrase"), "").to_numpy(), 0, pc.count_substring(table.column("phrase"), " ").to_numpy() + 1)
+        table = table.append_column("words", pa.array(words.astype(np.int32)))
+        return table.filter(pa.array((table.column("found").to_numpy() >= least) | (words == 0))).to_batches()
+
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1)
+            if row.column("part")[0].as_py() != part:
+                if held:
+                    yield from finished()
+                part, held = row.column("part")[0].as_py(), []
+            phrases = row.column("phrases").flatten()
+            held.append(pa.table({"lang": pa.repeat(row.column("lang")[0], len(phrases)), "phrase": phrases, "found": row.column("found").flatten()}))
+            if sum(len(t) for t in held[1:]) > ROOM:
+                held = [summed()]
+    if held:
+        yield from finished()
 
 
 def word_hash(lang: str, word: str) -> int:
@@ -156,12 +196,11 @@ def tokenized(batches):
             yield lang, words, np.array([word_hash(lang, w) for w in words], np.uint64), numbers[coded.indices.to_numpy()]
 
 
-def frequent_slots(docs: DataFrame, least: int) -> np.ndarray:
+def frequent_slots(docs: DataFrame, size: int, least: int) -> np.ndarray:
     """Bit table of the hashes that words and pairs of words give ``least`` times or more.
 
-    It has about one bit for every 27 bytes of text, ``MOST_BITS`` at most.
+    It has about one bit for every 27 of the ``size`` bytes of text, ``MOST_BITS`` at most.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(MOST_BITS, max(RANGE, 1 << (size // 27).bit_length()))
 
     def tally(batches):
@@ -196,18 +235,19 @@ def frequent_slots(docs: DataFrame, least: int) -> np.ndarray:
     return table.ravel()
 
 
-def counted(docs: DataFrame, longest: int, table: np.ndarray) -> DataFrame:
-    """Sorted runs of phrase counts: (lang, phrase, words, found), a phrase in as many rows as runs hold it.
+def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[DataFrame, DataFrame]:
+    """Phrases of one to ``longest`` words found ``least`` times or more, and all words of each language.
 
-    Phrases with a word or pair that is not in the bit table are left out.  A
-    phrase of no words counts the words of its language.
+    Returns (lang, phrase, words, found) and (lang, n).
     """
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs, size, least))
+    parts = max(PARTS, 1 << (size // PART_BYTES).bit_length())
 
     def count(batches):
-        task, table = Counter(), shared.value
+        task, table, totals = Counter(parts), shared.value, {}
         for lang, words, hashes, ids in tokenized(batches):
-            yield pa.RecordBatch.from_pylist([{"lang": lang, "phrase": "", "words": 0, "found": int((ids >= 0).sum())}], RUN)
+            totals[lang] = totals.get(lang, 0) + int((ids >= 0).sum())
             known = np.flatnonzero(in_table(table, [hashes]))
             numbers = np.full(len(words) + 1, -1)
             numbers[known] = task.number(lang, [words[i] for i in known])
@@ -229,20 +269,14 @@ def counted(docs: DataFrame, longest: int, table: np.ndarray) -> DataFrame:
                 full = len(task.words) > ROOM // 2
                 yield from task.spill(0 if full else ROOM // 2)
                 if full:
-                    task = Counter()
+                    task = Counter(parts)
         yield from task.spill(0)
+        if totals:  # the phrase of no words occurs once for every word
+            yield run_rows(pa.table({"part": pa.array([0] * len(totals)), "lang": pa.array(list(totals), pa.string()), "phrase": [""] * len(totals),
+                                     "found": list(totals.values())}))
 
-    return stored(docs.mapInArrow(count, "lang string, phrase string, words int, found long"), "runs")
-
-
-def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Phrases of one to ``longest`` words found ``least`` times or more, and all words of each language.
-
-    Returns (lang, phrase, words, found) and (lang, n).
-    """
-    runs = counted(docs, longest, frequent_slots(docs, least))
-    merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase", "words").agg(F.sum("found").alias("found"))
-    found = stored(merged.where((F.col("found") >= least) | (F.col("words") == 0)), "phrases")
+    runs = docs.mapInArrow(count, RUN).repartition("part").sortWithinPartitions("part")
+    found = stored(runs.mapInArrow(lambda b: merged(b, least), "lang string, phrase string, found long, words int"), "phrases")
     return found.where("words > 0"), found.where("words = 0").select("lang", F.col("found").alias("n"))
 
 

@@ -51,7 +51,7 @@ def rows():
 
 @pytest.mark.parametrize("burst,room,bits", [(4096, 600_000, 1 << 29), (3, 50, 64)])
 def test_matches_plain_counting(spark, rows, monkeypatch, burst, room, bits):
-    for name, value in (("BURST", burst), ("ROOM", room), ("MOST_BITS", bits), ("RANGE", min(bits, 1 << 16))):
+    for name, value in (("BURST", burst), ("ROOM", room), ("MOST_BITS", bits), ("RANGE", min(bits, 1 << 16)), ("PARTS", 64 if room > 50 else 4)):
         monkeypatch.setattr(phrases, name, value)
     df = spark.createDataFrame([(*r, "x", 1) for r in rows], "lang string, text string, phrase string, words int").repartition(5)
     for least, top, share in ((12, 2000, 100), (5, 7, 60)):
