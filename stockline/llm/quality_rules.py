@@ -27,12 +27,17 @@ RULES: dict[str, str] = {
     "all_capitals": "all_capitals",
     "exclamation_marks": "5 * n_exclamations > n_words",
     "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
+    # tables and prices have a symbol for every other word, junk has more symbols than words
+    "mostly_symbols": "n_symbols > n_words",
+    # scripts without spaces between words make long runs of letters
+    "run_length": "word_chars < 2 * n_words or word_chars > 20 * n_words and not wide_letters",
 }
 
 #: Policies by name and version.
 POLICIES: dict[str, Sequence[str]] = {
     "base-1": ("too_few_words", "repeated_words"),
-    "prose-1": tuple(RULES),
+    "prose-1": ("too_few_words", "repeated_words", "many_symbols", "repeated_lines", "all_capitals", "exclamation_marks", "word_length"),
+    "prose-2": ("too_few_words", "repeated_words", "mostly_symbols", "repeated_lines", "all_capitals", "exclamation_marks", "run_length"),
 }
 
 
@@ -68,7 +73,8 @@ def measurements(text: Column) -> Column:
             _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             counts["r"].cast("long").alias("n_repeat_words"), F.size(lines).cast("long").alias("n_lines"),
             F.regexp_count(t, F.lit("!")).cast("long").alias("n_exclamations"),
-            ((t == F.upper(t)) & (t != F.lower(t))).alias("all_capitals")))
+            ((t == F.upper(t)) & (t != F.lower(t))).alias("all_capitals"),
+            (F.octet_length(t) > 2 * F.length(t)).alias("wide_letters")))
 
     return _let(F.coalesce(text, F.lit("")), measure)
 
@@ -128,11 +134,14 @@ def quality_rules_job(spark, folder):
     ledger = rule_ledger(read(spark, folder, "documents"))
     return ledger.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        (~passes(policy_mask(POLICIES["base-1"]))).alias("base_failed"), passes(policy_mask(POLICIES["prose-1"])).alias("kept"),
+        (~passes(policy_mask(POLICIES["base-1"]))).alias("base_failed"), passes(policy_mask(POLICIES["prose-2"])).alias("kept"),
         "failures")
 
 
-def passing(docs: DataFrame, policy: Sequence[str] = POLICIES["prose-1"], rules: Mapping[str, str] = RULES) -> DataFrame:
-    """The documents that pass a policy, with all their columns."""
+def passing(docs: DataFrame, policy: Sequence[str] = POLICIES["prose-2"], rules: Mapping[str, str] = RULES) -> DataFrame:
+    """The documents that pass a policy, with all their columns.
+
+    Null texts count as empty, repeated rows pass or fail alike, an empty table stays empty.
+    """
     measured = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), measurements(F.col("text")).alias("m"))
     return measured.select("row", "m.*").where(passes(policy_mask(policy, rules), failure_bits(rules))).select("row.*")

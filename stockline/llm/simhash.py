@@ -99,7 +99,8 @@ def one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataF
     """
     rows = linked(stored(fingerprints(docs, shingle), "fingerprints"), distance)
     kept = (rows.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row")).alias("kept"))
-            .select(F.col("kept.id").alias("_kept_id"), F.col("kept.row").alias("_kept_row")))
-    keyed = docs.withColumn("_row", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_row") == F.col("_kept_row"))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_row"]).drop("_row")
+            .select("kept.id", "kept.row"))
+    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col("doc_id").alias("own_id"),
+                        F.xxhash64("text").alias("own_row"))
+    same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_row") == F.col("row"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["own_id", "own_row"]).select(*(F.col(f"doc.`{c}`") for c in docs.columns))

@@ -175,6 +175,29 @@ def test_ablation_counts(spark):
     assert rows == {"too_few_words": (2, 1, 1, 2), "repeated_words": (3, 2, 1, 3)}
 
 
+def test_fingerprints_count_the_bits_of_all_shingles(texts):
+    import xxhash
+
+    for text in texts.values():
+        words = WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+        assert simhash.fingerprint(text or "", 3) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_one_per_group_keeps_every_column(spark):
+    docs = spark.createDataFrame([(1, "a b c", 7, 8, 9), (2, "a b c", 1, 2, 3), (3, "x y z w", 4, 5, 6)], "doc_id long, text string, _row int, _kept_id int, id int")
+    assert sorted(map(tuple, simhash.one_per_group(docs).collect())) == [(1, "a b c", 7, 8, 9), (3, "x y z w", 4, 5, 6)]
+
+
+def test_prose_policy_keeps_tables_and_scripts_without_spaces(spark):
+    """Made-up documents: a table, Chinese lines and prices stay, symbol junk goes."""
+    prose = [f"word{i}" for i in range(60)]
+    rows = {1: " | ".join(prose), 2: "\n".join("".join(chr(0x4E00 + 37 * i + k) for k in range(30)) for i in range(60)), 3: " $5 ".join(prose),
+            4: " ".join(w + "***" for w in prose), 5: " ".join(w * 5 for w in prose)}
+    assert {r["doc_id"] for r in quality_rules.passing(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()} == {1, 2, 3}
+
+
 def test_simhash_groups(docs, texts):
     got = by_id(simhash.simhash_groups(docs))
     prints = {i: got[i]["fingerprint"] & (1 << 64) - 1 for i in texts}
