@@ -287,10 +287,8 @@ def month_bounds(text) -> Column:
     return F.struct(first.alias("first"), F.last_day(first).alias("last"))
 
 
-# Account and catalogue text rules: sku, user name, e-mail and free text.
+# Catalogue text rules: sku and free text.
 SKU_PATTERN = r"^[A-Z0-9][A-Z0-9\-_]{1,49}$"
-USERNAME_PATTERN = r"^[A-Za-z0-9_.\-]{3,60}$"
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
 SAFE_TEXT_PATTERN = r"^[\w\s\.\,\-\:\(\)\&\#\/\%\$\@\+]{0,500}$"
 
 

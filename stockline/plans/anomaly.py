@@ -202,12 +202,12 @@ def spc_limits_job(spark: SparkSession, path: str) -> DataFrame:
     return spc_limits(_hist(spark, path)[1])
 
 
-def anomaly_run_job(spark: SparkSession, path: str) -> DataFrame:
-    """Find every product's anomalies, append them to an anomaly log below the checkpoint folder, return them."""
+def anomaly_run_job(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    """Find every product's anomalies, append them to the anomaly log in ``store`` (or a new folder), return them."""
     t, h = _hist(spark, path)
     folder = run_folder(spark, "anomalies")
     run = written(anomaly_run(t.products, h), f"{folder}/rows")
-    save_anomaly_run(run, f"{folder}/log")
+    save_anomaly_run(run, f"{store or folder}/log")
     return run
 
 

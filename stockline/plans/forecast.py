@@ -281,12 +281,12 @@ def forecast_ensemble_job(spark: SparkSession, path: str) -> DataFrame:
     return ensemble(_hist(spark, path)[1])
 
 
-def forecast_run_job(spark: SparkSession, path: str) -> DataFrame:
-    """Forecast every product, save the run in a forecast cache below the checkpoint folder, return its rows."""
+def forecast_run_job(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    """Forecast every product, add the run to the forecast cache in ``store`` (or a new folder), return its rows."""
     t, h = _hist(spark, path)
     folder = run_folder(spark, "forecast")
     run = written(forecast_run(t.products, h), f"{folder}/rows")
-    save_forecast_run(run, f"{folder}/cache", horizon=90)
+    save_forecast_run(run, f"{store or folder}/cache", horizon=90)
     return run
 
 

@@ -76,12 +76,15 @@ def record_ledger(effects: dict[str, DataFrame], path: str) -> None:
         append_once(effects[name], f"{path}/{name}", [key])
 
 
-def stock_ledger_job(spark: SparkSession, path: str) -> DataFrame:
-    """Decide every movement and record what follows from it below the checkpoint folder."""
+def stock_ledger_job(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    """Decide every movement and record what follows from it in ``store``, which later runs add to.
+
+    Without a store, a new folder below the checkpoint folder takes the results.
+    """
     t = Tables(spark, path)
     folder = run_folder(spark, "ledger")
     decisions = written(stock_ledger(t.movements, t.products), f"{folder}/decisions")
-    record_ledger(ledger_effects(decisions, t.movements, t.products), folder)
+    record_ledger(ledger_effects(decisions, t.movements, t.products), store or folder)
     return decisions
 
 

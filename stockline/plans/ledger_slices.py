@@ -85,10 +85,10 @@ def stock_ledger_sliced(movements: DataFrame, products: DataFrame, folder: str,
     return decisions.unionByName(homeless)
 
 
-def stock_ledger_sliced_job(spark: SparkSession, path: str) -> DataFrame:
-    """Decide every movement slice by slice and record what follows from it below the checkpoint folder."""
+def stock_ledger_sliced_job(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    """Decide every movement slice by slice and record what follows from it in ``store`` (or a new folder)."""
     t = Tables(spark, path)
     folder = run_folder(spark, "ledger-slices")
     decisions = written(stock_ledger_sliced(t.movements, t.products, f"{folder}/work"), f"{folder}/decisions")
-    record_ledger(ledger_effects(decisions, t.movements, t.products), folder)
+    record_ledger(ledger_effects(decisions, t.movements, t.products), store or folder)
     return decisions

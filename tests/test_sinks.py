@@ -11,7 +11,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from stockline.plans import anomaly, decisions, forecast
-from stockline.sources.tables import Tables
+from stockline.sources.tables import Tables, newest_rows
 
 
 def _t(spark, data_dir):
@@ -75,3 +75,20 @@ def test_catalogue_csv(spark, data_dir):
         rows = list(csv.reader(fh))
     assert rows[0] == ["SKU", "Product", "Category", "Warehouse", "Stock", "Reorder", "Price", "Supplier"]
     assert len(rows) - 1 == export.count() > 0
+
+
+def test_runs_into_one_store_add_up(spark, data_dir, tmp_path):
+    path = os.path.join(data_dir, "odd")
+    rows = [anomaly.anomaly_run_job(spark, path, str(tmp_path)).count() for _ in range(2)]
+    log = spark.read.parquet(f"{tmp_path}/log")
+    assert log.count() == sum(rows) > 0 and log.select("run_id").distinct().count() == 2
+
+
+def test_later_drafts_change_what_is_on_order(spark, data_dir, tmp_path):
+    t = _t(spark, data_dir)
+    drafts = decisions.draft_purchase_orders(t.products, t.as_of).persist()
+    for factor in (1, 2):
+        later = drafts.withColumn("quantity", F.col("quantity") * factor)
+        decisions.record_drafts(decisions.apply_drafts(later, t.purchase_orders, t.products, t.as_of), str(tmp_path))
+        stored = {r["id"]: r["on_order"] for r in newest_rows(spark, f"{tmp_path}/products", ["id"]).collect()}
+        assert len(stored) == t.products.count() and all(stored[r["product_id"]] == factor * r["quantity"] for r in drafts.collect())
