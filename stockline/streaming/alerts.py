@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,18 @@ LEVELS = np.array(["fine", "warning", "critical"], dtype=object)
 STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@contextmanager
+def named_states(spark: SparkSession):
+    """Streams started inside use the state store that named states need."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stock_levels(balance: np.ndarray, reorder_point: int, critical_pct: float) -> np.ndarray:
     """0 fine, 1 warning (at or below the reorder point), 2 critical (empty, or at or below a share of it)."""
     critical = (balance <= 0) | (balance * 100 <= reorder_point * critical_pct)
@@ -88,14 +101,9 @@ def reorder_alerts(movements: DataFrame, products: DataFrame, critical_pct: floa
 def run_alerts(spark: SparkSession, source: str, products: DataFrame, folder: str, critical_pct: float = 10,
                files_per_batch: int | None = None) -> DataFrame:
     """Process the movement files that have arrived at ``source`` and return all alerts written below ``folder`` so far."""
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, STORE)
-    try:
+    with named_states(spark):
         stream = reorder_alerts(file_stream(spark, source, "movements", files_per_batch), products, critical_pct)
         run_available_now(stream, f"{folder}/checkpoint", sink=batch_folder_sink(f"{folder}/alerts"))
-    finally:
-        spark.conf.set(setting, before)
     return spark.read.parquet(f"{folder}/alerts").drop("batch_id")
 
 

@@ -1,4 +1,4 @@
-"""Structured Streaming forms of the ledger, live figures, windows, sessions,
+"""Structured Streaming forms of the ledger, live figures, windows,
 de-duplication, ingest and star facts.
 
 Every job reads a folder (or glob) of arriving files with a declared schema
@@ -111,33 +111,6 @@ def activity_windows_stream(audit: DataFrame, lateness: str = "4 days") -> DataF
     )
 
 
-def sessions_stream(audit: DataFrame, gap: str = "30 minutes", lateness: str = "4 days") -> DataFrame:
-    """Per-user event-time session windows, each emitted once when closed (append)."""
-    a = dedupe_events(audit.filter(F.col("user_id").isNotNull()), lateness)
-    return a.groupBy("user_id", F.session_window("created_at", gap)).agg(F.count(F.lit(1)).alias("events")).select(
-        "user_id", F.col("session_window.start").alias("session_start"),
-        F.col("session_window.end").alias("session_end"), "events",
-    )
-
-
-def final_sessions(closed: DataFrame, events: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Sessions after the stream: the closed ones plus the still-open tail.
-
-    Closed sessions are complete, so every event at or after a user's last
-    closed session end belongs to a session still open when the stream
-    stopped; those tail events are sessionised in batch with the same gap.
-    """
-    last = closed.groupBy("user_id").agg(F.max("session_end").alias("_after"))
-    tail = events.filter(F.col("user_id").isNotNull()).join(last, "user_id", "left").filter(
-        F.col("_after").isNull() | (F.col("created_at") >= F.col("_after"))
-    )
-    open_ = tail.groupBy("user_id", F.session_window("created_at", gap)).agg(F.count(F.lit(1)).alias("events")).select(
-        "user_id", F.col("session_window.start").alias("session_start"),
-        F.col("session_window.end").alias("session_end"), "events",
-    )
-    return closed.select("user_id", "session_start", "session_end", "events").unionByName(open_)
-
-
 # ------------------------------------------------------------------ ledger
 
 LEDGER_STATE = "balance long, last_id long, known boolean"
@@ -309,19 +282,6 @@ def activity_window_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return latest_rows(spark, f"{work}/out", ["window_start"])
 
 
-def session_stream_job(spark: SparkSession, base: str) -> DataFrame:
-    work = _workdir(spark, "sessions")
-    source = stream_source(base, "audit_log")
-    run_available_now(sessions_stream(file_stream(spark, source, "audit_log")), f"{work}/checkpoint-sessions",
-                      path=f"{work}/closed")
-    run_available_now(dedupe_events(file_stream(spark, source, "audit_log"), "4 days"), f"{work}/checkpoint-events",
-                      path=f"{work}/events")
-    closed = spark.read.schema("user_id long, session_start timestamp, session_end timestamp, events long").parquet(
-        f"{work}/closed"
-    )
-    return final_sessions(closed, spark.read.schema(SCHEMAS["audit_log"]).parquet(f"{work}/events"))
-
-
 def ledger_stream_job(spark: SparkSession, base: str) -> DataFrame:
     work = _workdir(spark, "ledger")
     stream = ledger_stream(file_stream(spark, stream_source(base, "movements"), "movements"), _products(spark, base))
@@ -370,13 +330,3 @@ WITH e AS (SELECT DISTINCT id, timezone('UTC', created_at) AS ts FROM audit_log)
 w AS (SELECT id, date_trunc('hour', ts) - to_hours(k) AS ws FROM e, range(0, 24) t(k))
 SELECT ws AS window_start, ws + INTERVAL 24 HOUR AS window_end, count(*) AS events FROM w GROUP BY ws
 """
-
-SESSION_STREAM_SQL = """
-WITH e AS (SELECT DISTINCT id, user_id, created_at FROM audit_log WHERE user_id IS NOT NULL),
-f AS (SELECT *, CASE WHEN lag(created_at) OVER w IS NULL OR created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE
-                     THEN 1 ELSE 0 END AS st
-      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY created_at, id)),
-g AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY created_at, id) AS sid FROM f)
-SELECT user_id, min(created_at) AS session_start, max(created_at) + INTERVAL 30 MINUTE AS session_end, count(*) AS events
-FROM g GROUP BY user_id, sid
-"""

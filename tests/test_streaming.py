@@ -97,21 +97,6 @@ def test_daily_totals_stream_within_bounds(spark, odd_tables):
     assert sum(got[d] == full[d] for d in got) > 0.8 * len(full)
 
 
-def test_session_stream(spark, odd_tables):
-    path, t, con = odd_tables
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-    def run(src):
-        jobs.run_available_now(jobs.sessions_stream(jobs.file_stream(spark, src, "audit_log")), f"{work}/ck1",
-                               path=f"{work}/closed")
-        jobs.run_available_now(jobs.dedupe_events(jobs.file_stream(spark, src, "audit_log"), "4 days"), f"{work}/ck2",
-                               path=f"{work}/events")
-    _feed(spark, t.audit_log, 4, run)
-    closed = spark.read.parquet(f"{work}/closed")
-    events = spark.read.parquet(f"{work}/events")
-    assert_same(jobs.final_sessions(closed, events), con, jobs.SESSION_STREAM_SQL)
-
-
 def test_movement_stream_ingest(spark, odd_tables):
     path, t, con = odd_tables
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
