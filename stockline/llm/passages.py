@@ -12,6 +12,11 @@ Grams found in many documents of a sample become anchors only where a window
 has no other.  Windows that merely touch a very common passage are then
 routed by their own words, so such a passage does not fill one shard.  The
 sample decides nothing but the routing.
+
+An anchor may still gather very many different segments.  Beyond a fixed
+number of words its windows are routed one by one, each by the hash of all its
+words; those that a single document holds are dropped again.  So no index
+grows with the number of documents.
 """
 
 from __future__ import annotations
@@ -31,6 +36,8 @@ GRAM = 16
 SAMPLED, COMMON_SHARE = 4000, 1 / 64
 #: Windows after which a segment ends, and words after which a shard's index ends (at the next anchor).
 LONGEST_RUN, SHARD_WORDS = 64, 600_000
+#: Words in an anchor's different segments beyond which its windows are routed one by one.
+ANCHOR_WORDS = 200_000
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -58,6 +65,14 @@ def _gram_hashes(words: np.ndarray) -> np.ndarray:
     return words
 
 
+def _contents(words: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hash of the words from each start to its stop, the same wherever they stand."""
+    powers, undo = _powers(ODD, len(words)), _powers(pow(ODD, -1, 1 << 64), len(words))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers, out=sums[1:])
+    return _mixed((sums[stop] - sums[start]) * undo[start])
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     """base**0 to base**(n - 1), modulo 2**64."""
     factors = np.full(n, base, np.uint64)
@@ -108,10 +123,7 @@ def _segments(batches, window: int, common: np.ndarray):
         first = np.flatnonzero(new | ((np.arange(len(at)) - begun) % LONGEST_RUN == 0))
         last = np.concatenate([first[1:], [len(at)]]) - 1
         start, stop = at[first], at[last] + window
-        powers, undo = _powers(ODD, len(words)), _powers(pow(ODD, -1, 1 << 64), len(words))
-        sums = np.zeros(len(words) + 1, np.uint64)
-        np.cumsum(words * powers, out=sums[1:])
-        content = _mixed((sums[stop] - sums[start]) * undo[start])
+        content = _contents(words, start, stop)
         owner = doc[first]
         yield pa.RecordBatch.from_arrays(
             [batch.column("id").take(pa.array(owner)), batch.column("row").take(pa.array(owner)),
@@ -120,6 +132,23 @@ def _segments(batches, window: int, common: np.ndarray):
             ["id", "row", "anchor", "content", "start", "size"])
 
 
+def _single_windows(batches, window: int):
+    """Every window of each document's listed segments as a segment of its own, its content being its anchor."""
+    for batch in by_bytes(batches, "text"):
+        words, begins = _word_hashes(as_strings(batch.column("text")))
+        listed = batch.column("listed")
+        owner = np.repeat(np.arange(batch.num_rows), listed.value_lengths().to_numpy())
+        first, size = (listed.flatten().field(c).to_numpy().astype(np.int64) for c in ("start", "size"))
+        counts = size - window + 1
+        owner, at = np.repeat(owner, counts), ranges(first, counts)
+        start = begins[owner] + at
+        content = pa.array(_contents(words, start, start + window).view(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id").take(pa.array(owner)), batch.column("row").take(pa.array(owner)), content, content,
+             pa.array(at.astype(np.int32)), pa.array(np.full(len(at), window, np.int32))],
+            ["id", "row", "anchor", "content", "start", "size"])
+
+
 def _segment_words(batches):
     """The words of each document's listed segments."""
     for batch in by_bytes(batches, "text"):
@@ -133,7 +162,7 @@ def _segment_words(batches):
                                          ["anchor", "content", "size", "first", "words"])
 
 
-def _search_shards(batches, window: int):
+def _search_shards(batches, window: int, shard_words: int):
     """Index segments that come sorted by anchor, shard by shard, and report their earlier stretches."""
     held: list[pa.RecordBatch] = []
 
@@ -153,7 +182,7 @@ def _search_shards(batches, window: int):
     for batch in by_bytes(batches, "words", 1 << 20):
         held.append(batch)
         size += int(batch.column("size").to_numpy().sum())
-        if size >= SHARD_WORDS:
+        if size >= shard_words:
             table = pa.Table.from_batches(held)
             anchors = table.column("anchor").to_numpy()
             cut = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on in the next batch
@@ -165,26 +194,45 @@ def _search_shards(batches, window: int):
         yield search(pa.Table.from_batches(held))
 
 
-def earlier_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def _held_by_several(segments: DataFrame) -> DataFrame:
+    """The segments whose anchor two documents or more hold."""
+    shared = segments.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
+    return segments.join(shared, "anchor", "left_semi")
+
+
+def _classes(segments: DataFrame) -> DataFrame:
+    """Equal segments once, with where they stand first."""
+    return segments.groupBy("anchor", "content", "size").agg(F.min(F.struct("id", "row", "start")).alias("f"))
+
+
+def earlier_passages(docs: DataFrame, window: int = 50, shard_words: int = SHARD_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
     """Stretches of ``docs`` (id long, text, row = xxhash64 of the text) that an earlier document holds too.
 
     Returns (id, row, cuts array<struct<start, stop>>) in words, for
     documents that have any.  Every word in ``cuts`` lies in a run of
     ``window`` words that also stands in a document with a smaller id.
+    ``shard_words`` and ``anchor_words`` bound what one index holds and do
+    not change the result.  Null texts and rows without an id have no cuts.
     """
     named = docs.where("id is not null and text is not null")
     common = docs.sparkSession.sparkContext.broadcast(_common_grams(named))
-    segments = stored(named.mapInArrow(
-        lambda batches: _segments(batches, window, common.value),
-        "id long, row long, anchor long, content long, start int, size int"), "segments")
-    shared = segments.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
-    segments = stored(segments.join(shared, "anchor", "left_semi"), "shared-segments")
-    classes = segments.groupBy("anchor", "content", "size").agg(F.min(F.struct("id", "row", "start")).alias("f"))
+    kinds = "id long, row long, anchor long, content long, start int, size int"
+    segments = stored(named.mapInArrow(lambda batches: _segments(batches, window, common.value), kinds), "segments")
+    segments = stored(_held_by_several(segments), "shared-segments")
+    classes = stored(_classes(segments), "classes")
+    large = stored(classes.groupBy("anchor").agg(F.sum("size").alias("n")).where(F.col("n") > anchor_words).select("anchor"), "large-anchors")
+    if not large.isEmpty():
+        split = segments.join(large, "anchor").groupBy("id", "row").agg(F.collect_list(F.struct("start", "size")).alias("listed"))
+        texts = named.join(split, ["id", "row"]).select("id", "row", "text", "listed")
+        single = stored(texts.mapInArrow(lambda batches: _single_windows(batches, window), kinds), "windows")
+        single = stored(_held_by_several(single), "shared-windows")
+        segments = segments.join(large, "anchor", "left_anti").unionByName(single)
+        classes = classes.join(large, "anchor", "left_anti").unionByName(_classes(single))
     listed = classes.groupBy("f.id", "f.row").agg(F.collect_list(F.struct("anchor", "content", "f.start", "size")).alias("listed"))
     once = named.join(listed, ["id", "row"]).select("id", "text", "listed")
     texts = once.mapInArrow(_segment_words, "anchor long, content long, size int, first long, words string")
     found = (texts.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(lambda batches: _search_shards(batches, window),
+             .mapInArrow(lambda batches: _search_shards(batches, window, shard_words),
                          "anchor long, content long, size int, first long, found array<struct<start int, stop int>>"))
     cuts = (segments.join(found, ["anchor", "content", "size"]).where("id > first or size(found) > 0")
             .select("id", "row", F.when(F.col("id") > F.col("first"), F.array(F.struct(F.col("start"), (F.col("start") + F.col("size")).alias("stop"))))

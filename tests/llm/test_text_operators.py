@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stockline.llm import (curve_packing, grammar_store, passages, personal_data, quality_rules, resampling, simhash,
                            token_counts, word_bpe)
@@ -77,6 +78,27 @@ def test_passages(docs, texts):
         assert (got[i]["n_words"], got[i]["n_removed"], got[i]["kept"]) == (len(words), sum(gone), kept)
 
 
+def test_passages_do_not_depend_on_shards_or_large_anchors(spark):
+    """A passage that most documents quote in part, cut at other places each time, and copies of longer stretches."""
+    rng = random.Random(11)
+    some = lambda n: [f"w{rng.randrange(4000)}" for _ in range(n)]
+    quoted, longer = some(90), some(130)
+    words = {}
+    for i in range(120):
+        a, b = rng.randrange(45), rng.randrange(50)
+        words[i] = [*some(rng.randrange(40)), *quoted[a:a + rng.randrange(20, 80)], *some(rng.randrange(40)), *longer[b:b + rng.randrange(30, 80)]]
+    seen, want = {}, {}
+    for i, own in words.items():
+        windows = [tuple(own[p:p + 50]) for p in range(len(own) - 49)]
+        want[i] = {q for p, w in enumerate(windows) if w in seen for q in range(p, p + 50)}
+        seen |= {w: i for w in windows if w not in seen}
+    rows = [(i, " ".join(own)) for i, own in words.items()]
+    docs = spark.createDataFrame([*rows, rows[70]], "id long, text string").withColumn("row", F.xxhash64("text"))
+    for limits in ({"shard_words": 500}, {"shard_words": 500, "anchor_words": 300}):
+        cuts = {r["id"]: {q for c in r["cuts"] for q in range(c["start"], c["stop"])} for r in passages.earlier_passages(docs, **limits).collect()}
+        assert {i: cuts.get(i, set()) for i in words} == want and sum(map(bool, want.values())) > 30
+
+
 def test_token_counts_and_word_ids(docs, texts):
     counts, words = by_id(token_counts.token_counts(docs, BYTES)), by_id(word_bpe.encode_and_decode(docs, WORDS))
     with open(WORDS, encoding="utf-8") as file:
