@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from stockline.llm.texts import as_strings, by_bytes, read, worker_memo
 from stockline.llm.token_ids import WordCutter, ids_of, shared_tokenizer, tokenizer_file
 
+#: Pairs of tokens whose fit a worker remembers before it starts anew (with those last used at hand).
+REMEMBERED_FITS = 500_000
+
 
 class TrieEncoder:
     """Encodes sets of distinct words; a word's last character carries the word-end mark."""
@@ -37,6 +40,7 @@ class TrieEncoder:
             self.made.setdefault(a + b, (i, a, b))
         self.longest = max(len(t.removesuffix(self.end)) for t in self.vocab)
         self.fits: dict[tuple[str, str], bool] = {}
+        self.older_fits: dict[tuple[str, str], bool] = {}
 
     def merged(self, symbols: list[str]) -> list[str]:
         """Plain byte-pair merging: the best-ranked, leftmost pair first."""
@@ -62,7 +66,8 @@ class TrieEncoder:
         equal merges the left one comes first.
         """
         key = (left, right)
-        if (known := self.fits.get(key)) is not None:
+        if (known := self.fits.get(key, self.older_fits.get(key))) is not None:
+            self.fits[key] = known
             return known
         if not left:
             good = self.merged(self.symbols(right)) == [right]
@@ -96,6 +101,8 @@ class TrieEncoder:
 
     def encode(self, words: Collection[str]) -> dict[str, list[int]]:
         """Ids of every word."""
+        if len(self.fits) > REMEMBERED_FITS:
+            self.fits, self.older_fits = {}, self.fits
         out: dict[str, list[int]] = {}
         states, before = [""], ""
         mark, size = self.end, len(self.end)

@@ -292,6 +292,55 @@ def test_resampling_on_held_out_labels(spark):
     assert sum(kept[i] == (i % 4 > 0) for i in range(200, 400)) >= 195
 
 
+def test_resampling_weights_and_draws_equal_plain_counts(spark):
+    """Made-up documents; weights from plain counts of words and pairs, draws from the sorted keys."""
+    from math import log
+
+    from xxhash import xxh3_64_intdigest
+
+    def features(text):
+        words = [xxh3_64_intdigest(w) for w in WORD.findall(text or "")]
+        pairs = []
+        for a, b in zip(words, words[1:], strict=False):
+            x = (3 * a + b) % (1 << 64)
+            x = (x ^ x >> 31) * 0xBF58476D1CE4E5B9 % (1 << 64)
+            pairs.append(x ^ x >> 29)
+        return [h % resampling.BUCKETS for h in words + pairs]
+
+    rng = random.Random(6)
+    rows = {i: " ".join(rng.choices("abcdefgh" if i % 3 else "efghijkl", k=rng.randint(1, 60))) for i in range(90)} | {90: "", 91: None}
+    labels = {i: int(i % 3 > 0) for i in range(0, 90, 2)}
+    got = by_id(resampling.resample(spark.createDataFrame(list(rows.items()), "doc_id long, text string"),
+                                    spark.createDataFrame(list(labels.items()), "doc_id long, quality int")))
+    found = {i: features(t) for i, t in rows.items()}
+    every, good = Counter(b for f in found.values() for b in f), Counter(b for i, f in found.items() if labels.get(i) for b in f)
+    n, m = every.total() + resampling.BUCKETS, good.total() + resampling.BUCKETS
+    weight = {i: sum(log((good[b] + 1) / m) - log((every[b] + 1) / n) for b in f) / max(len(f), 1) * resampling.LENGTH for i, f in found.items()}
+    for i, f in found.items():
+        assert got[i]["n_features"] == len(f) and got[i]["log_weight"] == pytest.approx(weight[i], abs=1e-6)
+
+    def told_apart(border):
+        return sum((weight[i] > border) == (q > 0) and 1 / sum(v == q for v in labels.values()) for i, q in labels.items())
+
+    best = max(told_apart(weight[i]) for i in labels)
+    full = sorted((i for i in rows if found[i]), key=lambda i: -got[i]["draw_key"])
+    drawn = {i for i in rows if got[i]["kept"]}
+    assert drawn == set(full[:len(drawn)])
+    assert any(len(drawn) == sum(weight[i] > weight[b] for i in full) for b in labels if told_apart(weight[b]) > best - 1e-9)
+
+
+def test_word_ids_with_a_small_memory_of_fits(monkeypatch, texts):
+    monkeypatch.setattr(word_bpe, "REMEMBERED_FITS", 10)
+    with open(WORDS, encoding="utf-8") as file:
+        definition = file.read()
+    words = sorted({w for t in texts.values() for w in re.findall("[a-e]+", t or "")})
+    small, library = word_bpe.TrieEncoder(definition), library_tokenizer(definition)
+    for at in range(0, len(words), 20):
+        for word, ids in small.encode(words[at:at + 20]).items():
+            assert ids == library.encode(word, add_special_tokens=False).ids
+    assert len(small.fits) < 2000
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
