@@ -119,7 +119,8 @@ def _units(batches, least: float):
 
     def finished(final: bool):
         table = pa.Table.from_batches(held).combine_chunks()
-        keys = np.stack([table.column(c).to_numpy() for c in ("label", "code", "low", "high")], 1)
+        labels = table.column("label").combine_chunks().dictionary_encode().indices.to_numpy()
+        keys = np.stack([labels, *(table.column(c).to_numpy() for c in ("code", "low", "high"))], 1)
         marks = np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1, [len(keys)]])
         stop = len(marks) - (1 if final else 2)
         out = [search(table.slice(a, b - a)) for a, b in zip(marks[:stop], marks[1:stop + 1], strict=True) if b - a > 1]
@@ -144,9 +145,11 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, id_column: str = "v
     Vectors that are null, empty, zero or hold null or non-finite components,
     those without a label and those without an id link with nothing.  Rows that repeat id,
     label and vector count once as a partner and each get the result.  All
-    vectors with one label must have the same length.
+    vectors with one label must have the same length.  Labels may be numbers or
+    texts, ids are whole numbers; other columns are ignored, and an empty table
+    gives an empty result.
     """
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("long").alias("label"),
+    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).alias("label"),
                           F.col(vector_column).cast("array<double>").alias("v"))
     sound = (F.exists("v", lambda x: x != 0) & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     good = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & F.coalesce(sound, F.lit(False)))
@@ -169,7 +172,8 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, id_column: str = "v
                      pa.array([x.tobytes() for x in codes], pa.binary()), pa.array(codes.tolist(), pa.list_(pa.int64()))],
                     ["label", "node", "copies", "vector", "codes", "each"])
 
-    coded = stored(classes.mapInArrow(hashed, "label long, node long, copies long, vector binary, codes binary, each array<long>"), "codes")
+    label_kind = rows.schema["label"].dataType.simpleString()
+    coded = stored(classes.mapInArrow(hashed, f"label {label_kind}, node long, copies long, vector binary, codes binary, each array<long>"), "codes")
     places = coded.select("label", "node", F.explode("each").alias("code"))
     parts = (places.groupBy("label", "code").count().where("count > 1")
              .select("label", "code", F.ceil(F.col("count") / PART).cast("int").alias("parts")))

@@ -36,3 +36,12 @@ def test_links_are_counted_once_when_buckets_are_cut(spark, monkeypatch):
     got = vector_dedup.similar_vectors(spark.createDataFrame(
         [(i, r.tolist(), 0) for i, r in enumerate(rows)], "vec_id long, embedding array<double>, label int")).collect()
     assert {r["vec_id"]: r["n_links"] for r in got} == dict(enumerate(want.tolist()))
+
+
+def test_text_and_fractional_labels_and_further_columns(spark):
+    rows = [(1, [1.0, 0.0], "a", 1.2, 5), (2, [1.0, 0.01], "a", 1.7, 6), (3, [1.0, 0.0], "b", 1.2, 7), (4, [1.0, 0.01], "b", 1.2, 8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string, share double, node int")
+    groups = lambda df: {r["vec_id"]: r["component_id"] for r in df.collect()}
+    assert groups(vector_dedup.similar_vectors(table)) == {1: 1, 2: 1, 3: 3, 4: 3}
+    assert groups(vector_dedup.similar_vectors(table, label_column="share")) == {1: 1, 2: 2, 3: 1, 4: 1}
+    assert groups(vector_dedup.similar_vectors(table.where("vec_id > 9"))) == {}
