@@ -52,6 +52,18 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], n: int, order: Sequence
     return df.withColumn(position, F.row_number().over(w).cast("int")).filter(F.col(position) <= n)
 
 
+def top_n_distinct(df: DataFrame, group: Sequence[str], n: int, order: Sequence[Column], position: str) -> DataFrame:
+    """As ``top_n_per_group`` for a table that may hold copies of a row: each is counted once.
+
+    ``order`` must tell different rows apart.  Copies then share a dense rank,
+    so every task passes on its first ``n`` ranks only, and copies are
+    dropped from those few rows instead of from the whole table.
+    """
+    w = Window.partitionBy(*group).orderBy(*order)
+    top = df.withColumn(position, F.dense_rank().over(w).cast("int")).filter(F.col(position) <= n)
+    return top.dropDuplicates([*group, position])
+
+
 def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:
     """Add the columns of a one-row DataFrame (an aggregate) to every row.
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockline.operators.relational import once, top_k
+from stockline.operators.relational import once, top_n_distinct
 from stockline.operators.sessions import sessionize
 from stockline.sources.tables import Tables
 
@@ -70,8 +70,7 @@ def close_stale_sessions(audit_log: DataFrame, as_of: dt.datetime, idle_hours: f
 
 def recent_activity(audit_log: DataFrame, app_users: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` newest audit events with the acting user's name."""
-    ev = once(audit_log)
-    top = top_k(ev, n, [F.col("created_at").desc(), F.col("id").desc()], position="position")
+    top = top_n_distinct(audit_log, [], n, [F.col("created_at").desc(), F.col("id").desc()], "position")
     users = app_users.select(F.col("id").alias("user_id"), "username")
     return top.join(users, "user_id", "left").select(
         "id", "position", "action", "target_type", "target_id", "detail", "created_at", "username"

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from stockline.operators.relational import ranked_running_sum, top_n_per_group
+from stockline.operators.relational import ranked_running_sum, top_n_distinct, top_n_per_group
 from stockline.operators.sessions import sessionize
 
 
@@ -25,6 +25,16 @@ def test_ranked_running_sum_with_a_dominant_value(spark):
         assert got[sku] == (i, total)
 
 
+def test_top_n_distinct_counts_copies_once(spark):
+    rows = [(i % 3, i) for i in range(60)] * 4 + [(0, 57)] * 500 + [(None, 1), (None, 1), (0, None)]
+    df = spark.createDataFrame(rows, "g int, v int").repartition(6)
+    got = sorted((r["g"], r["position"], r["v"]) for r in top_n_distinct(df.where("g is not null"), ["g"], 3, [F.col("v").desc()], "position").collect())
+    assert got == [(g, p + 1, 57 + g - 3 * p) for g in range(3) for p in range(3)]
+    assert [r["v"] for r in top_n_distinct(df, [], 4, [F.col("v").desc()], "position").orderBy("position").collect()] == [59, 58, 57, 56]
+    plan = top_n_distinct(df, ["g"], 3, [F.col("v").desc()], "position")._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan  # rows beyond the limit do not travel
+
+
 def test_top_n_per_group_with_one_big_group(spark):
     rows = [(1 if i < 700 else i % 5 + 2, i) for i in range(1000)]
     df = spark.createDataFrame(rows, "g long, v long")
