@@ -222,10 +222,15 @@ def written(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def of_kind(spans: str, kind: int) -> Column:
+    """How many of the spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data_job(spark, folder):
     """Counts of strict forms, their digest, and all spans of personal data in every document."""
     found = personal_spans(read(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(BASE)]
+    counts = [of_kind("base", k).alias(f"n_{name}") for k, name in enumerate(BASE)]
     return found.select("doc_id", *counts, F.sha2(written(F.col("base")), 256).alias("base_sha256"),
                         written(F.concat("base", "added")).alias("spans"))
 

@@ -265,6 +265,16 @@ def test_personal_data(spark):
     assert masked[0]["text"] == "Mail <EMAIL> or <PHONE>, card <CARD>." and masked[5]["text"] == texts[5]
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # made-up addresses and numbers
+    texts = ["Call +1 (212) 555-0101 or +1 (212) 555-0102", "Hosts 10.0.0.25, 10.0.0.26, 10.0.0.27 of al.roe@mail.example.com",
+             "Card 4111 1111 1111 1111", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(personal_data.personal_data_job(spark, str(tmp_path)))
+    counts = {i: tuple(r[f"n_{kind}"] for kind in personal_data.BASE) for i, r in found.items()}
+    assert counts == {0: (0, 0, 0, 2), 1: (1, 3, 0, 0), 2: (0, 0, 1, 0), 3: (0, 0, 0, 0)}
+
+
 def test_personal_data_is_masked_without_an_id(spark):
     # made-up addresses
     rows = [(None, "Mail jo.doe@mail.example.com now"), (None, "Mail al.roe@mail.example.com, please"), (None, "Plain words")]
