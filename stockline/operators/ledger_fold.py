@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark import cloudpickle
 
 FOLD_SCHEMA = "id long, product_id long, accepted boolean, reason string, balance_after long"
+#: Rows of a product that are folded at a time when all of them are at hand.
+FOLD_ROWS = 100_000
 
 
 def fold_arrays(opening: int, signed: np.ndarray, is_out: np.ndarray, valid: np.ndarray):
@@ -63,39 +65,51 @@ def fold_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-def ledger_state_step(key, batches, state):
-    """applyInPandasWithState step: decide a product's new rows in id order,
-    skipping ids not above the last decided one; state = (balance, last id, known)."""
+def ledger_state_step(_, batches, state):
+    """applyInPandasWithState step for a group of products: decide their new rows in id order,
+    skipping ids not above a product's last decided one.
+
+    ``change`` is the quantity, negative for OUT rows and 0 for invalid ones.
+    The state has one entry per ``key`` in each of its arrays: balance (null
+    for an unknown product) and last id.
+    """
     frames = [b for b in batches if len(b)]
     if not frames:
         return
-    rows = pd.concat(frames, ignore_index=True)
-    if state.exists:
-        balance, last_id, known = state.get
-    else:
-        opening = rows["opening"].dropna()
-        known = bool(len(opening))
-        balance, last_id = (int(opening.iloc[0]) if known else 0), None
-    rows = rows.sort_values("id", kind="stable").drop_duplicates("id")
-    if last_id is not None:
-        rows = rows[rows["id"] > last_id]
-    if len(rows) == 0:
-        return
-    pid = rows["product_id"]
-    valid = rows["valid"].to_numpy(dtype=bool) & known
-    qty = rows["quantity"].fillna(0).to_numpy(dtype=np.int64)
-    is_out = rows["type"].to_numpy(dtype=object) == "OUT"
-    signed = np.where(valid, np.where(is_out, -qty, qty), 0).astype(np.int64)
-    accepted, bal = fold_arrays(balance, signed, is_out, valid)
-    out = pd.DataFrame({
-        "id": rows["id"].to_numpy(dtype=np.int64),
-        "product_id": pid.astype("Int64"),
-        "accepted": accepted & valid,
-        "reason": np.where(~valid, "invalid", np.where(accepted, None, "negative_balance")),
-        "balance_after": pd.array(bal if known else [None] * len(bal), dtype="Int64"),
-    })
-    state.update((int(bal[-1]) if known else 0, int(rows["id"].max()), known))
-    yield out
+    rows = pd.concat(frames, ignore_index=True).sort_values(["key", "id"]).drop_duplicates(["key", "id"])
+    held = {k: (balance, last) for k, balance, last in zip(*state.get, strict=True)} if state.exists else {}
+    key, ids, change = (rows[c].to_numpy(dtype=np.int64) for c in ("key", "id", "change"))
+    opening = rows["opening"].to_numpy(dtype=float, na_value=np.nan)
+    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    new, known, accepted = np.ones(len(ids), bool), np.ones(len(ids), bool), np.zeros(len(ids), bool)
+    after = np.zeros(len(ids), np.int64)
+    for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(ids)], strict=True):
+        k = int(key[a])
+        if k in held:
+            balance, last = held[k]
+            done = a + int(np.searchsorted(ids[a:b], last, side="right"))
+            new[a:done] = False
+            a = done
+        else:
+            balance = None if np.isnan(opening[a]) else int(opening[a])
+        if a == b:
+            continue
+        if balance is None:
+            known[a:b] = False
+        else:
+            for c in range(a, b, FOLD_ROWS):
+                part = slice(c, min(b, c + FOLD_ROWS))
+                accepted[part], after[part] = fold_arrays(balance, change[part], change[part] < 0, change[part] != 0)
+                balance = int(after[part][-1])
+        held[k] = balance, int(ids[b - 1])
+    state.update((list(held), [balance for balance, _ in held.values()], [last for _, last in held.values()]))
+    yield pd.DataFrame({
+        "id": ids,
+        "product_id": rows["product_id"].astype("Int64").array,
+        "accepted": accepted & known,
+        "reason": np.where(~known | (change == 0), "invalid", np.where(accepted, None, "negative_balance")),
+        "balance_after": pd.arrays.IntegerArray(after, ~known),
+    })[new]
 
 
 # Ship these kernels to Python workers by value, so workers need numpy and

@@ -113,13 +113,16 @@ def activity_windows_stream(audit: DataFrame, lateness: str = "4 days") -> DataF
 
 # ------------------------------------------------------------------ ledger
 
-LEDGER_STATE = "balance long, last_id long, known boolean"
+LEDGER_STATE = "keys array<long>, balances array<long>, last_ids array<long>"
 LEDGER_OUT = "id long, product_id long, accepted boolean, reason string, balance_after long"
 NO_PRODUCT = -(2 ** 63)
+#: Groups that the products are divided into; a stream keeps this number for as long as its checkpoint.
+LEDGER_GROUPS = 1024
 
 
 def ledger_stream(movements: DataFrame, products: DataFrame) -> DataFrame:
-    """Stock ledger over a movement stream: one balance per product in state.
+    """Stock ledger over a movement stream: one balance per product in state,
+    with many products in one state entry, since each entry costs a call.
 
     Rows are decided in id order within a batch, batches in arrival order;
     a replayed id (not above the product's last decided id) is skipped.
@@ -134,10 +137,10 @@ def ledger_stream(movements: DataFrame, products: DataFrame) -> DataFrame:
         F.col("product_id").isNotNull() & F.col("type").isNotNull() & F.col("type").isin(types)
         & F.col("quantity").isNotNull() & (F.col("quantity") > 0)
     )
-    m = movements.select("id", "product_id", "type", "quantity").join(opening, "product_id", "left").withColumn(
-        "valid", F.coalesce(valid, F.lit(False))
-    ).withColumn("_key", F.coalesce(F.col("product_id"), F.pmod("id", F.lit(1024)) + NO_PRODUCT))
-    return m.groupBy("_key").applyInPandasWithState(
+    change = F.when(valid, F.when(F.col("type") == "OUT", -F.col("quantity")).otherwise(F.col("quantity"))).otherwise(0)
+    key = F.coalesce(F.col("product_id"), F.pmod("id", F.lit(1024)) + NO_PRODUCT)
+    m = movements.select("id", "product_id", change.cast("long").alias("change"), key.alias("key")).join(opening, "product_id", "left")
+    return m.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(LEDGER_GROUPS))).groupBy("group").applyInPandasWithState(
         ledger_state_step, LEDGER_OUT, LEDGER_STATE, "append", GroupStateTimeout.NoTimeout
     )
 

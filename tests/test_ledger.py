@@ -134,6 +134,17 @@ def test_ledger_stream_equals_batch_across_restarts(spark, data_dir):
     assert as_map(jobs.ledger_result(spark, f"{work}/out")) == as_map(ledger.stock_ledger(t.movements, products))
 
 
+def test_ledger_stream_calls_do_not_grow_with_the_products(spark, tmp_path):
+    n = 40_000
+    spark.range(n).selectExpr("id", "id as product_id", "cast(null as string) as sku", "if(id % 2 = 0, 'IN', 'OUT') as type", "3 as quantity").write.parquet(f"{tmp_path}/in")
+    products = spark.range(n - 1).selectExpr("id", "cast(id % 5 as int) as current_stock")
+    stream = jobs.ledger_stream(jobs.file_stream(spark, f"{tmp_path}/in", "movements"), products)
+    query = jobs.run_available_now(stream, f"{tmp_path}/checkpoint", sink=jobs.ledger_sink(f"{tmp_path}/out"))
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= jobs.LEDGER_GROUPS
+    got = jobs.ledger_result(spark, f"{tmp_path}/out").selectExpr("count(*)", "count_if(accepted)", "count_if(reason = 'invalid')").first()
+    assert tuple(got) == (n, n // 2 + sum(i % 5 > 2 for i in range(1, n - 1, 2)), 1)
+
+
 def test_ledger_effects(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "odd"))
     decisions = ledger.stock_ledger(t.movements, t.products)
