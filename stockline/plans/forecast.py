@@ -193,15 +193,16 @@ def save_forecast_run(run: DataFrame, path: str, horizon: int, run_id: str | Non
 def recent_forecasts(cache: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` newest cached runs per product with baseline and first step read back from JSON.
 
-    Only the kept runs are parsed, and only the two fields needed are
-    extracted by JSON path rather than decoding whole payloads.
+    The two fields needed are read by JSON path before runs are ranked, so
+    that no stored result is shuffled or sorted.
     """
-    top = top_n_per_group(cache, ["product_id"], n, [F.col("generated_at").desc(), F.col("cache_id").desc()], "position")
-    return top.select(
-        "product_id", "position", "model", F.col("horizon").cast("int"), "accuracy", "generated_at",
+    read = cache.select(
+        "product_id", "model", F.col("horizon").cast("int"), "accuracy", "generated_at", "cache_id",
         F.get_json_object("payload", "$.baseline").cast("double").alias("baseline"),
         F.get_json_object("payload", "$.points[0].yhat").cast("double").alias("first_yhat"),
     )
+    top = top_n_per_group(read, ["product_id"], n, [F.col("generated_at").desc(), F.col("cache_id").desc()], "position")
+    return top.select("product_id", "position", "model", "horizon", "accuracy", "generated_at", "baseline", "first_yhat")
 
 
 def forecast_portfolio(products: DataFrame, forecast: DataFrame, horizon: int) -> DataFrame:

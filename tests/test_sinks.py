@@ -92,3 +92,12 @@ def test_later_drafts_change_what_is_on_order(spark, data_dir, tmp_path):
         decisions.record_drafts(decisions.apply_drafts(later, t.purchase_orders, t.products, t.as_of), str(tmp_path))
         stored = {r["id"]: r["on_order"] for r in newest_rows(spark, f"{tmp_path}/products", ["id"]).collect()}
         assert len(stored) == t.products.count() and all(stored[r["product_id"]] == factor * r["quantity"] for r in drafts.collect())
+
+
+def test_stored_forecasts_are_read_before_runs_are_ranked(spark):
+    cache = spark.range(4).selectExpr("id as cache_id", "id % 2 as product_id", "'moving_average' as model", "1 as horizon", "78.0D as accuracy",
+                                      "timestamp_seconds(id) as generated_at", """concat('{"baseline":2.5,"points":[{"yhat":', id, '.5}]}') as payload""")
+    recent = forecast.recent_forecasts(cache.repartition(2), 1)
+    assert {(r["product_id"], r["baseline"], r["first_yhat"]) for r in recent.collect()} == {(0, 2.5, 2.5), (1, 2.5, 3.5)}
+    plan = recent._jdf.queryExecution().optimizedPlan().toString()  # the last step comes first
+    assert plan.index("Window") < plan.index("get_json_object")
