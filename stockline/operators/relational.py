@@ -32,6 +32,31 @@ def once_with(df: DataFrame, *cols: str, key: str = "id") -> DataFrame:
     return once(df.select(key, *cols), key) if key in df.columns else df.select(*cols)
 
 
+#: Rows of one key that one task takes in ``join_spread``.
+KEY_ROWS = 500_000
+
+
+def busy_keys(df: DataFrame, key: str, rows: int = KEY_ROWS) -> DataFrame:
+    """Keys with more than ``rows`` rows, and the number of parts of about that size to divide them into."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") > rows).select(key, F.ceil(F.col("_rows") / rows).alias("_parts"))
+
+
+def join_spread(df: DataFrame, other: DataFrame, key: str, busy: DataFrame, spread: str = "id") -> DataFrame:
+    """Left join with a table that has every ``key`` once.
+
+    The rows of ``busy`` keys are divided by ``spread`` into parts, and their
+    row of ``other`` is repeated for each part, so that no task has to hold a
+    key with a large share of all rows.
+    """
+    busy = F.broadcast(busy)
+    parts = F.coalesce("_parts", F.when(F.col(key).isNull(), 1024), F.lit(1))
+    left = df.join(busy, key, "left").withColumn("_part", F.pmod(F.xxhash64(spread), parts)).drop("_parts")
+    numbers = F.sequence(F.lit(0).cast("long"), F.coalesce("_parts", F.lit(1)) - 1)
+    right = other.join(busy, key, "left").withColumn("_part", F.explode(numbers)).drop("_parts")
+    return left.join(right, [key, "_part"], "left").drop("_part")
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], position: str | None = None) -> DataFrame:
     """The first ``k`` rows in ``order`` (TakeOrderedAndProject: a per-task
     heap of k rows, then one merge), optionally numbered 1..k."""

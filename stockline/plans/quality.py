@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockline.functions import core as fn
-from stockline.operators.relational import once
+from stockline.operators.relational import busy_keys, join_spread, once
 from stockline.sources.tables import Tables
 
 
@@ -24,10 +24,14 @@ def strip_ws(c) -> Column:
     return F.regexp_replace(fn._c(c), r"^\s+|\s+$", "")
 
 
-def movement_checks(movements: DataFrame, products: DataFrame) -> DataFrame:
-    """Each movement id once with its list of failed rules, in rule order."""
-    known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known")).dropDuplicates(["product_id"])
-    m = once(movements).join(known, "product_id", "left")
+def movement_checks(movements: DataFrame, products: DataFrame, **columns: str) -> DataFrame:
+    """Each movement id once with its list of failed rules, in rule order.
+
+    ``columns`` adds columns of the movement's product: new name = name there.
+    """
+    also = [F.col(c).alias(name) for name, c in columns.items()]
+    known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"), *also).dropDuplicates(["product_id"])
+    m = join_spread(once(movements), known, "product_id", busy_keys(movements, "product_id"))
     reasons = _reasons(
         (F.col("product_id").isNull(), "product_missing"),
         (F.col("product_id").isNotNull() & F.col("_known").isNull(), "product_unknown"),

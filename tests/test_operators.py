@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from stockline.operators.relational import ranked_running_sum, top_n_distinct, top_n_per_group
+from stockline.operators.relational import busy_keys, join_spread, ranked_running_sum, top_n_distinct, top_n_per_group
 from stockline.operators.sessions import sessionize
 
 
@@ -74,3 +74,12 @@ def test_settings_take_any_number_and_white_space(spark):
              ("critical_threshold", "0000000000012", "12"), ("z_score_threshold", "5f", "3.0"), ("z_score_threshold", " 2.5 ", "2.5")]
     df = spark.createDataFrame(cases, "k string, v string, want string")
     assert df.where(coerce_setting(F.col("k"), F.col("v")) != F.col("want")).collect() == []
+
+
+def test_join_spread_divides_busy_keys(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 10 = 0, null, if(id % 3 = 0, id % 7, 1)) as key")
+    names = spark.createDataFrame([(k, f"n{k}") for k in range(6)], "key long, name string")
+    busy = busy_keys(rows, "key", 500)
+    assert [r["key"] for r in busy.collect()] == [1]
+    got = join_spread(rows, names, "key", busy)
+    assert sorted(got.collect(), key=lambda r: r["id"]) == sorted(rows.join(names, "key", "left").collect(), key=lambda r: r["id"])
