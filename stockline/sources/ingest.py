@@ -36,14 +36,13 @@ def clean_text(c) -> Column:
 def ingest_movements(raw: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected): accepted rows cleaned and stamped with their
     UTC month, rejected rows with the list of reasons."""
-    checked = movement_checks(raw, products)
-    skus = products.select(F.col("id").alias("product_id"), F.col("sku").alias("_psku")).dropDuplicates(["product_id"])
-    ok = checked.filter("accepted").join(skus, "product_id").select(
+    checked = movement_checks(raw, products, _psku="sku")
+    ok = checked.filter("accepted").select(
         "id", "product_id", F.col("_psku").alias("sku"), "type", "quantity",
         clean_text("reference").alias("reference"), clean_text("notes").alias("notes"),
         "user_id", "created_at", F.trunc(fn.utc_date("created_at"), "month").alias("month"),
     )
-    bad = checked.filter(~F.col("accepted")).drop("accepted")
+    bad = checked.filter(~F.col("accepted")).drop("accepted", "_psku")
     return ok, bad
 
 
