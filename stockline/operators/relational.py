@@ -32,6 +32,16 @@ def once_with(df: DataFrame, *cols: str, key: str = "id") -> DataFrame:
     return once(df.select(key, *cols), key) if key in df.columns else df.select(*cols)
 
 
+#: Rows that one task takes where ``task_count`` says how many tasks there are.
+TASK_ROWS = 1_000_000
+
+
+def task_count(df: DataFrame) -> int:
+    """Number of tasks to divide a stored table into: ``spark.sql.shuffle.partitions``, or more of them
+    where a task would get over ``TASK_ROWS`` rows, so that a task's memory does not grow with the table."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // TASK_ROWS))
+
+
 #: Rows of one key that one task takes in ``join_spread``.
 KEY_ROWS = 500_000
 

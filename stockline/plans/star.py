@@ -18,11 +18,11 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockline.functions import core as fn
-from stockline.operators.relational import once
+from stockline.operators.relational import task_count
 from stockline.plans.sqlparts import AS_OF, MOVES
 from stockline.sources.tables import Tables, require_checkpoint_dir
 
@@ -131,6 +131,18 @@ def _located_products(products: DataFrame, warehouses: DataFrame | None = None)
     return p.join(wh, "warehouse_name")
 
 
+def _per_day(movements: DataFrame, start: dt.date | None, end: dt.date, **parts: Column) -> DataFrame:
+    """Sums of ``parts`` per (sku, UTC day) of ``start..end``, each movement id once.
+
+    Copies of a movement have its sku and day, so one shuffle by these brings
+    together both the copies to drop and the rows to add up.
+    """
+    rows = movements.filter(fn.day_range("created_at", start, end) & F.col("sku").isNotNull()).select(
+        "id", "sku", fn.utc_date("created_at").alias("date_key"), *(c.cast("long").alias(name) for name, c in parts.items()))
+    each = rows.repartition(task_count(movements), "sku", "date_key").dropDuplicates(["id", "sku", "date_key"])
+    return each.groupBy("sku", "date_key").agg(*(F.sum(name).alias(name) for name in parts))
+
+
 def movement_fact(products: DataFrame, movements: DataFrame, start: dt.date | None, end: dt.date,
                   warehouses: DataFrame | None = None) -> DataFrame:
     """Daily movement facts per (day, warehouse, sku) for UTC days ``start..end``.
@@ -140,12 +152,9 @@ def movement_fact(products: DataFrame, movements: DataFrame, start: dt.date | No
     day when it meets the catalogue.  Days with only other movement types
     still give a row of zeros.
     """
-    m = once(movements.filter(fn.day_range("created_at", start, end)).select("id", "sku", "type", "quantity", "created_at"))
-    q = F.coalesce(F.col("quantity"), F.lit(0)).cast("long")
-    per = m.groupBy("sku", fn.utc_date("created_at").alias("date_key")).agg(
-        F.sum(F.when(F.col("type") == "IN", q).otherwise(0)).alias("in_qty"),
-        F.sum(F.when(F.col("type") == "OUT", q).otherwise(0)).alias("out_qty"),
-    )
+    q = F.coalesce("quantity", F.lit(0))
+    per = _per_day(movements, start, end, in_qty=F.when(F.col("type") == "IN", q).otherwise(0),
+                   out_qty=F.when(F.col("type") == "OUT", q).otherwise(0))
     joined = per.join(_located_products(products, warehouses), "sku")
     price = F.coalesce(F.col("unit_price"), F.lit(0).cast("decimal(12,2)"))
     return joined.select(
@@ -161,29 +170,26 @@ def inventory_fact(products: DataFrame, movements: DataFrame, as_of: dt.date, da
     """Stock on hand per (day, warehouse, sku), walked back from current stock.
 
     stock(d) = current stock - net IN/OUT of the days after d up to ``as_of``.
-    Only the window's movements are read; each product gets its days by an
-    in-row ``explode`` and the walk is a window over that product's few days.
+    Only the window's movements are read.  A product's net changes, one per day
+    at most, are joined to it as one list, and its days are written out from
+    that row, so the many rows of the fact take no part in a join or a window.
     ``start`` overrides the first day (used by incremental builds).
     """
     first = start or (as_of - dt.timedelta(days=days - 1))
     if first > as_of:
         first = as_of
-    m = once(movements.filter(fn.day_range("created_at", first + dt.timedelta(days=1), as_of)).select(
-        "id", "sku", "type", "quantity", "created_at"
-    ))
-    q = F.coalesce(F.col("quantity"), F.lit(0)).cast("long")
-    net = m.groupBy("sku", fn.utc_date("created_at").alias("date_key")).agg(
-        F.sum(F.when(F.col("type") == "IN", q).when(F.col("type") == "OUT", -q).otherwise(0)).alias("_net")
-    )
-    p = _located_products(products, warehouses).select(
-        "sku", "warehouse_code", "unit_price", "reorder_point",
-        F.coalesce("current_stock", F.lit(0)).cast("long").alias("_stock"),
-        F.explode(F.sequence(F.lit(first), F.lit(as_of), F.expr("interval 1 day"))).alias("date_key"),
-    )
-    w = Window.partitionBy("sku").orderBy(F.col("date_key").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    walked = p.join(net, ["sku", "date_key"], "left").withColumn(
-        "stock_on_hand", F.col("_stock") - F.coalesce(F.sum(F.coalesce("_net", F.lit(0))).over(w), F.lit(0))
-    )
+    q = F.coalesce("quantity", F.lit(0))
+    net = _per_day(movements, first + dt.timedelta(days=1), as_of,
+                   net=F.when(F.col("type") == "IN", q).when(F.col("type") == "OUT", -q).otherwise(0))
+    changes = net.groupBy("sku").agg(F.collect_list(F.struct("date_key", "net")).alias("_changes"))
+    # few rows that become many: an explicit number keeps adaptive execution from merging them
+    n = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    p = _located_products(products, warehouses).repartition(n, "sku").join(changes, "sku", "left").withColumn(
+        "date_key", F.explode(F.sequence(F.lit(first), F.lit(as_of), F.expr("interval 1 day"))))
+    later = F.aggregate("_changes", F.lit(0).cast("long"),
+                        lambda total, c: total + F.when(c["date_key"] > F.col("date_key"), c["net"]).otherwise(0))
+    stock = F.coalesce("current_stock", F.lit(0)).cast("long")
+    walked = p.withColumn("stock_on_hand", stock - F.coalesce(later, F.lit(0)))
     price = F.coalesce(F.col("unit_price"), F.lit(0).cast("decimal(12,2)"))
     return walked.select(
         "date_key", "warehouse_code", "sku", F.col("stock_on_hand").cast("long"), "reorder_point",
@@ -230,12 +236,22 @@ def warehouse_movement(products: DataFrame, fact: DataFrame, as_of: dt.date, day
 # ----------------------------------------------------------------- storage
 
 #: Rows of one day that one writer task takes.
-DAY_ROWS = 2_000_000
+DAY_ROWS = 500_000
+
+
+def day_parts(products: DataFrame, busiest: int | None = None) -> int:
+    """Writer tasks for a day: a day's facts have one row per product at most.
+
+    Movement facts have no more rows than the ``busiest`` day has movements, if that is known.
+    """
+    rows = products.count()
+    return 1 + (rows if busiest is None else min(rows, busiest)) // DAY_ROWS
 
 
-def day_parts(products: DataFrame) -> int:
-    """Writer tasks for a day: a day's facts have one row per product at most."""
-    return 1 + products.count() // DAY_ROWS
+def movement_span(movements: DataFrame) -> Row:
+    """The first UTC day, the highest id and the number of movements on the busiest day, from one scan."""
+    days = movements.groupBy(fn.utc_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("id"))
+    return days.agg(F.min("day").alias("first"), F.max("id").alias("newest"), F.max("rows").alias("busiest")).first()
 
 
 def write_by_day(df: DataFrame, path: str, parts: int = 1, dynamic: bool = False) -> None:
@@ -293,11 +309,12 @@ class StarStore:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
-    def write_full(self, tables: dict[str, DataFrame], parts: int = 1) -> str:
+    def write_full(self, tables: dict[str, DataFrame], parts: dict[str, int]) -> str:
+        """Write a new version; ``parts`` has the writer tasks for a day of each fact table."""
         version = "v-" + uuid.uuid4().hex
         for name, df in tables.items():
-            if name.startswith("fact_"):
-                write_by_day(df, self.path(name, version), parts)
+            if name in parts:
+                write_by_day(df, self.path(name, version), parts[name])
             else:
                 df.write.mode("overwrite").parquet(self.path(name, version))
         self._mark("_commits", version)
@@ -344,11 +361,11 @@ def _summary(store: StarStore, counts: dict[str, int], skipped: bool, incrementa
 def build_star(spark: SparkSession, store: StarStore, products: DataFrame, suppliers: DataFrame,
                movements: DataFrame, as_of: dt.date, inventory_days: int = 30) -> dict:
     """Full rebuild: every table written to a new version, then made live at once."""
-    wm = movements.agg(F.max("id").alias("w")).first()["w"]
-    first_day = movements.agg(fn.utc_date(F.min("created_at")).alias("d")).first()["d"] or as_of
+    span = movement_span(movements)
+    wm = span["newest"]
     dims = with_surrogate_key(dimension_rows(products, suppliers))
     tables = {
-        "dim_date": date_dimension(spark, first_day, as_of),
+        "dim_date": date_dimension(spark, span["first"] or as_of, as_of),
         "dim_warehouse": warehouse_dimension(products),
         "dim_product": dims.filter(F.col("kind") == "product"),
         "dim_supplier": dims.filter(F.col("kind") == "supplier"),
@@ -359,7 +376,8 @@ def build_star(spark: SparkSession, store: StarStore, products: DataFrame, suppl
             "key string, value string, written long",
         ),
     }
-    version = store.write_full(tables, day_parts(products))
+    version = store.write_full(tables, {"fact_movement_daily": day_parts(products, span["busiest"] or 0),
+                                        "fact_inventory_daily": day_parts(products)})
     counts = {name: store.spark.read.parquet(store.path(name, version)).count() for name in tables}
     return _summary(store, counts, skipped=False, incremental=False)
 
@@ -392,17 +410,17 @@ def update_star(spark: SparkSession, store: StarStore, products: DataFrame, supp
     store.append("dim_date", date_dimension(spark, begin, as_of).join(calendar.select("date_key"), "date_key", "left_anti")
                  .select(*calendar.columns))
     facts = movement_fact(products, movements, first, as_of, warehouses)
-    parts = day_parts(products)
-    store.overwrite_days("fact_movement_daily", facts, parts)
-    store.replace("fact_inventory_daily", inventory_fact(products, movements, as_of, inventory_days, warehouses=warehouses), parts)
+    span = movement_span(movements)
+    store.overwrite_days("fact_movement_daily", facts, day_parts(products, span["busiest"]))
+    store.replace("fact_inventory_daily", inventory_fact(products, movements, as_of, inventory_days, warehouses=warehouses),
+                  day_parts(products))
     for kind, table in (("product", "dim_product"), ("supplier", "dim_supplier")):
         existing = store.read(table)
         new = with_surrogate_key(dimension_rows(products, suppliers)).filter(F.col("kind") == kind).join(
             existing.select("natural_key"), "natural_key", "left_anti"
         )
         store.append(table, new.select(*existing.columns))
-    wm = movements.agg(F.max("id").alias("w")).first()["w"]
-    store.write_state({"movement_watermark": wm, "last_built_day": as_of.isoformat()})
+    store.write_state({"movement_watermark": span["newest"], "last_built_day": as_of.isoformat()})
     rebuilt = store.read("fact_movement_daily").filter(F.col("date_key") >= F.lit(first))
     summary = _summary(store, {"fact_movement_daily": rebuilt.count()}, skipped=False, incremental=True)
     summary["first_day"] = first.isoformat()

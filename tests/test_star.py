@@ -105,3 +105,22 @@ def test_new_warehouse_and_later_day_keep_the_star_equal(spark, data_dir):
     assert {k: after[k] for k in codes} == codes and len(set(after.values())) == len(after)
     assert store.read("dim_date").agg(F.max("date_key")).first()[0] == t.as_of
     assert store.read("dim_date").count() == store.read("dim_date").distinct().count()
+
+
+def test_daily_facts_shuffle_each_movement_once_and_each_stock_row_not_at_all(spark):
+    day = lambda d: dt.datetime(2024, 3, d, 12, tzinfo=dt.timezone.utc)
+    rows = [(1, "A", "IN", 5, day(1)), (2, "A", "OUT", 2, day(2)), (2, "A", "OUT", 2, day(2)), (3, "A", "IN", 4, day(4)),
+            (4, "A", "RETURN", 9, day(4)), (5, "B", "OUT", None, day(3)), (6, None, "IN", 1, day(3))]
+    movements = spark.createDataFrame(rows, "id long, sku string, type string, quantity int, created_at timestamp")
+    products = spark.createDataFrame([("A", "WH-Pune", 10), ("B", " WH-Pune ", None), ("C", " ", 3)], "sku string, warehouse string, current_stock int")
+    products = products.withColumn("unit_price", F.lit("1.50").cast("decimal(12,2)")).withColumn("reorder_point", F.lit(1))
+    end = dt.date(2024, 3, 4)
+    facts, stock = star.movement_fact(products, movements, None, end), star.inventory_fact(products, movements, end, 4)
+    assert sorted((r["date_key"].day, r["sku"], r["in_qty"], r["out_qty"]) for r in facts.collect()) == [
+        (1, "A", 5, 0), (2, "A", 0, 2), (3, "B", 0, 0), (4, "A", 4, 0)]
+    assert sorted((r["sku"], r["date_key"].day, r["stock_on_hand"]) for r in stock.collect()) == [
+        ("A", 1, 8), ("A", 2, 6), ("A", 3, 6), ("A", 4, 10), ("B", 1, 0), ("B", 2, 0), ("B", 3, 0), ("B", 4, 0)]
+    for fact in (facts, stock):
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(id" not in plan and "hashpartitioning(sku" in plan
+    assert "date_key" not in "".join(line for line in plan.splitlines() if "Join" in line)
