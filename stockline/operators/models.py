@@ -19,6 +19,7 @@ pandas are used:
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import sys
 from collections.abc import Iterator
@@ -74,7 +75,7 @@ def _frame(pid, last_day, yhat, lower, upper, baseline, acc) -> pd.DataFrame:
     return pd.DataFrame({
         "product_id": np.full(h, pid, dtype=np.int64),
         "step": steps.astype(np.int32),
-        "ds": [last_day + pd.Timedelta(days=int(k)) for k in steps],
+        "ds": [last_day + dt.timedelta(days=k) for k in steps.tolist()],
         "yhat": yhat, "lower": lower, "upper": upper,
         "baseline": np.full(h, baseline), "accuracy": np.full(h, acc),
     })
@@ -105,7 +106,7 @@ def seasonal_forecast(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
     fitted = X @ coef
     resid_sd = float(np.std(y - fitted))
     last = days.iloc[-1]
-    future = pd.DatetimeIndex([last + pd.Timedelta(days=k) for k in range(1, horizon + 1)])
+    future = pd.date_range(last + pd.Timedelta(days=1), periods=horizon)
     tf = ((future - t0).days).to_numpy(dtype=float)
     Xf = design(tf, future.dayofweek.to_numpy())
     raw = Xf @ coef

@@ -115,10 +115,13 @@ def per_series(history: DataFrame, kernel, schema: str) -> DataFrame:
     return rows.mapInPandas(models.per_product(kernel), schema)
 
 
-def _by_length(history: DataFrame, points: int) -> tuple[DataFrame, DataFrame]:
-    """Histories of fewer than ``points`` days, and the others."""
-    h = history.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("product_id")))
-    return h.filter(F.col("_n") < points).drop("_n"), h.filter(F.col("_n") >= points).drop("_n")
+def _by_length(history: DataFrame, *points: int) -> list[DataFrame]:
+    """Histories of fewer days than the first of ``points``, of fewer than the second, and so on; then the others."""
+    # few rows that become one per step: an explicit number keeps adaptive execution from merging them
+    n = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    h = history.repartition(n, "product_id").withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("product_id")))
+    bounds = zip((0, *points), (*points, None), strict=True)
+    return [h.filter((F.col("_n") >= a) & (F.lit(True) if b is None else F.col("_n") < b)).drop("_n") for a, b in bounds]
 
 
 def _model_or_average(history: DataFrame, horizon: int, min_points: int, kernel) -> DataFrame:
@@ -140,14 +143,16 @@ def arima(history: DataFrame, horizon: int = 90) -> DataFrame:
 def ensemble(history: DataFrame, horizon: int = 90) -> DataFrame:
     """Mean of the seasonal and ARIMA forecasts per product and step.
 
-    Products long enough for both models are fitted in one pass; the others
-    take the moving average in place of the models they are too short for.
+    Products long enough for both models are fitted in one pass.  Those too
+    short for ARIMA only take the moving average in its place, and those too
+    short for both are their moving average, which needs no joining of steps.
     """
-    short, long = _by_length(history, 20)
+    short, middle, long = _by_length(history, 14, 20)
     both = per_series(long, functools.partial(models.ensemble_forecast, horizon=horizon), models.FORECAST_SCHEMA)
-    a, b = seasonal(short, horizon).alias("a"), moving_average(short, horizon).alias("b")
+    a, b = seasonal(middle, horizon).alias("a"), moving_average(middle, horizon).alias("b")
     mean = [((F.col(f"a.{c}") + F.col(f"b.{c}")) / 2).alias(c) for c in FORECAST_COLUMNS[3:]]
     rest = a.join(b, ["product_id", "step"]).select("product_id", "step", F.col("a.ds").alias("ds"), *mean)
+    rest = rest.unionByName(moving_average(short, horizon))
     return both.unionByName(rest).withColumn("accuracy", F.bround("accuracy", 2))
 
 

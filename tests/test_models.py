@@ -57,6 +57,18 @@ def test_ensemble_short_history_equals_moving_average(spark):
     assert rows[0]["accuracy"] == pytest.approx(78)
 
 
+def test_ensemble_joins_steps_only_where_the_models_differ(spark, monkeypatch):
+    fitted, seasonal = [], forecast.seasonal
+    monkeypatch.setattr(forecast, "seasonal", lambda h, horizon: fitted.append(h) or seasonal(h, horizon))
+    h = history(spark, pattern(13), 1).unionByName(history(spark, pattern(16), 2)).unionByName(history(spark, pattern(30), 3))
+    rows = forecast.ensemble(h, 4).toPandas().sort_values(["product_id", "step"])
+    assert [r[0] for r in fitted[0].select("product_id").distinct().collect()] == [2]
+    assert rows["product_id"].tolist() == [1] * 4 + [2] * 4 + [3] * 4
+    parts = [f(h, 4).toPandas().sort_values(["product_id", "step"]) for f in (seasonal, forecast.arima)]
+    for c in ("yhat", "lower", "upper", "baseline"):
+        assert rows[c].to_numpy() == pytest.approx((parts[0][c].to_numpy() + parts[1][c].to_numpy()) / 2)
+
+
 def test_seasonal_and_arima_fall_back_below_their_minimum(spark):
     h = history(spark, pattern(13))
     ma = forecast.moving_average(h, 5).orderBy("step").toPandas()
