@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockline.operators.ledger_fold import FOLD_SCHEMA, fold_sorted
+from stockline.operators.relational import task_count
 from stockline.plans.quality import movement_checks
 from stockline.sources.tables import Tables, append_changed, append_once, run_folder, written
 
@@ -28,15 +29,14 @@ def stock_ledger(movements: DataFrame, products: DataFrame) -> DataFrame:
 
     Rows without a known product are rejected as invalid with no balance.
     """
-    checked = movement_checks(movements, products).select(
-        "id", "product_id", "type", "quantity", F.col("accepted").alias("valid")
+    stock = opening_stock(products).withColumnRenamed("product_id", "id")
+    checked = movement_checks(movements, stock, opening="opening").select(
+        "id", "product_id", "type", "quantity", F.col("accepted").alias("valid"), "opening"
     )
-    opening = opening_stock(products)
-    known = checked.join(opening, "product_id")
-    # few narrow rows with much Python work each: an explicit number keeps adaptive execution from merging them
-    n = int(movements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    decided = known.repartition(n, "product_id").sortWithinPartitions("product_id", "id").mapInPandas(fold_sorted, FOLD_SCHEMA)
-    homeless = checked.join(opening, "product_id", "left_anti").select(
+    known = checked.filter(F.col("opening").isNotNull())
+    # narrow rows with much Python work each: an explicit number keeps adaptive execution from merging them
+    decided = known.repartition(task_count(movements), "product_id").sortWithinPartitions("product_id", "id").mapInPandas(fold_sorted, FOLD_SCHEMA)
+    homeless = checked.filter(F.col("opening").isNull()).select(
         "id", "product_id", F.lit(False).alias("accepted"), F.lit("invalid").alias("reason"),
         F.lit(None).cast("long").alias("balance_after"),
     )
@@ -45,10 +45,15 @@ def stock_ledger(movements: DataFrame, products: DataFrame) -> DataFrame:
 
 def ledger_effects(decisions: DataFrame, movements: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
     """What applying the ledger writes: final stock per product, one audit
-    event per accepted movement, and the rejected movements with reasons."""
-    m = movements.dropDuplicates(["id"]).select("id", "sku", "type", "quantity", "user_id", "created_at")
-    d = decisions.join(m, "id")
-    final = d.filter(F.col("balance_after").isNotNull()).groupBy("product_id").agg(
+    event per accepted movement, and the rejected movements with reasons.
+
+    Decisions meet their movements in tasks of a fixed size; the final stock
+    needs the decisions only.
+    """
+    n = task_count(movements)
+    m = movements.select("id", "sku", "type", "quantity", "user_id", "created_at").repartition(n, "id").dropDuplicates(["id"])
+    d = decisions.repartition(n, "id").join(m, "id")
+    final = decisions.filter(F.col("balance_after").isNotNull()).groupBy("product_id").agg(
         F.max_by("balance_after", "id").alias("current_stock")
     )
     stock = products.select(F.col("id").alias("product_id"), "current_stock").join(

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import id_cuts, write_part
+from stockline.operators import relational
 from stockline.operators.ledger_fold import fold_arrays, fold_sorted
 from stockline.plans import ledger
 from stockline.plans.ledger_slices import stock_ledger_sliced
@@ -160,3 +161,17 @@ def test_ledger_effects(spark, data_dir):
             final[int(owner[mid])] = expected[mid][2]
     stock = {r["product_id"]: r["current_stock"] for r in effects["stock"].collect()}
     assert stock == final
+
+
+def test_ledger_tasks_keep_their_size_as_movements_grow(spark, monkeypatch):
+    monkeypatch.setattr(relational, "TASK_ROWS", 50, raising=False)
+    m = spark.range(2000).selectExpr("id", "id % 300 as product_id", "cast(null as string) as sku", "if(id % 3 = 0, 'IN', 'OUT') as type",
+                                     "cast(id % 7 as int) as quantity", "1L as user_id", "timestamp '2024-01-01' as created_at")
+    p = spark.range(290).selectExpr("id", "cast(if(id % 4 = 0, null, id % 9) as int) as current_stock")
+    decisions = ledger.stock_ledger(m, p)
+    expected = brute_force(m.toPandas(), p.toPandas())
+    assert as_map(decisions) == expected
+    assert decisions.rdd.getNumPartitions() >= 40
+    effects = ledger.ledger_effects(decisions, m, p)
+    assert effects["audit"].rdd.getNumPartitions() == 40
+    assert effects["audit"].count() == sum(v[0] for v in expected.values())
